@@ -103,3 +103,9 @@ def dedupe_landed_lines(spark: SparkSession, folder: str, output: str | None = N
     """Write one copy of every landed line id."""
     target = output or fresh_folder(spark, "deduped-lines")
     return write_table(records.dedupe_lines(landed_lines(spark, folder)), target)
+
+
+# Expected result of dedupe_landed_lines in DuckDB SQL: copies of a line id are equal in every column.
+DEDUPE_LANDED_LINES_SQL = """
+SELECT DISTINCT line_id, delivery_file, arrived_at, partition_key, value FROM tweet_lines
+"""

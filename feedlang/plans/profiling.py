@@ -56,3 +56,26 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file: landed rows and distinct lines against the manifest's latest listing."""
     return manifest.reconcile(landed_lines(spark, folder), feed_files(spark, folder))
+
+
+# Expected result of landed_file_reconciliation, in DuckDB SQL over tables named tweet_lines and feed_files.
+LANDED_FILE_RECONCILIATION_SQL = """
+WITH landed AS (
+  SELECT delivery_file, count(*) AS landed_rows, count(DISTINCT line_id) AS distinct_lines
+  FROM tweet_lines GROUP BY delivery_file
+), ranked AS (
+  SELECT delivery_file, status, line_count,
+         row_number() OVER (PARTITION BY delivery_file ORDER BY listed_at DESC) AS rn
+  FROM feed_files
+), latest AS (
+  SELECT delivery_file, status, line_count AS declared_lines FROM ranked WHERE rn = 1
+)
+SELECT coalesce(l.delivery_file, f.delivery_file) AS delivery_file,
+       coalesce(l.landed_rows, 0) AS landed_rows,
+       coalesce(l.distinct_lines, 0) AS distinct_lines,
+       f.status,
+       f.declared_lines,
+       CASE WHEN f.declared_lines IS NULL THEN NULL
+            ELSE f.declared_lines = coalesce(l.distinct_lines, 0) END AS matches
+FROM landed l FULL OUTER JOIN latest f ON l.delivery_file = f.delivery_file
+"""
