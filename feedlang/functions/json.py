@@ -54,15 +54,15 @@ def parse_wrapped(value: Column, fields: Sequence[str]) -> Column:
     return F.from_json(wrapped, wrapped_fields_schema(fields), STRICT_JSON_OPTIONS)
 
 
-def is_record(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is exactly one JSON object; ``parsed`` is ``parse_wrapped(value, ...)``."""
+def line_checks(value: Column) -> Column:
+    """Checks 2 and 3 of the record rule, which need only the raw line: object start, no stray ``]``."""
     with_sentinel = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]")))
-    check = (
-        F.regexp_like(value, F.lit(_OBJECT_START))
-        & (F.size(parsed) == 1)
-        & (with_sentinel == 2)
-    )
-    return F.coalesce(check, F.lit(False))
+    return F.regexp_like(value, F.lit(_OBJECT_START)) & (with_sentinel == 2)
+
+
+def is_record(parsed: Column, checks: Column) -> Column:
+    """True when the line is exactly one JSON object, from ``parse_wrapped`` and ``line_checks``."""
+    return F.coalesce(checks & (F.size(parsed) == 1), F.lit(False))
 
 
 def string_value(variant: Column) -> Column:

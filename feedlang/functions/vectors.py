@@ -1,33 +1,48 @@
-"""Read ML vectors as (index, value) entries without densifying them.
+"""Read ML vectors as (index, value) entries.
 
-A ``VectorUDT`` column serialises to JSON as ``{type, size, indices, values}``; reading that back with
-a declared schema gives plain arrays, so a 262,144-wide sparse vector costs only its stored entries.
+Narrow vectors (such as 20 hashed buckets) are read densely with ``vector_to_array``. A wide sparse
+vector would be densified that way, so it is read through its JSON form ``{type, size, indices,
+values}`` instead, which costs only its stored entries however wide the vector is.
 """
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Widest vector read densely; wider ones are read through their sparse JSON form.
+DENSE_READ_LIMIT = 1024
+
 _VECTOR_AS_JSON = "v STRUCT<type: TINYINT, size: INT, indices: ARRAY<INT>, `values`: ARRAY<DOUBLE>>"
 
 
-def vector_entries(vector: Column) -> Column:
-    """``array<struct<index: int, value: double>>`` of the stored entries of an ML vector.
+def _entry(index: Column, value: Column) -> Column:
+    return F.struct(index.alias("index"), value.alias("value"))
 
-    Sparse vectors give their stored entries (explicit zeros included); dense vectors give every
-    position.
-    """
+
+def _sparse_entries(vector: Column) -> Column:
     v = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_AS_JSON).getField("v")
     values = v.getField("values")
-    indices = v.getField("indices")
-    sparse = F.transform(
-        indices, lambda i, k: F.struct(i.alias("index"), F.get(values, k).alias("value"))
-    )
-    dense = F.transform(values, lambda x, k: F.struct(k.alias("index"), x.alias("value")))
+    sparse = F.transform(v.getField("indices"), lambda i, k: _entry(i, F.get(values, k)))
+    dense = F.transform(values, lambda x, k: _entry(k, x))
     return F.when(v.getField("type") == 0, sparse).otherwise(dense)
 
 
-def vector_element(vector: Column, position: int) -> Column:
-    """One element of a (small, dense) ML vector, such as a class probability."""
-    from pyspark.ml.functions import vector_to_array
+def vector_entries(vector: Column, width: int, present: Column | None = None) -> Column:
+    """``array<struct<index: int, value: double>>`` of the entries of an ML vector of ``width``.
 
+    Narrow vectors give their non-zero entries, or, with ``present``, the entries where that vector
+    of the same width is non-zero (so a weight of 0 on a present term is kept). Wide vectors give
+    their stored entries, explicit zeros included, which is the same set for vectors that keep
+    their input's indices, as IDF does.
+    """
+    if width > DENSE_READ_LIMIT:
+        return _sparse_entries(vector)
+    values = vector_to_array(vector)
+    mask = vector_to_array(present) if present is not None else values
+    positions = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.get(mask, i) != 0)
+    return F.transform(positions, lambda i: _entry(i, F.get(values, i)))
+
+
+def vector_element(vector: Column, position: int) -> Column:
+    """One element of a small dense vector, such as a class probability."""
     return F.get(vector_to_array(vector), position)

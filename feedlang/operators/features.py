@@ -1,8 +1,8 @@
 """Text features: tokens, hashed term counts, IDF weights and TF-IDF, plus token statistics.
 
 The feature stages are the stock ``pyspark.ml`` ones (``RegexTokenizer``, ``HashingTF``, ``IDF``), which
-run in the JVM. Tables of per-row entries are read from the sparse vectors through
-``vector_entries``, so the width of the hash space never densifies a row.
+run in the JVM. Tables of per-row entries are read from the vectors through ``vector_entries``:
+narrow vectors densely, wide ones through their sparse form, so 262,144 buckets never densify a row.
 
 Token statistics aggregate per (language, token) with map-side partial aggregation; a very frequent
 token such as "the" is therefore combined inside each map task before any shuffle. Top-k lists rely
@@ -75,9 +75,18 @@ def idf_estimator(input_col: str = "tf", output_col: str = "tfidf") -> IDF:
     return IDF(inputCol=input_col, outputCol=output_col, minDocFreq=0)
 
 
-def entries(df: DataFrame, keys: Sequence[str], vector_col: str, index_col: str, value_col: str) -> DataFrame:
-    """One row per stored vector entry: ``keys..., index_col, value_col``."""
-    return df.select(*keys, F.inline(vector_entries(F.col(vector_col)))).select(
+def entries(
+    df: DataFrame,
+    keys: Sequence[str],
+    vector_col: str,
+    index_col: str,
+    value_col: str,
+    width: int,
+    present_col: str | None = None,
+) -> DataFrame:
+    """One row per vector entry: ``keys..., index_col, value_col`` (see ``vector_entries``)."""
+    present = F.col(present_col) if present_col else None
+    return df.select(*keys, F.inline(vector_entries(F.col(vector_col), width, present))).select(
         *keys, F.col("index").alias(index_col), F.col("value").alias(value_col)
     )
 
@@ -90,7 +99,7 @@ def term_counts(
 ) -> DataFrame:
     """``keys..., bucket, tf``: one row per input row and bucket holding at least one token."""
     hashed = hasher(num_buckets, tokens_col, "__tf").transform(tokens)
-    return entries(hashed, keys, "__tf", "bucket", "tf")
+    return entries(hashed, keys, "__tf", "bucket", "tf", num_buckets)
 
 
 def fit_idf(tf_vectors: DataFrame, tf_col: str = "tf", output_col: str = "tfidf") -> IDFModel:
@@ -114,7 +123,7 @@ def tfidf_entries(
 ) -> DataFrame:
     """``keys..., bucket, tfidf`` for every stored term-count entry, weighted by ``model``."""
     weighted = model.copy({model.inputCol: tf_col, model.outputCol: "__tfidf"}).transform(tf_vectors)
-    return entries(weighted, keys, "__tfidf", "bucket", "tfidf")
+    return entries(weighted, keys, "__tfidf", "bucket", "tfidf", len(model.idf), present_col=tf_col)
 
 
 def token_occurrences(tokens: DataFrame, group_cols: Sequence[str], tokens_col: str = "tokens") -> DataFrame:
@@ -158,9 +167,8 @@ def bucket_collisions(
     per_token = token_occurrences(tokens, [], tokens_col)
     single = per_token.select("token", "n", F.array("token").alias("__one"))
     placed = hasher(num_buckets, "__one", "__tf").transform(single)
-    bucketed = placed.select(
-        "token", "n", F.get(vector_entries(F.col("__tf")), 0).getField("index").alias("bucket")
-    )
+    first = F.get(vector_entries(F.col("__tf"), num_buckets), 0)
+    bucketed = placed.select("token", "n", first.getField("index").alias("bucket"))
     return bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_distinct_tokens"), F.sum("n").cast("long").alias("n_occurrences")
     )

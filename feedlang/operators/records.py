@@ -18,6 +18,7 @@ from feedlang.functions.labels import language_label
 TARGET_LANGUAGES = ("en", "es")
 _PARSED = "__feedlang_parsed"
 _RECORD = "__feedlang_is_record"
+_CHECKS = "__feedlang_line_checks"
 
 
 def _require_string(df: DataFrame, column: str) -> None:
@@ -55,14 +56,15 @@ def extract_fields(
     _require_absent(df, outputs)
     keys = list(dict.fromkeys(key for key, _ in pairs))
     value = F.col(value_col)
-    parsed = df.select("*", F.explode(F.array(jf.parse_wrapped(value, keys))).alias(_PARSED))
-    record = jf.is_record(value, F.col(_PARSED))
-    extracted = [record.alias(_RECORD)]
-    extracted += [
+    # One row in, one row out: the Generate evaluates the parse and the line checks exactly once,
+    # and the optimizer cannot copy them into the filters and projections that follow.
+    once = F.struct(jf.parse_wrapped(value, keys).alias(_PARSED), jf.line_checks(value).alias(_CHECKS))
+    parsed = df.select("*", F.inline(F.array(once)))
+    record = jf.is_record(F.col(_PARSED), F.col(_CHECKS))
+    extracted = [record.alias(_RECORD)] + [
         jf.record_field(F.col(_PARSED), record, key).alias(name) for key, name in pairs
     ]
-    # A second one-row Generate pins the checks so filters on the outputs reuse them.
-    out = parsed.select(*df.columns, F.inline(F.array(F.struct(*extracted))))
+    out = parsed.select(*df.columns, *extracted)
     if record_col:
         return out.withColumnRenamed(_RECORD, record_col)
     return out.drop(_RECORD)

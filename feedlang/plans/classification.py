@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -46,13 +46,23 @@ def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_auc(scored: DataFrame) -> float:
-    probs = training.class_probabilities(scored).select("prob_es", "label")
+    # The evaluator sorts the scores in several passes; two small columns are written once for them.
+    probs = materialize(training.class_probabilities(scored).select("prob_es", "label"), "test-scores")
     return evaluation.roc_auc(probs, "prob_es", "label")
 
 
 def fit_on(train: DataFrame, **params) -> PipelineModel:
-    """Fit the classifier pipeline on ``train`` (columns text, label)."""
-    return training.language_pipeline(**params).fit(train)
+    """Fit the classifier pipeline on ``train`` (columns text, label).
+
+    Tokens and hashed counts are computed once and written as small count vectors; IDF and the
+    forest, which read their input several times, then read those vectors instead of the text.
+    The result is one PipelineModel of all four stages, which scores raw text.
+    """
+    stages = training.language_pipeline(**params).getStages()
+    featurize = PipelineModel(stages[:2])
+    vectors = materialize(featurize.transform(train).select("label", "tf"), "train-vectors")
+    fitted = Pipeline(stages=stages[2:]).fit(vectors)
+    return PipelineModel(stages[:2] + fitted.stages)
 
 
 def train_language_classifier(spark: SparkSession, folder: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
