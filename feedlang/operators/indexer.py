@@ -7,7 +7,7 @@ Scale design:
 
 - Fitting is one aggregation (``groupBy`` with map-side partial counts, so a value that covers a third
   of all rows costs one row per map task). Numbers are assigned without sending the vocabulary through
-  the driver: the grouped table is checkpointed to the shared folder, each partition's size is
+  the driver: the grouped table is written to the shared folder, each partition's size is
   collected (one number per partition), and a value's number is its partition's offset plus its
   position inside the partition.
 - Applying the index joins on null-safe equality. When the vocabulary's size and byte size are under
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from feedlang.operators.records import _require_absent, _require_string
-from feedlang.storage import shared_root
+from feedlang.storage import materialize
 
 VOCABULARY_SCHEMA = StructType(
     [
@@ -101,16 +101,18 @@ class CategoryIndexer(Estimator, _IndexerParams, MLReadable, MLWritable):
     def _fit(self, dataset: DataFrame) -> "CategoryIndexModel":
         column = self.getInputCol()
         _require_string(dataset, column)
-        spark = dataset.sparkSession
-        shared_root(spark)  # makes sure a reliable checkpoint folder is set
         counts = dataset.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
         pid = F.spark_partition_id()
-        placed = counts.select(
-            "label",
-            "n_rows",
-            pid.alias("part"),
-            (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("pos"),
-        ).checkpoint(eager=True)
+        # Written once, so each value's partition and position stay fixed for every later read.
+        placed = materialize(
+            counts.select(
+                "label",
+                "n_rows",
+                pid.alias("part"),
+                (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("pos"),
+            ),
+            "index-vocabulary",
+        )
         sizes = (
             placed.groupBy("part")
             .agg(
