@@ -136,16 +136,17 @@ def token_occurrences(tokens: DataFrame, group_cols: Sequence[str], tokens_col:
 
 
 def token_stats(tokens: DataFrame, group_col: str = "lang", tokens_col: str = "tokens") -> DataFrame:
-    """Per group: ``n_rows``, ``n_tokens`` and ``n_distinct_tokens``."""
-    sizes = tokens.groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(F.size(tokens_col)).cast("long").alias("n_tokens")
-    )
-    distinct = token_occurrences(tokens, [group_col], tokens_col).groupBy(group_col).agg(
-        F.count(F.lit(1)).alias("n_distinct_tokens")
-    )
-    return (
-        sizes.join(distinct, [group_col], "left")
-        .select(group_col, "n_rows", "n_tokens", F.coalesce("n_distinct_tokens", F.lit(0)).cast("long").alias("n_distinct_tokens"))
+    """Per group: ``n_rows``, ``n_tokens`` and ``n_distinct_tokens``, in one pass over the rows.
+
+    ``posexplode_outer`` keeps rows without tokens (as one null token at a null position), so rows
+    are counted at position 0 or null; the distinct count is combined map-side per (group, token).
+    """
+    exploded = tokens.select(group_col, F.posexplode_outer(tokens_col).alias("pos", "token"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return exploded.groupBy(group_col).agg(
+        F.sum(F.when(first, 1).otherwise(0)).cast("long").alias("n_rows"),
+        F.count("token").alias("n_tokens"),
+        F.count_distinct("token").alias("n_distinct_tokens"),
     )
 
 

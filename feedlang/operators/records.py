@@ -133,10 +133,12 @@ def quarantine_split(
     return good, bad
 
 
-def dedupe_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keep one copy per ``key``; copies with an equal key are equal in every column.
+def dedupe_lines(df: DataFrame) -> DataFrame:
+    """Keep one copy of each landed line; copies of a line are equal in every column.
 
-    ``dropDuplicates`` on the key aggregates map-side first, so a line landed three times costs one
-    shuffled row per map task, and heavy redelivery of one file does not skew the exchange.
+    Because copies are whole-row equal, ``distinct`` gives one row per line id. It plans as a hash
+    aggregate on all columns, combined map-side before the exchange, whereas deduplicating on the id
+    alone would carry the other columns through ``first`` and force a sort-based aggregate. The
+    exchange hashes whole rows, so a redelivered file spreads over all partitions.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()

@@ -18,7 +18,7 @@ from feedlang.functions.labels import language_label
 from feedlang.functions.time import utc_instant
 from feedlang.operators import evaluation, training
 from feedlang.operators.records import labeled_examples
-from feedlang.plans.parsing import parse_tweets
+from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines, read_table
 from feedlang.storage import fresh_folder, materialize, write_table
 
@@ -197,7 +197,7 @@ def batch_score_with_saved_model(
     path = model_path or fresh_folder(spark, "language-model")
     model.write().save(path)
     reloaded = PipelineModel.load(path)
-    parsed = parse_tweets(spark, folder).select("line_id", "lang", F.col("tweet").alias("text"))
+    parsed = parsed_lines(spark, folder).select("line_id", "lang", F.col("tweet").alias("text"))
     scored = training.class_probabilities(reloaded.transform(parsed))
     target = output or fresh_folder(spark, "scored-posts")
     return write_table(scored.select("line_id", "lang", "prob_es", "prediction"), target)

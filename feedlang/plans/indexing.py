@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlang.functions.time import utc_instant
 from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexer, CategoryIndexModel
-from feedlang.plans.parsing import parse_tweets
+from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines
 from feedlang.storage import fresh_folder, materialize
 
@@ -18,8 +18,8 @@ DEFAULT_INDEX_CUTOFF = "2026-03-15T00:00:00Z"
 
 def fit_category_index(spark: SparkSession, folder: str) -> DataFrame:
     """``label, label_index``: the numbering of the parsed posts' distinct languages."""
-    parsed = parse_tweets(spark, folder)
-    model = CategoryIndexer(inputCol="lang", outputCol="category_index").fit(parsed)
+    langs = parsed_lines(spark, folder).select("lang")
+    model = CategoryIndexer(inputCol="lang", outputCol="category_index").fit(langs)
     return model.labels_table().select("label", "label_index")
 
 
@@ -55,7 +55,8 @@ def reapply_saved_language_index(
 ) -> DataFrame:
     """Learn the language index on posts that arrived before ``cutoff`` (UTC), save it, reload it and
     index the posts that arrived at or after it. A later language never seen before fails the job."""
-    parsed = parse_tweets(spark, folder)
+    # Read twice (fit, then apply), so the three columns needed are written once.
+    parsed = materialize(parsed_lines(spark, folder).select("line_id", "lang", "arrived_at"), "dated-langs")
     instant = utc_instant(cutoff)
     early = parsed.filter(F.col("arrived_at") < instant)
     later = parsed.filter(F.col("arrived_at") >= instant)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlang.functions.labels import language_label
 from feedlang.operators import manifest, profiles, records
-from feedlang.plans.parsing import parse_tweets
+from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import feed_files, landed_lines, lang_codes
 
 
@@ -34,7 +34,7 @@ def extraction_outcomes_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def kept_rows_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """``hour, lang, n_rows``: parsed posts per UTC arrival hour and language."""
-    return profiles.rows_by_hour(parse_tweets(spark, folder))
+    return profiles.rows_by_hour(parsed_lines(spark, folder))
 
 
 def late_arrival_profile(spark: SparkSession, folder: str, late_after_s: float = 3600.0) -> DataFrame:
@@ -45,12 +45,12 @@ def late_arrival_profile(spark: SparkSession, folder: str, late_after_s: float =
 
 def approx_distinct_authors_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """``lang, est_authors``: HyperLogLog estimate of distinct author keys per kept language."""
-    return profiles.distinct_estimate(parse_tweets(spark, folder), "lang", "partition_key")
+    return profiles.distinct_estimate(parsed_lines(spark, folder), "lang", "partition_key")
 
 
 def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """``lang, n_rows, p50, p90`` of post length in code points, with bounded rank error."""
-    return profiles.length_quantiles(parse_tweets(spark, folder), "lang", "tweet")
+    return profiles.length_quantiles(parsed_lines(spark, folder), "lang", "tweet")
 
 
 def landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

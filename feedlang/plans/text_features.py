@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlang.operators import features
 from feedlang.operators.records import labeled_examples
 from feedlang.operators.training import keyed_split
-from feedlang.plans.parsing import parse_tweets
+from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines
 from feedlang.storage import materialize
 
@@ -68,7 +68,7 @@ def tfidf_test_with_train_weights(spark: SparkSession, folder: str) -> DataFrame
 
 
 def _parsed_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_tweets(spark, folder)
+    parsed = parsed_lines(spark, folder)
     return features.tokenize(parsed.select("lang", "tweet"), text_col="tweet")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlang.operators.indexer import CategoryIndexer, CategoryIndexModel
 from feedlang.plans.classification import _keyed_model
-from feedlang.plans.parsing import parse_tweets
+from feedlang.plans.parsing import parsed_lines
 from feedlang.storage import fresh_folder
 from feedlang.streaming import jobs
 
@@ -61,7 +61,8 @@ def stream_index_languages(
 ) -> DataFrame:
     """Fit the language index over the parsed table, save it, load it once and index the stream."""
     path = index_path or fresh_folder(spark, "language-index")
-    CategoryIndexer(inputCol="lang", outputCol="category_index").fit(parse_tweets(spark, folder)).write().save(path)
+    langs = parsed_lines(spark, folder).select("lang")
+    CategoryIndexer(inputCol="lang", outputCol="category_index").fit(langs).write().save(path)
     fixed = CategoryIndexModel.load(path)
     return jobs.run_append_job(
         spark, _lines(spark, folder), lambda s: jobs.indexed_stream(s, fixed), output, checkpoint, "stream-indexed"
