@@ -101,3 +101,15 @@ def test_indexed_stream_uses_the_fitted_numbering(spark, sf01):
         spark, feed._lines(spark, sf01), lambda s: jobs.indexed_stream(s, model), None, None, "test-indexed"
     )
     assert all(mapping[r["lang"]] == r["category_index"] for r in out.collect())
+
+
+def test_window_counts_survive_restarts_across_batches(spark, odd, scratch):
+    parts = _land_in_parts(spark, odd, f"{scratch}/prepared", 4)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
+    for k, path in enumerate(parts):
+        _move_in(spark, path, landing, f"batch-{k}")
+        source = jobs.landed_line_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+        jobs.run_available(jobs.window_updates_sink(jobs.hourly_language_counts(source), out, ck))
+    restarted = {(r["window_start"], r["lang"]): r["n_rows"] for r in jobs.final_window_counts(spark, out).collect()}
+    single = {(r["window_start"], r["lang"]): r["n_rows"] for r in feed.stream_hourly_language_counts(spark, odd).collect()}
+    assert restarted == single
