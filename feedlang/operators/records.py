@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlang.functions import json as jf
@@ -133,6 +133,42 @@ def quarantine_split(
     return good, bad
 
 
+# Why a line is not a record, tested in this order; the first that applies is the reason.
+MALFORMED_REASONS = (
+    "null",
+    "blank",
+    "byte_order_mark",
+    "markup",
+    "top_level_array",
+    "not_an_object",
+    "trailing_content",
+    "non_standard_json",
+    "cut_off_or_invalid",
+)
+
+
+def malformed_reason(value: Column) -> Column:
+    """Why a malformed line is not a record (apply only to lines that are not records).
+
+    Leading and trailing JSON white space is ignored. An object followed by anything is
+    ``trailing_content``; an object that only a lenient reader accepts (single quotes, NaN) is
+    ``non_standard_json``; everything else starting with a brace is cut off or otherwise invalid.
+    """
+    body = F.regexp_replace(value, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    lenient = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))
+    return (
+        F.when(value.isNull(), F.lit("null"))
+        .when(body == "", F.lit("blank"))
+        .when(value.startswith("\ufeff"), F.lit("byte_order_mark"))
+        .when(body.startswith("<"), F.lit("markup"))
+        .when(body.startswith("["), F.lit("top_level_array"))
+        .when(~body.startswith("{"), F.lit("not_an_object"))
+        .when(F.try_parse_json(value).isNotNull(), F.lit("trailing_content"))
+        .when(lenient == 1, F.lit("non_standard_json"))
+        .otherwise(F.lit("cut_off_or_invalid"))
+    )
+
+
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each landed line; copies of a line are equal in every column.
 

@@ -53,6 +53,17 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.length_quantiles(parsed_lines(spark, folder), "lang", "tweet")
 
 
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """``delivery_file, reason, n_lines``: malformed landed lines per file and cause, to fix collectors.
+
+    Only lines that fail the record rule are classified, so the extra checks cost nothing on the
+    well-formed majority.
+    """
+    _, bad = records.quarantine_split(landed_lines(spark, folder))
+    reasons = bad.select("delivery_file", records.malformed_reason(F.col("value")).alias("reason"))
+    return reasons.groupBy("delivery_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file: landed rows and distinct lines against the manifest's latest listing."""
     return manifest.reconcile(landed_lines(spark, folder), feed_files(spark, folder))

@@ -180,3 +180,43 @@ def test_parser_stage_saves_and_loads(spark, edge, scratch):
     loaded = FeedRecordParser.load(f"{scratch}/parser")
     assert loaded.getOrDefault(loaded.languages) == ["en"]
     assert sorted(r["id"] for r in loaded.transform(edge).collect()) == [1, 6, 9, 17, 22]
+
+
+def test_malformed_lines_get_one_reason(spark, edge):
+    _, bad = records.quarantine_split(edge)
+    got = {r["id"]: r["reason"] for r in bad.select("id", records.malformed_reason(F.col("value")).alias("reason")).collect()}
+    expected = {
+        13: "cut_off_or_invalid",
+        14: "blank",
+        15: "top_level_array",
+        16: "non_standard_json",
+        18: "trailing_content",
+        19: "null",
+        21: "byte_order_mark",
+        23: "trailing_content",
+        24: "trailing_content",
+        25: "not_an_object",
+        26: "markup",
+        28: "trailing_content",
+        29: "blank",
+        30: "not_an_object",
+        31: "cut_off_or_invalid",
+        32: "non_standard_json",
+        33: "cut_off_or_invalid",
+        34: "trailing_content",
+        36: "blank",
+    }
+    assert {i: got[i] for i in expected} == expected
+    assert set(got) == {i for i, _, _, _, ok in EDGE_LINES if not ok}
+
+
+def test_quarantine_reasons_add_up_per_file(spark, odd):
+    from feedlang.plans import profiling
+
+    reasons = profiling.quarantine_reasons(spark, odd).collect()
+    assert {r["reason"] for r in reasons} <= set(records.MALFORMED_REASONS)
+    per_file = Counter()
+    for r in reasons:
+        per_file[r["delivery_file"]] += r["n_lines"]
+    quarantined = Counter(r["delivery_file"] for r in parsing.malformed_line_quarantine(spark, odd).collect())
+    assert per_file == quarantined
