@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlang.functions.time import epoch_millis_text, seconds_between, utc_date, utc_hour
+from feedlang.storage import broadcast_if_small
 
 
 def counts_with_share(df: DataFrame, group_col: str) -> DataFrame:
@@ -19,13 +20,17 @@ def counts_with_share(df: DataFrame, group_col: str) -> DataFrame:
     return counted.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(everything))
 
 
+# Largest code list that is broadcast; a longer one is joined with a shuffle.
+MAX_BROADCAST_CODES = 100_000
+
+
 def named_languages(distribution: DataFrame, codes: DataFrame, lang_col: str = "lang") -> DataFrame:
     """Add ``name`` from the code list where the code equals the language exactly.
 
-    The code list is a fixed reference table (tens of rows), so it is broadcast.
+    The code list is a small reference table; it is broadcast once its row count is checked.
     """
-    names = codes.select(F.col("code").alias("__code"), "name")
-    joined = distribution.join(F.broadcast(names), F.col(lang_col) == F.col("__code"), "left")
+    names = broadcast_if_small(codes.select(F.col("code").alias("__code"), "name"), MAX_BROADCAST_CODES)
+    joined = distribution.join(names, F.col(lang_col) == F.col("__code"), "left")
     return joined.drop("__code")
 
 

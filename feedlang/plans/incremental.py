@@ -28,6 +28,9 @@ from feedlang.schemas import LANDED_LINES
 from feedlang.sources.tables import feed_files, landed_lines
 from feedlang.storage import fresh_folder
 
+# Most delivery files in one run whose names are broadcast to the line scan.
+MAX_BROADCAST_FILES = 1_000_000
+
 LOG_SCHEMA = StructType([StructField("delivery_file", StringType()), StructField("run_id", LongType())])
 PARSED_RUN_SCHEMA = StructType(
     list(LANDED_LINES.fields)
@@ -62,14 +65,17 @@ def run_once(
     run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
     # The files of this run are written as a table first: the run works from a fixed list even if
     # the manifest changes meanwhile, and the list never passes through the driver. Spark broadcasts
-    # it to the line scan only when its measured size is small enough.
+    # it to the line scan only when it is small enough.
     pending_path = f"{state}/pending/run_id={run_id}"
     todo.select("delivery_file").write.mode("overwrite").parquet(pending_path)
     pending = spark.read.schema("delivery_file STRING").parquet(pending_path)
     n_files = pending.count()
     if n_files == 0:
         return 0
-    lines = landed_lines(spark, folder).join(pending, "delivery_file", "left_semi")
+    # The file list is broadcast only under a counted bound; above it the semi join shuffles and
+    # adaptive execution splits a file that holds a large share of the lines.
+    files_side = F.broadcast(pending) if n_files <= MAX_BROADCAST_FILES else pending
+    lines = landed_lines(spark, folder).join(files_side, "delivery_file", "left_semi")
     parse_records(lines).write.mode("overwrite").parquet(f"{state}/runs/run_id={run_id}")
     if commit:
         pending.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(f"{state}/log")

@@ -18,7 +18,9 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for this session's written tables and checkpoints."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
         return configured.rstrip("/")
     app_id = spark.sparkContext.applicationId
@@ -55,3 +57,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back, so later steps never recompute it."""
     spark = df.sparkSession
     return write_table(df, fresh_folder(spark, purpose))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is one job over ``df``; use it for dimension tables and small written tables only.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
