@@ -146,3 +146,12 @@ def test_bucket_collisions(spark, sf01, examples):
         expected[bucket(t)] = (d + 1, o + n)
     got = {r["bucket"]: (r["n_distinct_tokens"], r["n_occurrences"]) for r in text_features.hash_bucket_collisions(spark, sf01).collect()}
     assert got == expected
+
+
+def test_unicode_words_match_python_regex(spark, odd):
+    import regex
+
+    separator = regex.compile(r"[^\p{L}\p{M}\p{Nd}\p{Pc}‌‍]")
+    texts = {r["line_id"]: r["text"] for r in parsing.build_labeled_examples(spark, odd).collect()}
+    for r in text_features.tokenize_unicode_words(spark, odd).collect():
+        assert r["tokens"] == [t for t in separator.split(texts[r["line_id"]].lower()) if t], r["line_id"]
