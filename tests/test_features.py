@@ -31,13 +31,13 @@ def test_ascii_tokenizer_golden(spark):
 
 
 def test_unicode_tokenizer_golden(spark):
-    texts = ["La política, mañana!", "ÉCOLE d'été", "a​b", "नमस्ते दुनिया", "x‍y 😀z"]
+    texts = ["La política, mañana!", "ÉCOLE d'été", "a\u200bb", "नमस्ते दुनिया", "x\u200dy 😀z"]
     assert _tokens(spark, texts, features.UNICODE_WORD_SEPARATOR) == [
         ["la", "política", "mañana"],
         ["école", "d", "été"],
         ["a", "b"],
         ["नमस्ते", "दुनिया"],
-        ["x‍y", "z"],
+        ["x\u200dy", "z"],
     ]
 
 
@@ -151,7 +151,7 @@ def test_bucket_collisions(spark, sf01, examples):
 def test_unicode_words_match_python_regex(spark, odd):
     import regex
 
-    separator = regex.compile(r"[^\p{L}\p{M}\p{Nd}\p{Pc}‌‍]")
+    separator = regex.compile(r"[^\p{L}\p{M}\p{Nd}\p{Pc}\u200c\u200d]")
     texts = {r["line_id"]: r["text"] for r in parsing.build_labeled_examples(spark, odd).collect()}
     for r in text_features.tokenize_unicode_words(spark, odd).collect():
         assert r["tokens"] == [t for t in separator.split(texts[r["line_id"]].lower()) if t], r["line_id"]
