@@ -35,7 +35,7 @@ EDGE_LINES = [
     (18, '{"text":"tail","lang":"en"} junk', None, None, False),
     (19, None, None, None, False),
     (20, '{"Text":"case","lang":"en"}', None, "en", True),
-    (21, '﻿{"text":"bom","lang":"en"}', None, None, False),
+    (21, '\ufeff{"text":"bom","lang":"en"}', None, None, False),
     (22, ' \t{"text":"padded","lang":"en"}\r\n', "padded", "en", True),
     (23, '{"text":"a","lang":"en"}] x}', None, None, False),
     (24, '{"text":"a","lang":"en"},{"b":1}', None, None, False),
