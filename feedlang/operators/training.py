@@ -66,23 +66,18 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int
     return df.withColumn("split", F.when(draw < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
 
 
-def language_pipeline(
-    num_buckets: int = DEFAULT_BUCKETS,
+def forest_estimator(
     num_trees: int = DEFAULT_TREES,
     max_depth: int = DEFAULT_DEPTH,
     seed: int = DEFAULT_SEED,
-    pattern: str = ASCII_WORD_SEPARATOR,
-    text_col: str = "text",
     label_col: str = "label",
-) -> Pipeline:
-    """Tokens -> hashed term counts -> IDF -> random forest, predicting 1 for Spanish.
-
-    The forest uses Gini impurity, bootstrap samples, at most 32 bins and about sqrt(features)
-    candidate features per split; ``seed`` makes it repeatable for a given partitioning.
-    """
-    forest = RandomForestClassifier(
+    features_col: str = "features",
+) -> RandomForestClassifier:
+    """Random forest with Gini impurity, bootstrap samples, at most 32 bins and about sqrt(features)
+    candidate features per split; ``seed`` makes it repeatable for a given partitioning."""
+    return RandomForestClassifier(
         labelCol=label_col,
-        featuresCol="features",
+        featuresCol=features_col,
         numTrees=num_trees,
         maxDepth=max_depth,
         maxBins=32,
@@ -92,6 +87,19 @@ def language_pipeline(
         bootstrap=True,
         seed=seed,
     )
+
+
+def language_pipeline(
+    num_buckets: int = DEFAULT_BUCKETS,
+    num_trees: int = DEFAULT_TREES,
+    max_depth: int = DEFAULT_DEPTH,
+    seed: int = DEFAULT_SEED,
+    pattern: str = ASCII_WORD_SEPARATOR,
+    text_col: str = "text",
+    label_col: str = "label",
+) -> Pipeline:
+    """Tokens -> hashed term counts -> IDF -> random forest, predicting 1 for Spanish."""
+    forest = forest_estimator(num_trees, max_depth, seed, label_col)
     return Pipeline(
         stages=[
             tokenizer(text_col, "tokens", pattern),

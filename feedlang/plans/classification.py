@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from feedlang.functions.labels import language_label
 from feedlang.functions.time import utc_instant
-from feedlang.operators import evaluation, training
+from feedlang.operators import evaluation, features, training
 from feedlang.operators.records import labeled_examples
 from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines, read_table
@@ -171,15 +171,24 @@ def cross_validated_auc(spark: SparkSession, folder: str, folds: int = 3) -> Dat
 def tune_buckets_and_trees(
     spark: SparkSession, folder: str, buckets: Sequence[int] = (20, 200, 2000), trees: Sequence[int] = (10, 50)
 ) -> DataFrame:
-    """``num_buckets, num_trees, auc`` for every setting, fitted on keyed training rows."""
+    """``num_buckets, num_trees, auc`` for every setting, fitted on keyed training rows.
+
+    Tokens are written once; for each bucket count the TF-IDF features (IDF learned on training rows)
+    are written once and every tree count's forest reads them, so the text is never re-tokenized.
+    """
     examples = keyed_examples(spark, folder)
-    train = examples.filter(F.col("split") == "train")
-    test = examples.filter(F.col("split") == "test")
+    tokens = materialize(features.tokenize(examples).select("split", "label", "tokens"), "example-tokens")
     rows = []
     for b in buckets:
+        counts = features.hasher(b, "tokens", "tf").transform(tokens).select("split", "label", "tf")
+        counts = materialize(counts, f"tf-{b}")
+        weights = features.fit_idf(counts.filter(F.col("split") == "train"), "tf", "features")
+        featured = materialize(weights.transform(counts).select("split", "label", "features"), f"tfidf-{b}")
+        train = featured.filter(F.col("split") == "train")
+        test = featured.filter(F.col("split") == "test")
         for t in trees:
-            model = fit_on(train, num_buckets=b, num_trees=t)
-            rows.append((b, t, _scored_auc(model.transform(test))))
+            forest = training.forest_estimator(num_trees=t).fit(train)
+            rows.append((b, t, _scored_auc(forest.transform(test))))
     schema = StructType(
         [StructField("num_buckets", IntegerType()), StructField("num_trees", IntegerType()), StructField("auc", DoubleType())]
     )
