@@ -1,8 +1,8 @@
-"""Read ML vectors as (index, value) entries.
+"""Column expressions over ML vectors.
 
-Narrow vectors (such as 20 hashed buckets) are read densely with ``vector_to_array``. A wide sparse
-vector would be densified that way, so it is read through its JSON form ``{type, size, indices,
-values}`` instead, which costs only its stored entries however wide the vector is.
+``vector_to_array`` and the JSON form ``{type, size, indices, values}`` of a vector are the two JVM
+ways to see a vector's contents from SQL; the JSON form costs only the stored entries of a sparse
+vector, however wide it is.
 """
 
 from pyspark.ml.functions import vector_to_array
@@ -15,32 +15,17 @@ DENSE_READ_LIMIT = 1024
 _VECTOR_AS_JSON = "v STRUCT<type: TINYINT, size: INT, indices: ARRAY<INT>, `values`: ARRAY<DOUBLE>>"
 
 
-def _entry(index: Column, value: Column) -> Column:
-    return F.struct(index.alias("index"), value.alias("value"))
+def sparse_form(vector: Column) -> Column:
+    """``struct<type, size, indices, values>`` of an ML vector (type 0 sparse, 1 dense)."""
+    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_AS_JSON).getField("v")
 
 
-def _sparse_entries(vector: Column) -> Column:
-    v = F.from_json(F.to_json(F.struct(vector.alias("v"))), _VECTOR_AS_JSON).getField("v")
-    values = v.getField("values")
-    sparse = F.transform(v.getField("indices"), lambda i, k: _entry(i, F.get(values, k)))
-    dense = F.transform(values, lambda x, k: _entry(k, x))
-    return F.when(v.getField("type") == 0, sparse).otherwise(dense)
-
-
-def vector_entries(vector: Column, width: int, present: Column | None = None) -> Column:
-    """``array<struct<index: int, value: double>>`` of the entries of an ML vector of ``width``.
-
-    Narrow vectors give their non-zero entries, or, with ``present``, the entries where that vector
-    of the same width is non-zero (so a weight of 0 on a present term is kept). Wide vectors give
-    their stored entries, explicit zeros included, which is the same set for vectors that keep
-    their input's indices, as IDF does.
-    """
-    if width > DENSE_READ_LIMIT:
-        return _sparse_entries(vector)
-    values = vector_to_array(vector)
-    mask = vector_to_array(present) if present is not None else values
-    positions = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.get(mask, i) != 0)
-    return F.transform(positions, lambda i: _entry(i, F.get(values, i)))
+def stored_entries(form: Column) -> Column:
+    """``array<struct<index, value>>`` of the stored entries of a column holding ``sparse_form``."""
+    values = form.getField("values")
+    sparse = F.arrays_zip(form.getField("indices").alias("index"), values.alias("value"))
+    dense = F.arrays_zip(F.sequence(F.lit(0), F.size(values) - 1).alias("index"), values.alias("value"))
+    return F.when(form.getField("type") == 0, sparse).otherwise(dense)
 
 
 def vector_element(vector: Column, position: int) -> Column:

@@ -1,8 +1,8 @@
 """Text features: tokens, hashed term counts, IDF weights and TF-IDF, plus token statistics.
 
 The feature stages are the stock ``pyspark.ml`` ones (``RegexTokenizer``, ``HashingTF``, ``IDF``), which
-run in the JVM. Tables of per-row entries are read from the vectors through ``vector_entries``:
-narrow vectors densely, wide ones through their sparse form, so 262,144 buckets never densify a row.
+run in the JVM. Tables of per-row entries are read from the vectors by ``entries``: narrow vectors
+densely, wide ones through their sparse form, so 262,144 buckets never densify a row.
 
 Token statistics aggregate per (language, token) with map-side partial aggregation; a very frequent
 token such as "the" is therefore combined inside each map task before any shuffle. Top-k lists rely
@@ -15,11 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from feedlang.functions.vectors import vector_entries
+from feedlang.functions.vectors import DENSE_READ_LIMIT, sparse_form, stored_entries
 
 # Split at every character that is not an ASCII letter, digit or underscore (Java's \W).
 ASCII_WORD_SEPARATOR = r"\W"
@@ -84,10 +85,23 @@ def entries(
     width: int,
     present_col: str | None = None,
 ) -> DataFrame:
-    """One row per vector entry: ``keys..., index_col, value_col`` (see ``vector_entries``)."""
-    present = F.col(present_col) if present_col else None
-    return df.select(*keys, F.inline(vector_entries(F.col(vector_col), width, present))).select(
-        *keys, F.col("index").alias(index_col), F.col("value").alias(value_col)
+    """One row per vector entry: ``keys..., index_col, value_col``.
+
+    Narrow vectors (up to ``DENSE_READ_LIMIT`` wide) give the positions where ``present_col`` (by
+    default the vector itself) is non-zero, so a weight of 0 on a present term is kept; each vector
+    is converted once per row and exploded by position. Wider vectors give their stored entries,
+    which IDF keeps equal to its input's; their sparse form is parsed once per row inside a one-row
+    Generate, so nothing is densified.
+    """
+    if width > DENSE_READ_LIMIT:
+        parsed = df.select(*keys, F.inline(F.array(F.struct(sparse_form(F.col(vector_col)).alias("__v")))))
+        exploded = parsed.select(*keys, F.inline(stored_entries(F.col("__v"))))
+        return exploded.select(*keys, F.col("index").alias(index_col), F.col("value").alias(value_col))
+    mask = vector_to_array(F.col(present_col or vector_col))
+    zipped = F.arrays_zip(vector_to_array(F.col(vector_col)).alias("value"), mask.alias("mask"))
+    exploded = df.select(*keys, F.posexplode(zipped).alias("__pos", "__entry"))
+    return exploded.filter(F.col("__entry.mask") != 0).select(
+        *keys, F.col("__pos").alias(index_col), F.col("__entry.value").alias(value_col)
     )
 
 
@@ -168,8 +182,7 @@ def bucket_collisions(
     per_token = token_occurrences(tokens, [], tokens_col)
     single = per_token.select("token", "n", F.array("token").alias("__one"))
     placed = hasher(num_buckets, "__one", "__tf").transform(single)
-    first = F.get(vector_entries(F.col("__tf"), num_buckets), 0)
-    bucketed = placed.select("token", "n", first.getField("index").alias("bucket"))
+    bucketed = entries(placed, ["token", "n"], "__tf", "bucket", "__count", num_buckets)
     return bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_distinct_tokens"), F.sum("n").cast("long").alias("n_occurrences")
     )
