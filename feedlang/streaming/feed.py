@@ -1,5 +1,7 @@
 """Streaming jobs over a table folder whose landed lines arrive in ``tweet_lines.parquet``.
 
+``tweet_lines.parquet`` may be a single file or a folder of part files that keeps growing; the
+stream reads it through the path glob ``tweet_lines.parquet*``, which matches either layout once.
 Each function runs its stream until every landed file is processed and returns the output table.
 Passing the same ``output`` and ``checkpoint`` again resumes where the previous run stopped.
 """
@@ -15,11 +17,11 @@ from feedlang.plans.parsing import parsed_lines
 from feedlang.storage import fresh_folder
 from feedlang.streaming import jobs
 
-LINES_FILE = "tweet_lines.parquet"
+LINES_GLOB = "tweet_lines.parquet*"
 
 
 def _lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return jobs.landed_line_stream(spark, folder, LINES_FILE, max_files_per_trigger)
+    return jobs.landed_line_stream(spark, f"{folder.rstrip('/')}/{LINES_GLOB}", None, max_files_per_trigger)
 
 
 def stream_parse_tweets(spark: SparkSession, folder: str, output=None, checkpoint=None) -> DataFrame:

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from feedlang.functions.time import epoch_millis_text
 from feedlang.operators import records
@@ -33,15 +35,18 @@ WINDOW = "1 hour"
 
 
 def landed_line_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ):
-    """Landed lines arriving as Parquet files in ``folder`` (only files matching ``file_glob``)."""
+    """Landed lines arriving as Parquet files under ``path`` (a folder or a path glob).
+
+    ``file_glob`` keeps only files whose names match it.
+    """
     reader = spark.readStream.schema(LANDED_LINES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -104,9 +109,23 @@ def window_updates_sink(counts: DataFrame, output: str, checkpoint: str) -> Data
     )
 
 
+WINDOW_UPDATES = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("lang", StringType()),
+        StructField("n_rows", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+
 def final_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count of every window written by ``window_updates_sink``."""
-    updates = spark.read.parquet(output)
+    """The latest count of every window written by ``window_updates_sink`` (none before a batch)."""
+    try:
+        updates = spark.read.schema(WINDOW_UPDATES).parquet(output)
+        updates.limit(1).collect()
+    except AnalysisException:
+        updates = spark.createDataFrame([], WINDOW_UPDATES)
     latest = F.max_by(F.col("n_rows"), F.col("batch_id"))
     return updates.groupBy("window_start", "lang").agg(latest.alias("n_rows"))
 

@@ -113,3 +113,11 @@ def test_window_counts_survive_restarts_across_batches(spark, odd, scratch):
     restarted = {(r["window_start"], r["lang"]): r["n_rows"] for r in jobs.final_window_counts(spark, out).collect()}
     single = {(r["window_start"], r["lang"]): r["n_rows"] for r in feed.stream_hourly_language_counts(spark, odd).collect()}
     assert restarted == single
+
+
+def test_streams_read_a_table_written_as_a_folder_of_parts(spark, sf01, scratch):
+    lines = landed_lines(spark, sf01)
+    lines.repartition(5).write.parquet(f"{scratch}/tweet_lines.parquet")
+    cols = ["line_id", "value", "tweet", "lang"]
+    streamed = feed.stream_parse_tweets(spark, scratch)
+    assert _multiset(streamed, cols) == _multiset(parsing.parse_tweets(spark, sf01), cols)
