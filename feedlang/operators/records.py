@@ -133,6 +133,25 @@ def quarantine_split(
     return good, bad
 
 
+QUARANTINED = "quarantine"
+PARSED = "parsed"
+
+
+def route_lines(
+    df: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES, value_col: str = "value"
+) -> DataFrame:
+    """Tag each line with ``outcome``: 'quarantine' when it is not a record, 'parsed' when the parse
+    keeps it; other lines are dropped. ``tweet`` and ``lang`` are appended (null for quarantined lines).
+
+    One parse serves both tables, so writing the result partitioned by ``outcome`` quarantines
+    malformed lines and passes the well-formed ones on to parsing in a single pass.
+    """
+    extracted = extract_fields(df, value_col=value_col, record_col=_RECORD)
+    kept = F.col("tweet").isNotNull() & F.col("lang").isin(list(languages))
+    outcome = F.when(~F.col(_RECORD), F.lit(QUARANTINED)).when(kept, F.lit(PARSED))
+    return extracted.withColumn("outcome", outcome).filter(F.col("outcome").isNotNull()).drop(_RECORD)
+
+
 # Why a line is not a record, tested in this order; the first that applies is the reason.
 MALFORMED_REASONS = (
     "null",

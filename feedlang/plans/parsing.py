@@ -10,15 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlang.functions.labels import language_label
 from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexer
+from feedlang.schemas import LANDED_LINES
 from feedlang.sources.tables import landed_lines
 from feedlang.storage import fresh_folder, write_table
 
 TOP_LEVEL_FIELDS = ("id_str", "created_at", "timestamp_ms", "source", "lang", "text")
 
+ROUTED_SCHEMA = StructType(
+    list(LANDED_LINES.fields)
+    + [StructField("tweet", StringType()), StructField("lang", StringType()), StructField("outcome", StringType())]
+)
+
 
 def parsed_lines(spark: SparkSession, folder: str, languages=records.TARGET_LANGUAGES) -> DataFrame:
     """Landed lines with ``tweet`` and ``lang`` appended, keeping posts with text in ``languages``."""
@@ -76,11 +83,28 @@ def extract_top_level_fields(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.select("line_id", *TOP_LEVEL_FIELDS)
 
 
+def route_and_write(spark: SparkSession, folder: str, output: str | None = None) -> str:
+    """Write every landed line's outcome in one pass: ``outcome=quarantine/`` holds malformed lines,
+    ``outcome=parsed/`` the parsed posts. Returns the folder."""
+    target = output or fresh_folder(spark, "routed-lines")
+    records.route_lines(landed_lines(spark, folder)).write.partitionBy("outcome").parquet(target)
+    return target
+
+
+def routed_table(spark: SparkSession, routed: str, outcome: str) -> DataFrame:
+    """One side of a routed folder; the partition filter prunes the other side's files."""
+    schema = ROUTED_SCHEMA
+    return spark.read.schema(schema).parquet(routed).filter(F.col("outcome") == outcome).drop("outcome")
+
+
 def malformed_line_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write lines that are not exactly one JSON object to a quarantine table."""
-    _, bad = records.quarantine_split(landed_lines(spark, folder))
-    target = output or fresh_folder(spark, "quarantine")
-    return write_table(bad.select("line_id", "delivery_file", "value"), target)
+    """Quarantine lines that are not exactly one JSON object, passing the rest on to parsing.
+
+    Returns the quarantine table; the parsed posts of the same pass are in
+    ``routed_table(spark, <folder>, records.PARSED)``.
+    """
+    routed = route_and_write(spark, folder, output)
+    return routed_table(spark, routed, records.QUARANTINED).select("line_id", "delivery_file", "value")
 
 
 def encode_language_label(spark: SparkSession, folder: str) -> DataFrame:

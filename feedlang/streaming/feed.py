@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlang.operators.indexer import CategoryIndexer, CategoryIndexModel
 from feedlang.plans.classification import _keyed_model
-from feedlang.plans.parsing import parsed_lines
+from feedlang.operators import records
+from feedlang.plans.parsing import parsed_lines, routed_table
 from feedlang.storage import fresh_folder
 from feedlang.streaming import jobs
 
@@ -30,10 +31,14 @@ def stream_parse_tweets(spark: SparkSession, folder: str, output=None, checkpoin
 
 
 def stream_quarantine_malformed(spark: SparkSession, folder: str, output=None, checkpoint=None) -> DataFrame:
-    """Append malformed landed lines to a quarantine table as they arrive."""
-    return jobs.run_append_job(
-        spark, _lines(spark, folder), jobs.malformed_stream, output, checkpoint, "stream-quarantine"
-    )
+    """Divert malformed landed lines to a quarantine table as they arrive; well-formed posts go on to
+    the parsed side of the same output (``outcome=parsed``). Returns the quarantine table."""
+    out = output or fresh_folder(spark, "stream-routed")
+    ck = checkpoint or fresh_folder(spark, "stream-routed-checkpoint")
+    routed = jobs.routed_stream(_lines(spark, folder))
+    jobs.run_available(jobs.append_to_table(routed, out, ck, partition_by=("outcome",)))
+    quarantined = routed_table(spark, out, records.QUARANTINED)
+    return quarantined.select("line_id", "delivery_file", "value")
 
 
 def stream_hourly_language_counts(spark: SparkSession, folder: str, output=None, checkpoint=None) -> DataFrame:

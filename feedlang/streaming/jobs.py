@@ -54,14 +54,17 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to_table(stream: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+def append_to_table(
+    stream: DataFrame, output: str, checkpoint: str, partition_by: tuple[str, ...] = ()
+) -> DataStreamWriter:
     """An exactly-once Parquet sink: committed files are listed in the sink's own log."""
-    return (
+    writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", output)
     )
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def parsed_stream(lines: DataFrame) -> DataFrame:
@@ -69,10 +72,9 @@ def parsed_stream(lines: DataFrame) -> DataFrame:
     return records.parse_records(lines)
 
 
-def malformed_stream(lines: DataFrame) -> DataFrame:
-    """Lines that are not exactly one JSON object, as ``line_id, delivery_file, value``."""
-    _, bad = records.quarantine_split(lines)
-    return bad.select("line_id", "delivery_file", "value")
+def routed_stream(lines: DataFrame) -> DataFrame:
+    """Every line tagged with its ``outcome`` (quarantine or parsed), from one parse per line."""
+    return records.route_lines(lines)
 
 
 def hourly_language_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:

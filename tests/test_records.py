@@ -220,3 +220,13 @@ def test_quarantine_reasons_add_up_per_file(spark, odd):
         per_file[r["delivery_file"]] += r["n_lines"]
     quarantined = Counter(r["delivery_file"] for r in parsing.malformed_line_quarantine(spark, odd).collect())
     assert per_file == quarantined
+
+
+def test_routing_feeds_quarantine_and_parse_from_one_pass(spark, odd):
+    routed = parsing.route_and_write(spark, odd)
+    parsed = parsing.routed_table(spark, routed, records.PARSED)
+    cols = ["line_id", "delivery_file", "value", "tweet", "lang"]
+    expected = Counter(tuple(r) for r in parsing.parse_tweets(spark, odd).select(*cols).collect())
+    assert Counter(tuple(r) for r in parsed.select(*cols).collect()) == expected
+    plan = records.route_lines(landed_lines(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
