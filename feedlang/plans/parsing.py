@@ -17,6 +17,7 @@ from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexer
 from feedlang.schemas import LANDED_LINES
 from feedlang.sources.tables import landed_lines
+from feedlang.sources.text import scan_text
 from feedlang.storage import fresh_folder, write_table
 
 TOP_LEVEL_FIELDS = ("id_str", "created_at", "timestamp_ms", "source", "lang", "text")
@@ -38,6 +39,17 @@ def parse_tweets(spark: SparkSession, folder: str, output: str | None = None) ->
     return write_table(parsed_lines(spark, folder), target)
 
 
+def parse_text_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """The parse job over delivery files of newline-delimited JSON landed as ``delivery_file=<name>/``.
+
+    Writes and returns ``delivery_file, value, tweet, lang`` for the English and Spanish posts with
+    text; the file name comes from the folder each file sits in.
+    """
+    lines = scan_text(spark, path, partition_cols=("delivery_file",))
+    parsed = records.parse_records(lines).select("delivery_file", "value", "tweet", "lang")
+    return write_table(parsed, output or fresh_folder(spark, "parsed-text"))
+
+
 def parse_and_index_languages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse, learn a numbering of the kept languages, append ``category_index`` and write the table.
 

@@ -230,3 +230,23 @@ def test_routing_feeds_quarantine_and_parse_from_one_pass(spark, odd):
     assert Counter(tuple(r) for r in parsed.select(*cols).collect()) == expected
     plan = records.route_lines(landed_lines(spark, odd))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_text_files_parse_with_their_file_names(spark, scratch):
+    # Made-up delivery files: CRLF endings, a byte-order mark, a blank line and a notice.
+    rows = [
+        ("feed-a", '{"text":"hola","lang":"es"}\r'),
+        ("feed-a", '\ufeff{"text":"bom","lang":"en"}'),
+        ("feed-a", ""),
+        ("feed-b", '{"delete":{"status":{"id":7}}}'),
+        ("feed-b", '{"text":"hello","lang":"en"}'),
+    ]
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(rows, "delivery_file STRING, value STRING").repartition(1).write.partitionBy(
+        "delivery_file"
+    ).text(landing)
+    out = parsing.parse_text_files(spark, landing).collect()
+    assert sorted(tuple(r) for r in out) == [
+        ("feed-a", '{"text":"hola","lang":"es"}', "hola", "es"),
+        ("feed-b", '{"text":"hello","lang":"en"}', "hello", "en"),
+    ]
