@@ -88,3 +88,33 @@ def length_quantiles(df: DataFrame, group_col: str, text_col: str, accuracy: int
     return df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_rows"), q.alias("__q")).select(
         group_col, "n_rows", F.get("__q", 0).cast("int").alias("p50"), F.get("__q", 1).cast("int").alias("p90")
     )
+
+
+def top_shares(df: DataFrame, group_col: str, key_col: str, k: int = 10) -> DataFrame:
+    """Per group, the ``k`` keys with the most rows: ``group, rank, key, n_rows, share, cumulative_share``.
+
+    Rows are counted per (group, key) with map-side partial aggregation, so one key holding a third
+    of all rows is combined inside each task. Group totals are summed from those counts (null keys
+    included) into one row per group, which is broadcast; no window ever spans all keys of a group,
+    and the window group limit keeps only ``k`` candidates per group in each task before the ranking
+    shuffle. Both branches share one exchange, so the input is read once.
+    """
+    per_key = df.groupBy(group_col, key_col).agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = per_key.groupBy(group_col).agg(F.sum("n_rows").alias("__total"))
+    # Null keys rank after every real key and are dropped after ranking, which leaves the counts
+    # subtree identical in both branches so its exchange is reused.
+    order = Window.partitionBy(group_col).orderBy(
+        F.col(key_col).isNull(), F.col("n_rows").desc(), F.col(key_col).asc()
+    )
+    ranked_keys = per_key.withColumn("rank", F.row_number().over(order))
+    top = ranked_keys.filter((F.col("rank") <= k) & F.col(key_col).isNotNull())
+    running = Window.partitionBy(group_col).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = top.join(F.broadcast(totals), group_col).select(
+        group_col,
+        F.col("rank").cast("int").alias("rank"),
+        key_col,
+        "n_rows",
+        (F.col("n_rows") / F.col("__total")).alias("share"),
+        (F.sum("n_rows").over(running) / F.col("__total")).alias("cumulative_share"),
+    )
+    return ranked

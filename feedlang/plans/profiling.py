@@ -53,6 +53,14 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.length_quantiles(parsed_lines(spark, folder), "lang", "tweet")
 
 
+def author_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``lang, rank, partition_key, n_rows, share, cumulative_share``: each kept language's ``k``
+    heaviest authors and their share of its parsed posts, to watch bots and heavy posters that skew
+    the training data. Shares are over all of the language's posts, authorless ones included."""
+    parsed = parsed_lines(spark, folder).select("lang", "partition_key")
+    return profiles.top_shares(parsed, "lang", "partition_key", k)
+
+
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_file, reason, n_lines``: malformed landed lines per file and cause, to fix collectors.
 

@@ -114,3 +114,19 @@ def test_dedupe_matches_duckdb(spark, odd, data_dir):
     expected = Counter((r[0], r[4]) for r in con.execute(parsing.DEDUPE_LANDED_LINES_SQL).fetchall())
     got = Counter((r["line_id"], r["value"]) for r in parsing.dedupe_landed_lines(spark, odd).collect())
     assert got == expected
+
+
+def test_author_concentration_matches_python(spark, odd):
+    parsed = parsing.parse_tweets(spark, odd).collect()
+    totals = Counter(r["lang"] for r in parsed)
+    per_author = Counter((r["lang"], r["partition_key"]) for r in parsed if r["partition_key"] is not None)
+    got = profiling.author_concentration(spark, odd).collect()
+    for lang, total in totals.items():
+        ranked = sorted(((k, n) for (l, k), n in per_author.items() if l == lang), key=lambda kn: (-kn[1], kn[0]))[:10]
+        rows = sorted((r for r in got if r["lang"] == lang), key=lambda r: r["rank"])
+        assert [(r["partition_key"], r["n_rows"]) for r in rows] == ranked
+        running = 0
+        for r, (_, n) in zip(rows, ranked):
+            running += n
+            assert r["share"] == pytest.approx(n / total)
+            assert r["cumulative_share"] == pytest.approx(running / total)
