@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from feedlang.operators.records import _require_absent, _require_string
+from feedlang.operators.records import require_absent, require_string
 from feedlang.storage import materialize
 
 VOCABULARY_SCHEMA = StructType(
@@ -100,7 +100,7 @@ class CategoryIndexer(Estimator, _IndexerParams, MLReadable, MLWritable):
 
     def _fit(self, dataset: DataFrame) -> "CategoryIndexModel":
         column = self.getInputCol()
-        _require_string(dataset, column)
+        require_string(dataset, column)
         counts = dataset.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
         pid = F.spark_partition_id()
         # Written once, so each value's partition and position stay fixed for every later read.
@@ -183,8 +183,8 @@ class CategoryIndexModel(Model, _IndexerParams, MLReadable, MLWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         column, output = self.getInputCol(), self.getOutputCol()
-        _require_string(dataset, column)
-        _require_absent(dataset, [output])
+        require_string(dataset, column)
+        require_absent(dataset, [output])
         key = F.col(column)
         vocab = self.vocabulary.select(F.col("label").alias("__label"), F.col("label_index").alias("__index"))
         if self._broadcastable():

@@ -21,7 +21,8 @@ _RECORD = "__feedlang_is_record"
 _CHECKS = "__feedlang_line_checks"
 
 
-def _require_string(df: DataFrame, column: str) -> None:
+def require_string(df: DataFrame, column: str) -> None:
+    """Fail before any job runs unless ``column`` exists and is a string."""
     if column not in df.columns:
         raise ValueError(f"input column {column!r} is missing; columns are {df.columns}")
     dtype = df.schema[column].dataType.simpleString()
@@ -29,7 +30,8 @@ def _require_string(df: DataFrame, column: str) -> None:
         raise TypeError(f"input column {column!r} must be a string, found {dtype}")
 
 
-def _require_absent(df: DataFrame, columns: Sequence[str]) -> None:
+def require_absent(df: DataFrame, columns: Sequence[str]) -> None:
+    """Fail before any job runs if an output column would shadow an input column."""
     clash = [c for c in columns if c in df.columns]
     if clash:
         raise ValueError(f"output columns {clash} already exist in the input")
@@ -51,9 +53,9 @@ def extract_fields(
     pairs = list(fields.items()) if isinstance(fields, Mapping) else [
         (f, f) if isinstance(f, str) else tuple(f) for f in fields
     ]
-    _require_string(df, value_col)
+    require_string(df, value_col)
     outputs = [name for _, name in pairs] + ([record_col] if record_col else [])
-    _require_absent(df, outputs)
+    require_absent(df, outputs)
     keys = list(dict.fromkeys(key for key, _ in pairs))
     value = F.col(value_col)
     # One row in, one row out: the Generate evaluates the parse and the line checks exactly once,
@@ -103,7 +105,7 @@ def parse_records(
 
 def label_languages(df: DataFrame, lang_col: str = "lang", label_col: str = "label") -> DataFrame:
     """Append the class label: 0 for exactly 'en', 1 for exactly 'es', -1 for anything else."""
-    _require_absent(df, [label_col])
+    require_absent(df, [label_col])
     return df.withColumn(label_col, language_label(F.col(lang_col)))
 
 

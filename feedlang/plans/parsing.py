@@ -59,7 +59,7 @@ def parse_and_index_languages(spark: SparkSession, folder: str, output: str | No
     lines = landed_lines(spark, folder)
     indexer = CategoryIndexer(inputCol="lang", outputCol="category_index")
     probe = records.parse_records(lines.limit(0))
-    records._require_string(probe, indexer.getInputCol())
+    records.require_string(probe, indexer.getInputCol())
     parsed = parse_tweets(spark, folder)
     model = indexer.fit(parsed)
     target = output or fresh_folder(spark, "parsed-indexed")
