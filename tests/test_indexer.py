@@ -115,3 +115,11 @@ def test_reapplied_index_fails_or_numbers_later_rows(spark, sf01):
     later = parsing.parse_tweets(spark, sf01).filter(F.col("arrived_at") >= F.lit("2026-03-15T00:00:00Z").cast("timestamp"))
     assert out.count() == later.count()
     _numbering_ok([(r["lang"], r["category_index"]) for r in out.collect()])
+
+
+def test_numbers_do_not_depend_on_partitioning(spark, odd):
+    lines = landed_lines(spark, odd).select("line_id", "partition_key")
+    model = CategoryIndexer(inputCol="partition_key", outputCol="i").fit(lines)
+    a = Counter(tuple(r) for r in model.transform(lines).collect())
+    b = Counter(tuple(r) for r in model.transform(lines.repartition(7, "line_id")).collect())
+    assert a == b
