@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlang.functions import json as jf
@@ -190,6 +190,23 @@ def malformed_reason(value: Column) -> Column:
     )
 
 
+def first_copy_per_key(df: DataFrame, key_col: str, order_cols: Sequence[str]) -> DataFrame:
+    """One row per non-null ``key_col``: the first by ``order_cols``; null keys are all kept.
+
+    Adds ``n_copies``, the rows sharing the key. The ``row_number() = 1`` filter plans a window group
+    limit that keeps one row per key in each task before the shuffle, so a key repeated across a
+    third of all rows reaches the final sort as one row per task. Copy counts come from a separate
+    map-side-combined count joined on the key (both sides have one row per key). ``df`` is read
+    twice, so pass a written table.
+    """
+    keyed = df.filter(F.col(key_col).isNotNull())
+    order = Window.partitionBy(key_col).orderBy(*[F.col(c).asc() for c in order_cols])
+    first = keyed.withColumn("__rank", F.row_number().over(order)).filter(F.col("__rank") == 1).drop("__rank")
+    copies = keyed.groupBy(key_col).agg(F.count(F.lit(1)).alias("n_copies"))
+    unkeyed = df.filter(F.col(key_col).isNull()).withColumn("n_copies", F.lit(1).cast("long"))
+    return first.join(copies, key_col).select(*df.columns, "n_copies").unionByName(unkeyed)
+
+
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each landed line; copies of a line are equal in every column.
 

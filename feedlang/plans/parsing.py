@@ -18,7 +18,7 @@ from feedlang.operators.indexer import CategoryIndexer
 from feedlang.schemas import LANDED_LINES
 from feedlang.sources.tables import landed_lines
 from feedlang.sources.text import scan_text
-from feedlang.storage import fresh_folder, write_table
+from feedlang.storage import fresh_folder, materialize, write_table
 
 TOP_LEVEL_FIELDS = ("id_str", "created_at", "timestamp_ms", "source", "lang", "text")
 
@@ -135,6 +135,22 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return parsed_lines(spark, folder).select("line_id", "tweet", "lang").limit(n)
 
 
+def dedupe_posts_by_id(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One row per post among the parsed posts, to count posts rather than deliveries.
+
+    A post landing again on a new line keeps its ``id_str``; the earliest arrival (then lowest
+    line id) is kept with ``n_copies``, the parsed rows sharing that id. Posts without a string
+    ``id_str`` cannot be matched and are kept as they are. Writes and returns ``line_id, id_str,
+    arrived_at, lang, tweet, n_copies``.
+    """
+    fields = {"text": "tweet", "lang": "lang", "id_str": "id_str"}
+    extracted = records.extract_fields(landed_lines(spark, folder), fields)
+    kept = records.keep_languages(records.keep_text_present(extracted))
+    posts = materialize(kept.select("line_id", "id_str", "arrived_at", "lang", "tweet"), "parsed-posts")
+    unique = records.first_copy_per_key(posts, "id_str", ["arrived_at", "line_id"])
+    return write_table(unique, output or fresh_folder(spark, "unique-posts"))
+
+
 def dedupe_landed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one copy of every landed line id."""
     target = output or fresh_folder(spark, "deduped-lines")

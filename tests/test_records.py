@@ -250,3 +250,22 @@ def test_text_files_parse_with_their_file_names(spark, scratch):
         ("feed-a", '{"text":"hola","lang":"es"}', "hola", "es"),
         ("feed-b", '{"text":"hello","lang":"en"}', "hello", "en"),
     ]
+
+
+def test_posts_are_deduplicated_by_id(spark, odd):
+    lines = landed_lines(spark, odd).collect()
+    posts = []
+    for r in lines:
+        obj = json_object(r["value"])
+        t, l = string_field(obj, "text"), string_field(obj, "lang")
+        if t is not None and l in ("en", "es"):
+            posts.append((r["line_id"], string_field(obj, "id_str"), r["arrived_at"], l, t))
+    by_id = {}
+    for p in posts:
+        if p[1] is not None:
+            by_id.setdefault(p[1], []).append(p)
+    expected = Counter((min(ps, key=lambda p: (p[2], p[0])), len(ps)) for ps in by_id.values())
+    expected += Counter(((p, 1) for p in posts if p[1] is None))
+    out = parsing.dedupe_posts_by_id(spark, odd).collect()
+    got = Counter(((r["line_id"], r["id_str"], r["arrived_at"], r["lang"], r["tweet"]), r["n_copies"]) for r in out)
+    assert got == expected
