@@ -134,24 +134,17 @@ class CategoryIndexer(Estimator, _IndexerParams, MLReadable, MLWritable):
         total_rows = sum(r["rows"] for r in sizes)
         num_categories = sum(r["n"] for r in sizes)
         label_bytes = sum(r["bytes"] for r in sizes)
-        threshold = max(1, int(self.getOrDefault(self.hotShare) * total_rows))
-        hot = (
-            vocabulary.filter(F.col("n_rows") >= threshold)
-            .select("label", "label_index")
-            .collect()
-            if total_rows
-            else []
-        )
-        model = CategoryIndexModel(
-            vocabulary,
-            num_categories=num_categories,
-            label_bytes=label_bytes,
-            hot=[[r["label"], r["label_index"]] for r in hot],
-        )
+        model = CategoryIndexModel(vocabulary, num_categories=num_categories, label_bytes=label_bytes)
+        self._copyValues(model)
+        if total_rows and not model._broadcastable():
+            # Only a shuffled join needs the hot values: at most 1 / hotShare rows are collected.
+            threshold = max(1, int(self.getOrDefault(self.hotShare) * total_rows))
+            hot = vocabulary.filter(F.col("n_rows") >= threshold).select("label", "label_index").collect()
+            model.hot = [[r["label"], r["label_index"]] for r in hot]
         model._set(inputCol=column, outputCol=self.getOutputCol())
         for p in (self.broadcastLimit, self.broadcastBytes, self.hotShare):
             model._set(**{p.name: self.getOrDefault(p)})
-        return self._copyValues(model)
+        return model
 
     def write(self) -> MLWriter:
         return DefaultParamsWriter(self)
