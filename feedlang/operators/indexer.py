@@ -191,6 +191,12 @@ class CategoryIndexModel(Model, _IndexerParams, MLReadable, MLWritable):
         return joined.select(*[F.col(c) for c in dataset.columns], F.coalesce(index, unseen).alias(output))
 
     def _salted_join(self, dataset: DataFrame, vocab: DataFrame):
+        """Shuffled join on a (value, salt) struct key.
+
+        The struct is never null, so a null value still matches its vocabulary row, and the salt is
+        part of the shuffle key: rows of hot values get salts 1..S from a hash of the whole row and
+        match nothing, which spreads them over S partitions; their numbers come from the literal map.
+        """
         column = self.getInputCol()
         key = F.col(column)
         hot_values = [v for v, _ in self.hot if v is not None]
@@ -201,13 +207,16 @@ class CategoryIndexModel(Model, _IndexerParams, MLReadable, MLWritable):
             hot_index = F.when(key.isin(hot_values), F.element_at(F.create_map(*pairs), key))
         if hot_null:
             hot_index = F.when(key.isNull(), F.lit(float(hot_null[0]))).otherwise(hot_index)
-        buckets = int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(int(dataset.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
         row_hash = F.xxhash64(*[F.col(c) for c in dataset.columns])
-        salt = F.when(F.col("__hot").isNotNull(), F.lit(1) + F.pmod(row_hash, F.lit(max(buckets, 1))).cast("int")).otherwise(F.lit(0))
-        left = dataset.withColumn("__hot", hot_index).withColumn("__salt", salt)
-        right = vocab.withColumn("__vsalt", F.lit(0))
-        cond = key.eqNullSafe(F.col("__label")) & (F.col("__salt") == F.col("__vsalt"))
-        joined = left.join(right, cond, "left")
+        salt = F.when(F.col("__hot").isNotNull(), F.lit(1) + F.pmod(row_hash, F.lit(buckets)).cast("int"))
+        left = dataset.withColumn("__hot", hot_index).withColumn(
+            "__key", F.struct(key.alias("value"), F.coalesce(salt, F.lit(0)).alias("salt"))
+        )
+        right = vocab.select(
+            F.struct(F.col("__label").alias("value"), F.lit(0).alias("salt")).alias("__vkey"), "__index"
+        )
+        joined = left.join(right, F.col("__key") == F.col("__vkey"), "left")
         return joined, F.coalesce(F.col("__hot"), F.col("__index"))
 
     def write(self) -> MLWriter:

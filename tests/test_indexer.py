@@ -81,6 +81,25 @@ def test_salted_join_matches_broadcast_join_on_a_skewed_key(spark):
     assert ga == gb
 
 
+def test_salted_join_spreads_hot_rows_over_partitions(spark):
+    # Made-up keys: one key holds a third of the rows.
+    rows = [("hot",)] * 3000 + [(f"k{i % 997}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "key STRING").withColumn("row", F.monotonically_increasing_id())
+    model = CategoryIndexer(inputCol="key", outputCol="i", broadcastLimit=10, hotShare=0.05).fit(df)
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = model.transform(df)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [__key" in plan
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 3000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
 def _groups(df):
     by_index = {}
     for r in df.collect():
