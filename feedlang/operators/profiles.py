@@ -27,7 +27,7 @@ MAX_BROADCAST_CODES = 100_000
 def named_languages(distribution: DataFrame, codes: DataFrame, lang_col: str = "lang") -> DataFrame:
     """Add ``name`` from the code list where the code equals the language exactly.
 
-    The code list is a small reference table; it is broadcast once its row count is checked.
+    The code list is a small lookup table; it is broadcast once its row count is checked.
     """
     names = broadcast_if_small(codes.select(F.col("code").alias("__code"), "name"), MAX_BROADCAST_CODES)
     joined = distribution.join(names, F.col(lang_col) == F.col("__code"), "left")

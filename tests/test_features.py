@@ -10,7 +10,7 @@ import pytest
 from feedlang.operators import features
 from feedlang.operators.training import keyed_split
 from feedlang.plans import parsing, text_features
-from tests.reference import ascii_tokens, bucket
+from tests.brute_force import ascii_tokens, bucket
 
 
 def _tokens(spark, texts, pattern=features.ASCII_WORD_SEPARATOR):

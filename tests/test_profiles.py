@@ -10,7 +10,7 @@ import pytest
 
 from feedlang.plans import parsing, profiling
 from feedlang.sources.tables import landed_lines
-from tests.reference import json_object, label_of, string_field
+from tests.brute_force import json_object, label_of, string_field
 
 UTC = dt.timezone.utc
 

@@ -11,7 +11,7 @@ from feedlang.operators import records
 from feedlang.operators.parser import FeedRecordParser
 from feedlang.plans import parsing
 from feedlang.sources.tables import landed_lines
-from tests.reference import json_object, label_of, string_field
+from tests.brute_force import json_object, label_of, string_field
 
 # Made-up feed lines covering every way a line can fail to be a record, plus nested look-alike keys.
 EDGE_LINES = [
