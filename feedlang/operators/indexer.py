@@ -238,7 +238,7 @@ class _IndexModelWriter(MLWriter):
         m = self.instance
         extra = {"num_categories": m.num_categories, "label_bytes": m.label_bytes, "hot": json.dumps(m.hot)}
         DefaultParamsWriter.saveMetadata(m, path, self.sparkSession, extraMetadata=extra)
-        m.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        m.vocabulary.write.parquet(f"{path}/vocabulary")
 
 
 class _IndexModelReader(MLReader):

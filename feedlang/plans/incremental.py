@@ -8,7 +8,8 @@ State lives in one folder:
 A file counts as processed only once its log row exists, and the current rows of a file are those
 of the latest run that logged it. A run stopped after writing its rows but before logging them leaves
 rows that no reader sees; the next run processes those files again under a new run id. So no stop
-loses or doubles a row, and processing a file again replaces its earlier rows.
+loses or doubles a row, and processing a file again replaces its earlier rows. Run ids grow with
+time and are never reused, so no run writes into, or deletes, another run's folder.
 
 The manifest and the log are small next to the lines (one row per file), and lines are selected with
 a semi join on ``delivery_file``, so each run reads only the lines of the files it processes once
@@ -17,6 +18,8 @@ Parquet statistics or a layout by file prune the scan.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +65,12 @@ def run_once(
         files = files.filter(F.col("listed_at") < F.lit(listed_before).cast("timestamp"))
     log = committed_log(spark, state)
     todo = ready_files(files).join(log.select("delivery_file"), "delivery_file", "left_anti")
-    run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
+    run_id = max(log.agg(F.max("run_id")).first()[0] or 0, int(time.time() * 1000)) + 1
     # The files of this run are written as a table first: the run works from a fixed list even if
     # the manifest changes meanwhile, and the list never passes through the driver. Spark broadcasts
     # it to the line scan only when it is small enough.
     pending_path = f"{state}/pending/run_id={run_id}"
-    todo.select("delivery_file").write.mode("overwrite").parquet(pending_path)
+    todo.select("delivery_file").write.parquet(pending_path)
     pending = spark.read.schema("delivery_file STRING").parquet(pending_path)
     n_files = pending.count()
     if n_files == 0:
@@ -76,7 +79,7 @@ def run_once(
     # adaptive execution splits a file that holds a large share of the lines.
     files_side = F.broadcast(pending) if n_files <= MAX_BROADCAST_FILES else pending
     lines = landed_lines(spark, folder).join(files_side, "delivery_file", "left_semi")
-    parse_records(lines).write.mode("overwrite").parquet(f"{state}/runs/run_id={run_id}")
+    parse_records(lines).write.parquet(f"{state}/runs/run_id={run_id}")
     if commit:
         pending.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(f"{state}/log")
     return n_files

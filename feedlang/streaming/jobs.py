@@ -6,9 +6,10 @@ micro-batch exactly once. Stopping a job at any point and starting it again with
 therefore neither loses nor repeats a row. ``run_available`` processes everything that has landed
 and stops, which suits scheduled runs; the same query definitions also run continuously.
 
-Window counts use update mode through ``foreachBatch``: each batch writes the new totals of the
-windows it touched into its own folder (replayed batches overwrite their folder with the same
-rows), and ``final_window_counts`` keeps the latest total per window. This emits every window,
+Window counts use update mode through ``foreachBatch``: each batch appends the new totals of the
+windows it touched to its own folder, and ``final_window_counts`` keeps each window's total from
+the latest batch. A replayed batch recomputes the same totals from the same offsets and state, so
+rows it appends again change nothing, and nothing is ever deleted. This emits every window,
 including the last ones whose watermark has not passed yet, without waiting for more data.
 """
 
@@ -99,10 +100,10 @@ def hourly_language_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFr
 
 
 def window_updates_sink(counts: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Update-mode sink: batch ``b`` overwrites ``output/batch_id=b`` with the windows it changed."""
+    """Update-mode sink: batch ``b`` appends the windows it changed to ``output/batch_id=b``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("update")
@@ -128,6 +129,7 @@ def final_window_counts(spark: SparkSession, output: str) -> DataFrame:
         updates.limit(1).collect()
     except AnalysisException:
         updates = spark.createDataFrame([], WINDOW_UPDATES)
+    # Rows repeated by a replayed batch carry the same total, so any one of the latest batch's rows serves.
     latest = F.max_by(F.col("n_rows"), F.col("batch_id"))
     return updates.groupBy("window_start", "lang").agg(latest.alias("n_rows"))
 
