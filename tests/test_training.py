@@ -124,3 +124,11 @@ def test_cross_validation_and_time_split(spark, sf01):
     assert all(r["n_train"] + r["n_test"] == n for r in folds)
     later = classification.score_later_lines(spark, sf01).collect()[0]
     assert later["n_train"] + later["n_test"] == n
+
+
+def test_tuning_reports_every_setting(spark, sf01):
+    rows = classification.tune_buckets_and_trees(spark, sf01).collect()
+    assert sorted((r["num_buckets"], r["num_trees"]) for r in rows) == [
+        (20, 10), (20, 50), (200, 10), (200, 50), (2000, 10), (2000, 50)
+    ]
+    assert all(0.0 <= r["auc"] <= 1.0 for r in rows)
