@@ -61,4 +61,6 @@ STATEMENTS = (
     "length_pr_auc",
     "posts_by_event_hour",
     "parsed_posts_of_closed_files",
+    "unique_posts",
+    "author_shares",
 )

@@ -44,6 +44,8 @@ JOBS = [
     ("length_pr_auc", evaluation.pr_auc_score),
     ("posts_by_event_hour", feed.stream_hourly_language_counts),
     ("parsed_posts_of_closed_files", incremental.resume_parse_by_file),
+    ("unique_posts", parsing.dedupe_posts_by_id),
+    ("author_shares", profiling.author_concentration),
 ]
 
 
