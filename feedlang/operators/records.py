@@ -1,7 +1,7 @@
 """Record-level operators: extract fields, filter, label, quarantine and deduplicate landed lines.
 
-Every operator here is a narrow transformation (no shuffle) except ``dedupe_lines``. The JSON parse
-runs once per line: ``extract_fields`` evaluates it inside a one-row ``Generate`` so the optimizer
+Every operator here is a narrow transformation (no shuffle) except ``dedupe_lines`` and
+``first_copy_per_key``. The JSON parse runs once per line: ``extract_fields`` evaluates it inside a one-row ``Generate`` so the optimizer
 cannot copy the parse into each later filter and projection.
 """
 
