@@ -21,7 +21,8 @@ def utc_date(ts: Column) -> Column:
 
 def epoch_millis_text(text: Column) -> Column:
     """Epoch milliseconds from a string of decimal digits; null for anything else."""
-    digits = F.when(F.regexp_like(text, F.lit(r"^[0-9]+$")), text)
+    # \z is the very end: Java's $ would also accept a digit string followed by a line break.
+    digits = F.when(F.regexp_like(text, F.lit(r"^[0-9]+\z")), text)
     return digits.try_cast("long")
 
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -42,15 +43,10 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table, which cuts the lineage."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path)
-    )
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return the written table, which cuts the lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -64,6 +60,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
     The count is one job over ``df``; use it for dimension tables and small written tables only.
     """
-    from pyspark.sql import functions as F
-
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

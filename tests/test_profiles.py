@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import duckdb
@@ -62,7 +63,7 @@ def test_late_arrival_profile(spark, odd, lines):
     expected = {}
     for r in lines:
         ts = string_field(json_object(r["value"]), "timestamp_ms")
-        if ts is None or not ts.isdigit():
+        if ts is None or not re.fullmatch(r"[0-9]+", ts):
             continue
         arrived = r["arrived_at"].astimezone(UTC)
         epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)

@@ -71,7 +71,7 @@ def test_hourly_counts_match_batch_counts(spark, odd):
     out = feed.stream_hourly_language_counts(spark, odd)
     extracted = parsing.extract_top_level_fields(spark, odd)
     kept = extracted.filter(F.col("text").isNotNull() & F.col("lang").isin("en", "es"))
-    kept = kept.filter(F.col("timestamp_ms").rlike("^[0-9]+$"))
+    kept = kept.filter(F.col("timestamp_ms").rlike("^[0-9]+\\z"))
     hours = kept.select(
         F.timestamp_seconds(F.floor(F.col("timestamp_ms").cast("long") / 3_600_000) * 3600).alias("window_start"), "lang"
     )
