@@ -172,8 +172,9 @@ def malformed_reason(value: Column) -> Column:
     """Why a malformed line is not a record (apply only to lines that are not records).
 
     Leading and trailing JSON white space is ignored. An object followed by anything is
-    ``trailing_content``; an object that only a lenient reader accepts (single quotes, NaN) is
-    ``non_standard_json``; everything else starting with a brace is cut off or otherwise invalid.
+    ``trailing_content``; an object that only a lenient reader accepts (single quotes, raw control
+    characters in strings) is ``non_standard_json``; everything else starting with a brace is cut off
+    or otherwise invalid.
     """
     body = F.regexp_replace(value, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     lenient = F.json_array_length(F.concat(F.lit("["), value, F.lit("]")))

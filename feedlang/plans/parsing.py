@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedlang.functions.labels import language_label
 from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexer
 from feedlang.schemas import LANDED_LINES
@@ -122,7 +121,7 @@ def malformed_line_quarantine(spark: SparkSession, folder: str, output: str | No
 def encode_language_label(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, lang, label`` for every landed line: 0 English, 1 Spanish, -1 anything else."""
     extracted = records.extract_fields(landed_lines(spark, folder), {"lang": "lang"})
-    return extracted.select("line_id", "lang", language_label(F.col("lang")).alias("label"))
+    return records.label_languages(extracted).select("line_id", "lang", "label")
 
 
 def build_labeled_examples(spark: SparkSession, folder: str) -> DataFrame:
