@@ -118,3 +118,32 @@ def top_shares(df: DataFrame, group_col: str, key_col: str, k: int = 10) -> Data
         (F.sum("n_rows").over(running) / F.col("__total")).alias("cumulative_share"),
     )
     return ranked
+
+
+def outcome_shares_by_day(extracted: DataFrame, ts_col: str = "arrived_at") -> DataFrame:
+    """Per UTC date of ``ts_col``: lines, and the shares that parse as English, as Spanish, as another
+    language (text present, any other or no language) and that are unusable (no readable text).
+
+    One aggregation with map-side partial sums; the four shares add up to 1 for every day.
+    """
+    has_text = F.col("tweet").isNotNull()
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0))
+
+    daily = extracted.groupBy(utc_date(F.col(ts_col)).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        count_if(has_text & (F.col("lang") == "en")).alias("__en"),
+        count_if(has_text & (F.col("lang") == "es")).alias("__es"),
+        count_if(has_text & ~F.coalesce(F.col("lang").isin("en", "es"), F.lit(False))).alias("__other"),
+        count_if(~has_text).alias("__unusable"),
+    )
+    n = F.col("n_lines")
+    return daily.select(
+        "day",
+        "n_lines",
+        (F.col("__en") / n).alias("share_en"),
+        (F.col("__es") / n).alias("share_es"),
+        (F.col("__other") / n).alias("share_other"),
+        (F.col("__unusable") / n).alias("share_unusable"),
+    )

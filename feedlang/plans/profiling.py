@@ -61,6 +61,13 @@ def author_concentration(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return profiles.top_shares(parsed, "lang", "partition_key", k)
 
 
+def language_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """``day, n_lines, share_en, share_es, share_other, share_unusable`` per UTC arrival date, to catch
+    collector or feed changes before they reach training."""
+    extracted = records.extract_fields(landed_lines(spark, folder))
+    return profiles.outcome_shares_by_day(extracted)
+
+
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_file, reason, n_lines``: malformed landed lines per file and cause, to fix collectors.
 

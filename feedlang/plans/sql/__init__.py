@@ -63,4 +63,5 @@ STATEMENTS = (
     "parsed_posts_of_closed_files",
     "unique_posts",
     "author_shares",
+    "outcome_shares_by_day",
 )

@@ -131,3 +131,10 @@ def test_author_concentration_matches_python(spark, odd):
             running += n
             assert r["share"] == pytest.approx(n / total)
             assert r["cumulative_share"] == pytest.approx(running / total)
+
+
+def test_daily_shares_add_up(spark, odd, lines):
+    rows = profiling.language_drift_by_day(spark, odd).collect()
+    assert sum(r["n_lines"] for r in rows) == len(lines)
+    for r in rows:
+        assert r["share_en"] + r["share_es"] + r["share_other"] + r["share_unusable"] == pytest.approx(1.0)

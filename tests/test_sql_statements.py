@@ -46,6 +46,7 @@ JOBS = [
     ("parsed_posts_of_closed_files", incremental.resume_parse_by_file),
     ("unique_posts", parsing.dedupe_posts_by_id),
     ("author_shares", profiling.author_concentration),
+    ("outcome_shares_by_day", profiling.language_drift_by_day),
 ]
 
 
