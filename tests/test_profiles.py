@@ -55,7 +55,10 @@ def test_rows_by_hour(spark, odd):
         (r["arrived_at"].astimezone(UTC).replace(minute=0, second=0, microsecond=0, tzinfo=None), r["lang"])
         for r in parsed
     )
-    got = {(r["hour"].replace(tzinfo=None), r["lang"]): r["n_rows"] for r in profiling.kept_rows_by_hour(spark, odd).collect()}
+    got = {
+        (r["hour"].astimezone(UTC).replace(tzinfo=None), r["lang"]): r["n_rows"]
+        for r in profiling.kept_rows_by_hour(spark, odd).collect()
+    }
     assert got == dict(expected)
 
 
