@@ -121,3 +121,18 @@ def test_streams_read_a_table_written_as_a_folder_of_parts(spark, sf01, scratch)
     cols = ["line_id", "value", "tweet", "lang"]
     streamed = feed.stream_parse_tweets(spark, scratch)
     assert _multiset(streamed, cols) == _multiset(parsing.parse_tweets(spark, sf01), cols)
+
+
+def test_streamed_routing_passes_well_formed_lines_to_parsing(spark, odd, scratch):
+    out, ck = f"{scratch}/routed", f"{scratch}/routed-ck"
+    feed.stream_quarantine_malformed(spark, odd, output=out, checkpoint=ck)
+    parsed = parsing.routed_table(spark, out, "parsed")
+    cols = ["line_id", "value", "tweet", "lang"]
+    assert _multiset(parsed, cols) == _multiset(parsing.parse_tweets(spark, odd), cols)
+
+
+def test_streamed_scores_depend_only_on_the_text(spark, odd):
+    scored = feed.stream_score_languages(spark, odd)
+    texts = parsing.parse_tweets(spark, odd).select("line_id", "tweet").distinct()
+    per_text = scored.join(texts, "line_id").groupBy("tweet").agg(F.countDistinct("prob_es").alias("k"))
+    assert per_text.filter("k > 1").count() == 0
