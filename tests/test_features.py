@@ -19,6 +19,7 @@ def _tokens(spark, texts, pattern=features.ASCII_WORD_SEPARATOR):
 
 
 def test_ascii_tokenizer_golden(spark):
+    # Made-up post texts.
     texts = ["La política, mañana!", "@Bob_1 #Spark https://t.example/Ab", "don't", "", "¡¿!", "😀 日本語"]
     assert _tokens(spark, texts) == [
         ["la", "pol", "tica", "ma", "ana"],
@@ -31,6 +32,7 @@ def test_ascii_tokenizer_golden(spark):
 
 
 def test_unicode_tokenizer_golden(spark):
+    # Made-up post texts.
     texts = ["La política, mañana!", "ÉCOLE d'été", "a\u200bb", "नमस्ते दुनिया", "x\u200dy 😀z"]
     assert _tokens(spark, texts, features.UNICODE_WORD_SEPARATOR) == [
         ["la", "política", "mañana"],
