@@ -1,4 +1,4 @@
-"""The fixed language-to-class mapping of the classifier."""
+"""Derived labels: the fixed language-to-class mapping of the classifier, and posting-client names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,10 @@ def language_label(lang: Column) -> Column:
         .otherwise(F.lit(OTHER_LABEL))
         .cast("int")
     )
+
+
+def client_name(source: Column) -> Column:
+    """The visible name of the posting client in a ``source`` field such as ``<a href="...">Name</a>``;
+    the whole field when it holds no link, null when it is null."""
+    linked = F.regexp_extract(source, r"^<a [^>]*>(.*)</a>\z", 1)
+    return F.when(linked != "", linked).otherwise(source)

@@ -147,3 +147,16 @@ def outcome_shares_by_day(extracted: DataFrame, ts_col: str = "arrived_at") -> D
         (F.col("__other") / n).alias("share_other"),
         (F.col("__unusable") / n).alias("share_unusable"),
     )
+
+
+def shares_within_group(df: DataFrame, group_col: str, key_col: str) -> DataFrame:
+    """``group, key, n_rows, share``: rows per (group, key) and their share of the group's rows.
+
+    Counts combine map-side; group totals are summed from those counts (one row per group,
+    broadcast), so no task ever holds all keys of a group.
+    """
+    per_key = df.groupBy(group_col, key_col).agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = per_key.groupBy(group_col).agg(F.sum("n_rows").alias("__total"))
+    return per_key.join(F.broadcast(totals), group_col).select(
+        group_col, key_col, "n_rows", (F.col("n_rows") / F.col("__total")).alias("share")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlang.functions.labels import language_label
+from feedlang.functions.labels import client_name, language_label
 from feedlang.operators import manifest, profiles, records
 from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import feed_files, landed_lines, lang_codes
@@ -68,6 +68,16 @@ def language_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.outcome_shares_by_day(extracted)
 
 
+def client_mix_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """``lang, client, n_rows, share``: parsed posts per posting client and language, with the client's
+    share of the language's posts, to spot automated clients behind near-identical posts."""
+    fields = {"text": "tweet", "lang": "lang", "source": "source"}
+    extracted = records.extract_fields(landed_lines(spark, folder), fields)
+    kept = records.keep_languages(records.keep_text_present(extracted))
+    clients = kept.select("lang", client_name(F.col("source")).alias("client"))
+    return profiles.shares_within_group(clients, "lang", "client")
+
+
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_file, reason, n_lines``: malformed landed lines per file and cause, to fix collectors.
 

@@ -64,4 +64,5 @@ STATEMENTS = (
     "unique_posts",
     "author_shares",
     "outcome_shares_by_day",
+    "client_mix",
 )

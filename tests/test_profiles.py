@@ -141,3 +141,21 @@ def test_daily_shares_add_up(spark, odd, lines):
     assert sum(r["n_lines"] for r in rows) == len(lines)
     for r in rows:
         assert r["share_en"] + r["share_es"] + r["share_other"] + r["share_unusable"] == pytest.approx(1.0)
+
+
+def test_client_names(spark):
+    from pyspark.sql import functions as F
+
+    from feedlang.functions.labels import client_name
+
+    # Made-up source fields.
+    rows = [
+        ('<a href="https://apps.example/x" rel="nofollow">Poster 3</a>',),
+        ("web",),
+        ('<a href="https://apps.example/y"></a>',),
+        ('<a href="https://apps.example/z">Z</a>\n',),
+        (None,),
+    ]
+    df = spark.createDataFrame(rows, "source STRING")
+    got = [r[0] for r in df.select(client_name(F.col("source"))).collect()]
+    assert got == ["Poster 3", "web", '<a href="https://apps.example/y"></a>', '<a href="https://apps.example/z">Z</a>\n', None]

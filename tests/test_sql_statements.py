@@ -47,6 +47,7 @@ JOBS = [
     ("unique_posts", parsing.dedupe_posts_by_id),
     ("author_shares", profiling.author_concentration),
     ("outcome_shares_by_day", profiling.language_drift_by_day),
+    ("client_mix", profiling.client_mix_by_language),
 ]
 
 
