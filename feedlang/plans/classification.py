@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from feedlang.functions.labels import language_label
 from feedlang.functions.time import utc_instant
@@ -217,8 +217,6 @@ def classify_documents_language(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row: n_train, n_test, auc.
     """
-    from pyspark.sql.types import StringType
-
     schema = StructType(
         [StructField("doc_id", LongType()), StructField("text", StringType()), StructField("lang", StringType())]
     )
