@@ -1,7 +1,7 @@
 """Run one job from the command line, for example under ``spark-submit``:
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/feedlang \\
-        -m feedlang run parse_tweets --tables s3a://bucket/feed/2026-03 --output s3a://bucket/parsed
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/feedlang --py-files feedlang.zip \\
+        feedlang/__main__.py run parse_tweets --tables s3a://bucket/feed/2026-03 --output s3a://bucket/parsed
 
 (or ``python -m feedlang ...`` with a local Spark). The result is written as Parquet to
 ``--output``; jobs that write their own table write it there directly. Without ``--output`` the
