@@ -59,3 +59,22 @@ def test_parser_and_indexer_form_a_pipeline(spark, sf01, scratch):
     assert sorted(again.select("line_id", "categoryIndex").collect()) == sorted(
         out.select("line_id", "categoryIndex").collect()
     )
+
+
+def test_dedupe_plans_a_hash_aggregate(spark, sf01):
+    plan = _plan(records.dedupe_lines(landed_lines(spark, sf01)))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_first_copy_keeps_one_row_per_key_per_task(spark):
+    df = spark.createDataFrame([(1, "a", "t1"), (2, "a", "t2"), (3, None, "t1")], "line_id LONG, id_str STRING, at STRING")
+    plan = _plan(records.first_copy_per_key(df, "id_str", ["at", "line_id"]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_author_shares_parse_once(spark, sf01):
+    df = profiling.author_concentration(spark, sf01)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("from_json(") == 1
