@@ -6,10 +6,11 @@ never seen during fitting fails the job instead of being mapped to a catch-all.
 Scale design:
 
 - Fitting is one aggregation (``groupBy`` with map-side partial counts, so a value that covers a third
-  of all rows costs one row per map task). Numbers are assigned without sending the vocabulary through
-  the driver: the grouped table is written to the shared folder, each partition's size is
-  collected (one number per partition), and a value's number is its partition's offset plus its
-  position inside the partition.
+  of all rows costs one row per map task) and a distributed sort of the distinct values. Numbers
+  follow ascending value order with null last, so they repeat on any cluster layout, and they are
+  assigned without sending the vocabulary through the driver: the sorted table is written to the
+  shared folder, each partition's size is collected (one number per partition), and a value's
+  number is its partition's offset plus its position inside the partition.
 - Applying the index joins on null-safe equality. When the vocabulary's size and byte size are under
   the broadcast limits measured at fit time, it is broadcast. Otherwise the join shuffles, and values
   that hold at least ``hotShare`` of the fitted rows (at most ``1 / hotShare`` of them, kept in the
@@ -102,10 +103,14 @@ class CategoryIndexer(Estimator, _IndexerParams, MLReadable, MLWritable):
         column = self.getInputCol()
         require_string(dataset, column)
         counts = dataset.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+        # A range-partitioned sort puts the values in ascending order (null last) across partitions
+        # in partition-id order, so offset plus position is each value's rank: the numbering does
+        # not depend on how the data was partitioned.
+        ordered = counts.orderBy(F.col("label").asc_nulls_last())
         pid = F.spark_partition_id()
         # Written once, so each value's partition and position stay fixed for every later read.
         placed = materialize(
-            counts.select(
+            ordered.select(
                 "label",
                 "n_rows",
                 pid.alias("part"),

@@ -65,4 +65,11 @@ STATEMENTS = (
     "author_shares",
     "outcome_shares_by_day",
     "client_mix",
+    "kept_language_numbers",
+    "all_language_numbers",
+    "line_language_numbers",
+    "author_numbers",
+    "indexed_posts",
+    "indexed_post_languages",
+    "later_language_numbers",
 )

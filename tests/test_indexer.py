@@ -142,3 +142,29 @@ def test_numbers_do_not_depend_on_partitioning(spark, odd):
     a = Counter(tuple(r) for r in model.transform(lines).collect())
     b = Counter(tuple(r) for r in model.transform(lines.repartition(7, "line_id")).collect())
     assert a == b
+
+
+def test_numbers_follow_sorted_values_with_null_last(spark):
+    fit_on = spark.createDataFrame([("es",), ("en",), (None,), ("es",)], "category STRING")
+    model = CategoryIndexer(inputCol="category", outputCol="idx").fit(fit_on)
+    apply_to = spark.createDataFrame([("en",), ("es",), (None,)], "category STRING")
+    assert sorted((r["category"] or "", r["idx"]) for r in model.transform(apply_to).collect()) == [
+        ("", 2.0), ("en", 0.0), ("es", 1.0)
+    ]
+
+
+def test_numbering_is_the_same_on_any_layout(spark, odd):
+    keys = landed_lines(spark, odd).select("partition_key")
+    a = {r["label"]: r["label_index"] for r in CategoryIndexer(inputCol="partition_key", outputCol="i").fit(keys).labels_table().collect()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = {
+            r["label"]: r["label_index"]
+            for r in CategoryIndexer(inputCol="partition_key", outputCol="i").fit(keys.repartition(11)).labels_table().collect()
+        }
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert a == b
+    ordered = sorted(a, key=lambda k: (k is None, (k or "").encode()))
+    assert [a[k] for k in ordered] == [float(i) for i in range(len(ordered))]

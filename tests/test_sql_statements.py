@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedlang.plans import classification, evaluation, incremental, parsing, profiling, text_features
+from feedlang.plans import classification, evaluation, incremental, indexing, parsing, profiling, text_features
 from feedlang.plans.sql import statement
 from feedlang.streaming import feed
 
@@ -48,6 +48,13 @@ JOBS = [
     ("author_shares", profiling.author_concentration),
     ("outcome_shares_by_day", profiling.language_drift_by_day),
     ("client_mix", profiling.client_mix_by_language),
+    ("kept_language_numbers", indexing.fit_category_index),
+    ("all_language_numbers", indexing.index_all_languages),
+    ("line_language_numbers", indexing.apply_category_index),
+    ("author_numbers", indexing.index_author_keys),
+    ("indexed_posts", parsing.parse_and_index_languages),
+    ("indexed_post_languages", feed.stream_index_languages),
+    ("later_language_numbers", indexing.reapply_saved_language_index),
 ]
 
 
