@@ -157,3 +157,16 @@ def test_unicode_words_match_python_regex(spark, odd):
     texts = {r["line_id"]: r["text"] for r in parsing.build_labeled_examples(spark, odd).collect()}
     for r in text_features.tokenize_unicode_words(spark, odd).collect():
         assert r["tokens"] == [t for t in separator.split(texts[r["line_id"]].lower()) if t], r["line_id"]
+
+
+def test_random_tokens_land_in_their_murmur3_buckets(spark):
+    import random
+
+    rng = random.Random(42)
+    alphabet = "abcdefghijklmnopqrstuvwxyz0123456789_"
+    # Made-up tokens of every length from 1 to 20, so every tail length of the hash is exercised.
+    tokens = ["".join(rng.choice(alphabet) for _ in range(n)) for n in range(1, 21) for _ in range(25)]
+    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(tokens)], "line_id INT, tokens ARRAY<STRING>")
+    for width in (20, 1 << 18):
+        got = {r["line_id"]: r["bucket"] for r in features.term_counts(df, ["line_id"], width).collect()}
+        assert got == {i: bucket(t, width) for i, t in enumerate(tokens)}
