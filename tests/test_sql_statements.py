@@ -89,3 +89,9 @@ def test_job_matches_statement(spark, data_dir, table, name, job):
     assert df.columns == names
     got = Counter(tuple(canonical(v) for v in row) for row in df.collect())
     assert got == expected
+
+
+def test_every_statement_is_checked_against_a_job():
+    from feedlang.plans.sql import STATEMENTS
+
+    assert set(STATEMENTS) == {name for name, _ in JOBS}
