@@ -1,7 +1,7 @@
 """DuckDB SQL statements of what the parse-dependent jobs return, used to test them.
 
-``extracted_lines.sql`` states the record rule over the table ``tweet_lines`` as a list of common
-table expressions ending in ``extracted``. Every other file here is the rest of one statement: an
+``extracted_lines.sql`` states the record rule over a relation ``landed`` of landed lines (by default
+the table ``tweet_lines``) as a list of common table expressions ending in ``extracted``. Every other file here is the rest of one statement: an
 optional continuation of that list (starting with a comma) and a final SELECT. ``token_buckets.sql``
 is a shared continuation: each labelled post's ASCII-word tokens with their signed 32-bit
 MurmurHash3 (seed 42) value.
@@ -24,12 +24,22 @@ def _uses(name: str) -> list[str]:
     return first.removeprefix("-- uses:").split() if first.startswith("-- uses:") else []
 
 
-def statement(name: str) -> str:
+LANDED_TABLE = "landed AS (SELECT line_id, delivery_file, arrived_at, partition_key, value FROM tweet_lines),"
+
+
+def with_extraction(query: str, landed: str = LANDED_TABLE) -> str:
+    """``query``, a final SELECT over ``extracted``, preceded by the shared extraction of ``landed``."""
+    return "WITH " + "\n".join([landed, _body("extracted_lines"), query])
+
+
+def statement(name: str, landed: str = LANDED_TABLE) -> str:
     """The complete DuckDB statement named ``name``, built on the shared extraction.
 
-    A file whose first line is ``-- uses: <part> ...`` gets those continuation parts inserted first.
+    ``landed`` defines the relation of landed lines the extraction reads, by default the table
+    ``tweet_lines``. A file whose first line is ``-- uses: <part> ...`` gets those continuation parts
+    inserted first.
     """
-    parts = [_body("extracted_lines")] + [_body(p) for p in _uses(name)] + [_body(name)]
+    parts = [landed, _body("extracted_lines")] + [_body(p) for p in _uses(name)] + [_body(name)]
     return "WITH " + "\n".join(parts)
 
 

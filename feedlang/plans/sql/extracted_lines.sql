@@ -1,8 +1,9 @@
 -- Every landed line with its top-level string fields text (as tweet), lang, timestamp_ms, id_str, created_at
--- and source under the record rule
+-- and source under the record rule, over the relation landed (line_id, delivery_file, arrived_at,
+-- partition_key, value)
 -- (exactly one JSON object; last value of a repeated key; non-strings are null), in DuckDB SQL.
 numbered AS (
-  SELECT row_number() OVER () AS rid, * FROM tweet_lines
+  SELECT row_number() OVER () AS rid, * FROM landed
 ), objects AS (
   SELECT rid, value FROM numbered
   WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
