@@ -1,10 +1,10 @@
 """DuckDB SQL statements of what the parse-dependent jobs return, used to test them.
 
-``extracted_lines.sql`` states the record rule over a relation ``landed`` of landed lines (by default
-the table ``tweet_lines``) as a list of common table expressions ending in ``extracted``. Every other file here is the rest of one statement: an
-optional continuation of that list (starting with a comma) and a final SELECT. ``token_buckets.sql``
-is a shared continuation: each labelled post's ASCII-word tokens with their signed 32-bit
-MurmurHash3 (seed 42) value.
+``extracted_lines.sql`` states the record rule over a relation ``landed`` of landed lines (by
+default the table ``tweet_lines``) as a list of common table expressions ending in ``extracted``.
+Every other file here is the rest of one statement: an optional continuation of that list (starting
+with a comma) and a final SELECT. ``token_buckets.sql`` is a shared continuation: each labelled
+post's ASCII-word tokens with their signed 32-bit MurmurHash3 (seed 42) value.
 """
 
 from __future__ import annotations
