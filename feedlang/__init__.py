@@ -13,6 +13,7 @@ Layout:
 - ``feedlang.operators``: DataFrame -> DataFrame operators and ``pyspark.ml`` stages.
 - ``feedlang.plans``: whole batch jobs over a folder of landed tables.
 - ``feedlang.streaming``: the same jobs as restartable Structured Streaming queries.
+- ``feedlang.cli``: run any job from the command line (``python -m feedlang list``).
 """
 
 __version__ = "0.1.0"
