@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import IO
 
 import numpy as np
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 
 from feedlang.llm.files import read_files, write_files
 from feedlang.llm.words import pieces
-from feedlang.storage import materialize
 
 END_ID = 0
-CACHED_WORDS = 500_000
-"""Words whose ids a task remembers; when it has met so many, it starts anew."""
+CACHED_WORDS = 1_000_000
+"""Words whose ids a worker remembers; when it has met so many, it starts anew."""
 
+_PIECE_BYTES = 4 << 20
 _NULL_KEY = np.iinfo(np.int64).min
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 """Byte lengths of the four ids behind each control byte."""
@@ -36,9 +37,9 @@ _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 class WordEncoder:
     """Encodes texts with a byte-level BPE of the tokenizers library, remembering words it has met.
 
-    Such a tokenizer cuts a text before every single space that stands between other characters, so the
-    pieces between these spaces have the same ids alone as in the text. Texts with a space next to other
-    white space, and long words, go through the library whole.
+    Such a tokenizer cuts a text before every single space that stands between other characters, so a word
+    with the space before it has the same ids alone as in the text. Texts with a space next to other white
+    space go through the library whole.
     """
 
     def __init__(self, definition: str):
@@ -46,55 +47,54 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as 32-bit numbers."""
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        if not first or first[-1].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in rest):
-            return self._encode([text])[0]
-        words = [first, *map(" ".__add__, rest)]
-        if new := [word for word in set(words) if word not in self.known]:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
-
-
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of every text: 32-bit ids with the end id last. A null text has the end id only."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        split = [text.split(" ") for text in texts]
+        firsts = self._encode([words[0] for words in split])
+        words = set().union(*(words[1:] for words in split))
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = words
+        alone = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        self.known.update(zip(alone, self._encode([" " + word for word in alone]), strict=True))
+        encoded = []
+        for text, first, words in zip(texts, firsts, split, strict=True):
+            ids = list(map(self.known.__getitem__, words[1:]))
+            whole = None in ids or len(ids) and words[0][-1:].isspace()
+            encoded.append(self._encode([text])[0] if whole else first + b"".join(ids))
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder that all tasks of a worker share."""
+    return WordEncoder(definition)
+
+
+def frequency_order(docs: DataFrame, definition: str) -> np.ndarray:
+    """All ids of the texts of ``docs`` and the end id, the most frequent first: at most the whole vocabulary."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(shared.value), np.array([END_ID], "<u4").tobytes()
-        for piece in pieces(batches, "text"):
-            ids = [encoder.encode(text or "") + end for text in piece.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
-
-
-def frequency_order(encoded: DataFrame) -> np.ndarray:
-    """All ids that occur in ``encoded``, the most frequent first: at most one for each id of the vocabulary."""
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                seen = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
+        encoder, total = word_encoder(shared.value), np.zeros(END_ID + 1, np.int64)
+        for piece in pieces(batches, "text", _PIECE_BYTES):
+            ids = b"".join(encoder.encode([text or "" for text in piece.column("text").to_pylist()]))
+            seen = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            seen[: len(total)] += total
+            seen[END_ID] += piece.num_rows
+            total = seen
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "times"])
 
-    counts = encoded.select("ids").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
+    counts = docs.select("text").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
     rows = counts.toPandas().sort_values(["times", "id"], ascending=[False, True])
     return rows["id"].to_numpy(np.uint32)
 
@@ -117,22 +117,26 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return ranks.reshape(-1).view("<u4")
 
 
-def write_token_files(encoded: DataFrame, order: np.ndarray) -> DataFrame:
-    """Write ``encoded`` documents in ascending ``doc_id`` order and return the list of files."""
+def write_token_files(docs: DataFrame, definition: str, order: np.ndarray) -> DataFrame:
+    """Encode ``docs``, write them in ascending ``doc_id`` order, and return the list of files.
+
+    Each document's ids end with the end id; a null text has no others.
+    """
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
-    shared = encoded.sparkSession.sparkContext.broadcast(rank)
+    shared = docs.sparkSession.sparkContext.broadcast((definition, rank))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
-        for piece in pieces(batches, "ids", 4 << 20):
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in piece.column("ids")]
-            counts = np.array([len(x) for x in ids], "<i8")
+        encoder, end = word_encoder(shared.value[0]), np.array([END_ID], "<u4").tobytes()
+        for piece in pieces(batches, "text", _PIECE_BYTES):
+            ids = encoder.encode([text or "" for text in piece.column("text").to_pylist()])
+            counts = np.array([len(own) // 4 + 1 for own in ids], "<i8")
             keys = piece.column("doc_id").fill_null(int(_NULL_KEY)).to_numpy().astype("<i8")
-            control, data = pack(shared.value[np.concatenate(ids)])
+            control, data = pack(shared.value[1][np.frombuffer(end.join([*ids, b""]), "<u4")])
             head = np.array([len(ids), counts.sum(), len(data)], "<i8")
-            yield b"".join(x.tobytes() for x in (head, keys, counts, control, data)), int(counts.sum())
+            yield b"".join(part.tobytes() for part in (head, keys, counts, control, data)), int(counts.sum())
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return write_files(ordered, "token-ids", ".ids", blocks)
 
 
@@ -168,9 +172,8 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    encoded = materialize(encode_documents(docs, definition), "encoded")
-    order = frequency_order(encoded)
-    return read_token_files(write_token_files(encoded, order), order).select(
+    order = frequency_order(docs, definition)
+    return read_token_files(write_token_files(docs, definition, order), order).select(
         "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
