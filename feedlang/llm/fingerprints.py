@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlang.llm.keys import key_filter, maybe_in
-from feedlang.llm.similarity_join import Sets, link_groups, shared_tokens, shingle_sets, smallest_ids
+from feedlang.llm.similarity_join import (
+    TOKENS,
+    Sets,
+    distinct_tokens,
+    link_groups,
+    shared_tokens,
+    shingle_sets,
+    smallest_ids,
+)
 from feedlang.llm.words import mix, pieces
 from feedlang.storage import materialize
 
@@ -89,11 +97,17 @@ def band_rows(docs: DataFrame, shared=None) -> DataFrame:
                 kept &= maybe_in(shared.value, keys)
             row = row[kept]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[kept]), pa.array(sets.names[row]), pa.array(sets.sizes()[row].astype(np.int32)), pa.array(np.zeros(len(row), np.int32))],
-                ["token", "name", "size", "place"],
+                [
+                    pa.array(keys[kept]),
+                    pa.array(sets.names[row]),
+                    pa.array(sets.sizes()[row].astype(np.int32)),
+                    pa.array(np.zeros(len(row), np.int32)),
+                    piece.column("doc_id").take(pa.array(row)),
+                ],
+                ["token", "name", "size", "place", "doc_id"],
             )
 
-    return docs.select("text").mapInArrow(bands, "token long, name long, size int, place int")
+    return docs.select("doc_id", "text").mapInArrow(bands, TOKENS)
 
 
 def set_names(docs: DataFrame) -> DataFrame:
@@ -116,7 +130,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     members = materialize(set_names(docs), "names")
     reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    tokens = materialize(band_rows(docs, key_filter(shared_tokens(band_rows(docs)))).distinct(), "bands")
-    alike = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint8))
+    tokens = materialize(distinct_tokens(band_rows(docs, key_filter(shared_tokens(band_rows(docs))))), "bands")
+    alike = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint16))
     roots = link_groups(tokens, docs, reps, SHINGLE_WORDS, COPY_PERCENT, alike)
     return smallest_ids(members, roots).select("doc_id", F.col("component_id").alias("copy_group"))

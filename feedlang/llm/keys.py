@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 28
-"""Two to this power is the number of bits: 32 MB for 28."""
+"""Two to this power is the largest number of bits: 32 MB for 28. Few keys get fewer."""
 
 _BLOCK = 32768
 
@@ -29,6 +29,8 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     for block, found in rows.toLocalIterator():
         start = (block - 1) * _BLOCK // 8
         bitmap[start : start + len(found)] = np.frombuffer(found, np.uint8)
+    while len(bitmap) > 1024 and np.bitwise_count(bitmap).sum(dtype=np.int64) * 4 < len(bitmap):
+        bitmap = bitmap[: len(bitmap) // 2] | bitmap[len(bitmap) // 2 :]
     return keys.sparkSession.sparkContext.broadcast(bitmap)
 
 

@@ -31,6 +31,9 @@ LINK_PERCENT = 85
 ORDERS = 3
 """Orders under which a pair must share a token of both prefixes before it is verified."""
 
+TOKENS = "token long, name long, size int, place int, doc_id long"
+"""A token of a set, the set's name and size, the token's place in the prefix, and a document with the set."""
+
 _COUNTERS = 1 << 22
 _BLOCKS = 64
 
@@ -66,7 +69,8 @@ def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 def prefix(codes: np.ndarray, ranks: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first tokens of a set under the order number ``order``: frequent ones last, others as hashed."""
-    keys = (mix(codes, order + 2) >> np.uint64(8)) | (ranks[codes & np.uint64(len(ranks) - 1)].astype(np.uint64) << np.uint64(56))
+    keys = mix(codes, order + 2) >> np.uint64(16)
+    keys |= ranks[codes & np.uint64(len(ranks) - 1)].astype(np.uint64) << np.uint64(48)
     return codes[np.argsort(keys)[: prefix_length(len(codes), percent)]]
 
 
@@ -98,7 +102,10 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def frequency_ranks(described: DataFrame) -> np.ndarray:
-    """For each hashed shingle, 0 if it is no more frequent than chance, else a rank that grows with its count."""
+    """For each hashed shingle a rank that grows with its count.
+
+    Shingles that share a counter share a rank. That makes an order less useful, but any order is right.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -116,9 +123,7 @@ def frequency_ranks(described: DataFrame) -> np.ndarray:
     counts = np.zeros(_COUNTERS, np.int64).reshape(_BLOCKS, -1)
     for row in rows:
         counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    counts = counts.reshape(-1)
-    usual = np.median(counts)
-    return np.round(4 * np.log2(1 + np.maximum(0, counts - usual - 4 * np.sqrt(usual + 1)))).astype(np.uint8)
+    return np.round(64 * np.log2(1 + counts.reshape(-1))).astype(np.uint16)
 
 
 def prefix_tokens(
@@ -141,11 +146,14 @@ def prefix_tokens(
                 kept = maybe_in(shared.value, token)
                 token, place, row = token[kept], place[kept], row[kept]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (token, sets.names[row], sets.sizes()[row].astype(np.int32), place.astype(np.int32))],
-                ["token", "name", "size", "place"],
+                [
+                    *(pa.array(x) for x in (token, sets.names[row], sets.sizes()[row].astype(np.int32), place.astype(np.int32))),
+                    piece.column("doc_id").take(pa.array(row)),
+                ],
+                ["token", "name", "size", "place", "doc_id"],
             )
 
-    return docs.select("text").mapInArrow(tokens, "token long, name long, size int, place int")
+    return docs.select("doc_id", "text").mapInArrow(tokens, TOKENS)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -195,9 +203,13 @@ def verify(pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percen
 def link_groups(
     tokens: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast
 ) -> DataFrame:
-    """Components (node, root) of the sets that are similar and share a row's token in ``tokens`` (token, name, size, place)."""
-    pivots = tokens.groupBy("token").agg(F.min(F.struct("name", "size", "place")).alias("p"), F.max("name").alias("most"))
-    pivots = pivots.where("p.name < most").select("token", "p.*")
+    """Components (node, root) of the sets that are similar and share a token in ``tokens``.
+
+    The representative of a token is its document with the smallest id: copies are likelier to come later.
+    """
+    first = F.min(F.struct("doc_id", "name", "size", "place")).alias("p")
+    pivots = tokens.groupBy("token").agg(first, F.min("name").alias("least"), F.max("name").alias("most"))
+    pivots = pivots.where("least < most").select("token", "p.*")
     stars = (
         tokens.alias("x")
         .join(pivots.alias("y"), "token")
@@ -246,10 +258,15 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LI
     reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     shared = shared_tokens(prefix_tokens(docs, size, percent, ranks))
     tokens = prefix_tokens(docs, size, percent, ranks, key_filter(shared))
-    roots = link_groups(materialize(tokens.distinct(), "tokens"), docs, reps, size, percent, ranks)
+    roots = link_groups(materialize(distinct_tokens(tokens), "tokens"), docs, reps, size, percent, ranks)
     return smallest_ids(members, roots).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def distinct_tokens(tokens: DataFrame) -> DataFrame:
+    """One row for each token of each set, with the smallest id of the documents that have it."""
+    return tokens.groupBy("token", "name", "size", "place").agg(F.min("doc_id").alias("doc_id"))
+
+
 def shared_tokens(tokens: DataFrame) -> DataFrame:
     """The tokens that several sets have."""
     ends = tokens.groupBy("token").agg(F.min("name").alias("least"), F.max("name").alias("most"))

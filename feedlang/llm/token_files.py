@@ -48,11 +48,22 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes | None] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it, which only a word's first token holds."""
+        for at in range(0, len(words), 2000):
+            ids = np.frombuffer(self._encode([" " + " ".join(words[at : at + 2000])])[0], "<u4")
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            yield from (data[start:end] for start, end in zip(cuts[:-1], cuts[1:], strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit numbers."""
         split = [text.split(" ") for text in texts]
@@ -64,7 +75,7 @@ class WordEncoder:
             new = words
         alone = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(alone, self._encode([" " + word for word in alone]), strict=True))
+        self.known.update(zip(alone, self._encode_words(alone), strict=True))
         encoded = []
         for text, first, words in zip(texts, firsts, split, strict=True):
             ids = list(map(self.known.__getitem__, words[1:]))
