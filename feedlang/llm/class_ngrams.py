@@ -23,7 +23,7 @@ from feedlang.storage import materialize
 CLASSES = 64
 CLASSED_WORDS = 4096
 """So many of the most frequent words are put into classes."""
-LOOKED_UP_WORDS = 1 << 18
+LOOKED_UP_WORDS = 1 << 17
 """So many of the most frequent words are counted in tasks; the others' counts are joined."""
 EXCHANGE_PASSES = 8
 UNSEEN = 0.1

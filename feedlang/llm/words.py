@@ -9,7 +9,6 @@ chance of 2**-64 per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +23,7 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 """Word bytes of lower-cased text when words are ASCII letters, digits and all non-ASCII characters."""
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
@@ -89,12 +88,17 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-@lru_cache(maxsize=8)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(step: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(count, step, np.uint64)
-    down = np.full(count, pow(step, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    """At least ``count`` powers of ``step`` and of its inverse; the longest table so far is kept."""
+    if step not in _POWERS or len(_POWERS[step][0]) < count:
+        up = np.full(count, step, np.uint64)
+        down = np.full(count, pow(step, -1, 1 << 64), np.uint64)
+        up[0] = down[0] = 1
+        _POWERS[step] = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return _POWERS[step]
 
 
 def _range_codes(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: int) -> np.ndarray:
