@@ -193,7 +193,6 @@ def approx_token_shares(
     group_col: str = "lang",
     tokens_col: str = "tokens",
     min_share: float = 0.0075,
-    max_items: int = 200,
     tracked: int = 100_000,
 ) -> DataFrame:
     """``group_col, token, est_share``: frequent tokens per group from a one-pass frequent-items sketch.
@@ -204,6 +203,8 @@ def approx_token_shares(
     ``min_share`` are listed, with the share taken over the group's exact token total.
     """
     exploded = tokens.select(group_col, F.explode(tokens_col).alias("token"))
+    # Estimates are never too low by more than the error, so no more tokens than this reach the share.
+    max_items = min(tracked, int(1 / max(min_share - 3.5 / tracked, 1 / tracked)) + 1)
     sketched = exploded.groupBy(group_col).agg(
         F.expr(f"approx_top_k(token, {int(max_items)}, {int(tracked)})").alias("top"),
         F.count(F.lit(1)).alias("total"),

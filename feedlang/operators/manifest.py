@@ -19,8 +19,11 @@ def latest_listing(files: DataFrame) -> DataFrame:
 
 
 def ready_files(files: DataFrame) -> DataFrame:
-    """Delivery files whose latest listing says 'closed'."""
-    return latest_listing(files).filter(F.col("status") == F.lit("closed")).select("delivery_file")
+    """Delivery files whose latest listing says 'closed', with the time of that listing."""
+    latest = files.groupBy("delivery_file").agg(
+        F.max_by("status", "listed_at").alias("status"), F.max("listed_at").alias("listed_at")
+    )
+    return latest.filter(F.col("status") == F.lit("closed")).select("delivery_file", "listed_at")
 
 
 def reconcile(lines: DataFrame, files: DataFrame) -> DataFrame:

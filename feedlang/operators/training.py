@@ -127,7 +127,10 @@ def bucket_importance(spark, forest: RandomForestClassificationModel) -> DataFra
 
 
 def class_probabilities(scored: DataFrame) -> DataFrame:
-    """Append ``prob_en`` and ``prob_es`` read from the model's ``probability`` vector."""
+    """Append ``prob_en`` and ``prob_es`` read from the model's ``probability`` vector.
+
+    A model that was trained on English alone has no second class; its ``prob_es`` is 0.
+    """
     return scored.withColumn("prob_en", vector_element(F.col("probability"), 0)).withColumn(
-        "prob_es", vector_element(F.col("probability"), 1)
+        "prob_es", F.coalesce(vector_element(F.col("probability"), 1), F.lit(0.0))
     )

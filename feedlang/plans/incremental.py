@@ -23,7 +23,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from feedlang.operators.manifest import ready_files
 from feedlang.operators.records import parse_records
@@ -34,7 +34,13 @@ from feedlang.storage import fresh_folder
 # Most delivery files in one run whose names are broadcast to the line scan.
 MAX_BROADCAST_FILES = 1_000_000
 
-LOG_SCHEMA = StructType([StructField("delivery_file", StringType()), StructField("run_id", LongType())])
+LOG_SCHEMA = StructType(
+    [
+        StructField("delivery_file", StringType()),
+        StructField("listed_at", TimestampType()),
+        StructField("run_id", LongType()),
+    ]
+)
 PARSED_RUN_SCHEMA = StructType(
     list(LANDED_LINES.fields)
     + [StructField("tweet", StringType()), StructField("lang", StringType()), StructField("run_id", LongType())]
@@ -56,6 +62,7 @@ def run_once(
 ) -> int:
     """Parse the ready files not yet committed and commit them; returns the number of files done.
 
+    A committed file that a later listing closes again is parsed again, and its new rows replace the old.
     ``listed_before`` limits the manifest to listings taken before that instant (ISO-8601 with an
     offset), which replays the manifest as it stood at that time. With ``commit=False`` the rows are
     written but not logged, as a run that stops before its commit would leave them.
@@ -64,20 +71,23 @@ def run_once(
     if listed_before:
         files = files.filter(F.col("listed_at") < F.lit(listed_before).cast("timestamp"))
     log = committed_log(spark, state)
-    todo = ready_files(files).join(log.select("delivery_file"), "delivery_file", "left_anti")
+    done = log.groupBy("delivery_file").agg(F.max("listed_at").alias("done_at"))
+    todo = ready_files(files).join(done, "delivery_file", "left")
+    todo = todo.filter(F.col("done_at").isNull() | (F.col("listed_at") > F.col("done_at")))
     run_id = max(log.agg(F.max("run_id")).first()[0] or 0, int(time.time() * 1000)) + 1
     # The files of this run are written as a table first: the run works from a fixed list even if
     # the manifest changes meanwhile, and the list never passes through the driver. Spark broadcasts
     # it to the line scan only when it is small enough.
     pending_path = f"{state}/pending/run_id={run_id}"
-    todo.select("delivery_file").write.parquet(pending_path)
-    pending = spark.read.schema("delivery_file STRING").parquet(pending_path)
+    todo.select("delivery_file", "listed_at").write.parquet(pending_path)
+    pending = spark.read.schema("delivery_file STRING, listed_at TIMESTAMP").parquet(pending_path)
     n_files = pending.count()
     if n_files == 0:
         return 0
     # The file list is broadcast only under a counted bound; above it the semi join shuffles and
     # adaptive execution splits a file that holds a large share of the lines.
-    files_side = F.broadcast(pending) if n_files <= MAX_BROADCAST_FILES else pending
+    names = pending.select("delivery_file")
+    files_side = F.broadcast(names) if n_files <= MAX_BROADCAST_FILES else names
     lines = landed_lines(spark, folder).join(files_side, "delivery_file", "left_semi")
     parse_records(lines).write.parquet(f"{state}/runs/run_id={run_id}")
     if commit:

@@ -18,7 +18,7 @@ from feedlang.plans.parsing import parsed_lines, routed_table
 from feedlang.storage import fresh_folder
 from feedlang.streaming import jobs
 
-LINES_GLOB = "tweet_lines.parquet*"
+LINES_GLOB = "tweet_lines.parque[t]"
 
 
 def _lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

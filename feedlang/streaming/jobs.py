@@ -88,6 +88,8 @@ def hourly_language_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFr
     extracted = records.extract_fields(lines, fields)
     kept = records.keep_languages(records.keep_text_present(extracted))
     millis = epoch_millis_text(F.col("timestamp_ms"))
+    # Times beyond the year 9999 don't fit a timestamp and would stop the stream for good.
+    millis = F.when(F.abs(millis) < 253_402_300_800_000, millis)
     timed = kept.select("lang", F.timestamp_millis(millis).alias("event_time")).filter(
         F.col("event_time").isNotNull()
     )

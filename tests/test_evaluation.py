@@ -89,3 +89,8 @@ def test_pr_auc_matches_python(spark, sf01, length_pairs):
         prev_r, prev_p = r, p
     got = metric_jobs.pr_auc_score(spark, sf01).collect()[0]["pr_auc"]
     assert got == pytest.approx(area, abs=1e-9)
+
+
+def test_roc_points_of_no_rows(spark):
+    empty = spark.createDataFrame([], "score double, label int")
+    assert evaluation.roc_points(empty).count() == 0

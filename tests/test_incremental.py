@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,19 @@ def test_uncommitted_run_is_replaced(spark, odd, scratch):
     assert incremental.current_rows(spark, scratch).count() == 0
     incremental.run_once(spark, odd, scratch)
     assert _got(incremental.current_rows(spark, scratch)) == _expected(spark, odd)
+
+
+def test_file_closed_again_is_parsed_again(spark, scratch):
+    """Lines that land later for a committed file arrive with a new listing (made-up rows)."""
+    folder, state = f"{scratch}/tables", f"{scratch}/state"
+    line = '{"text":"hola","lang":"es"}'
+    lines = "line_id long, delivery_file string, arrived_at timestamp, partition_key string, value string"
+    listing = "delivery_file string, status string, listed_at timestamp"
+    for count, day in ((1, 1), (3, 2)):
+        at = datetime(2026, 3, day)
+        rows = [(number, "f", at, "1", line) for number in range(count)]
+        spark.createDataFrame(rows, lines).write.mode("overwrite").parquet(f"{folder}/tweet_lines.parquet")
+        spark.createDataFrame([("f", "closed", at)], listing).write.mode("append").parquet(f"{folder}/feed_files.parquet")
+        assert incremental.run_once(spark, folder, state) == 1
+        assert incremental.run_once(spark, folder, state) == 0
+        assert incremental.current_rows(spark, state).count() == count
