@@ -147,14 +147,14 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
 
     Without any usable label, every text scores the same.
     """
-    rows = (
-        docs.where(~held_out() & (F.octet_length("text") <= TRAINING_TEXT_BYTES))
-        .select("doc_id", "text")
-        .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    chosen = (
+        labels.where(~held_out() & F.col("quality").isNotNull())
+        .select("doc_id", "quality")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_TEXTS)
-        .toPandas()
     )
+    texts = docs.where(F.octet_length("text") <= TRAINING_TEXT_BYTES).select("doc_id", "text")
+    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
     return train(rows["text"].tolist(), rows["quality"].tolist())
 
 
