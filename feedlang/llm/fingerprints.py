@@ -7,7 +7,7 @@ Bands of a few values each bring likely copies together, and the texts' shingles
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlang.llm.keys import key_filter, maybe_in
+from feedlang.llm.keys import choose_rows, key_filter
 from feedlang.llm.similarity_join import (
-    TOKENS,
     Sets,
     distinct_tokens,
     link_groups,
@@ -25,7 +24,7 @@ from feedlang.llm.similarity_join import (
     shingle_sets,
     smallest_ids,
 )
-from feedlang.llm.words import mix, pieces
+from feedlang.llm.words import pieces
 from feedlang.storage import materialize
 
 PERMUTATIONS = 128
@@ -50,87 +49,77 @@ def signatures(sets: Sets) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
 
 
-def text_signatures(texts: pa.Array) -> np.ndarray:
-    """Fingerprint values of ``texts`` (null: empty); equal texts are worked on once."""
-    known = pc.fill_null(texts, "").dictionary_encode()
-    return signatures(shingle_sets(known.dictionary, SHINGLE_WORDS))[known.indices.to_numpy()]
+def add_fingerprints(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Add ``fingerprint`` of ``text`` (null: empty), ``shingle_set``, a code of its set of shingles or null without
+    words, and the set's ``size``.
 
-
-def add_fingerprints(docs: DataFrame, others: list[str]) -> DataFrame:
-    """Add ``fingerprint`` of ``text`` in hexadecimal digits, and for each text column of ``others``, as X,
-    ``X_fingerprint`` and ``near_X``: how like the two fingerprints are, from 0 to 1."""
+    Each text column X of ``others`` adds ``X_fingerprint`` and ``near_X``: how like the two fingerprints are, from
+    0 to 1. Equal texts are worked on once.
+    """
+    pairs = [(f"{name}_fingerprint", f"near_{name}") for name in others]
+    added = {"fingerprint": "binary", "shingle_set": "long", "size": "int"}
+    added |= {name: kind for pair in pairs for name, kind in zip(pair, ("binary", "double"), strict=True)}
+    docs = docs.drop(*added)
     columns = docs.columns
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             texts = pa.concat_arrays([piece.column(name).cast(pa.string()) for name in ["text", *others]])
-            own, *rest = text_signatures(texts).reshape(1 + len(others), piece.num_rows, PERMUTATIONS)
-            added = [pa.array([row.tobytes().hex() for row in own], pa.string())]
+            known = pc.fill_null(texts, "").dictionary_encode()
+            sets, which = shingle_sets(known.dictionary, SHINGLE_WORDS), known.indices.to_numpy()
+            own, *rest = signatures(sets)[which].reshape(1 + len(others), piece.num_rows, PERMUTATIONS)
+            sizes = sets.sizes()[which[: piece.num_rows]].astype(np.int32)
+            made = [_binary(own), pa.array(sets.names[which[: piece.num_rows]], mask=sizes == 0), pa.array(sizes)]
             for other in rest:
-                added += [pa.array([row.tobytes().hex() for row in other], pa.string()), pa.array((own == other).mean(axis=1))]
-            yield pa.RecordBatch.from_arrays([*map(piece.column, columns), *added], names)
+                made += [_binary(other), pa.array((own == other).mean(axis=1))]
+            yield pa.RecordBatch.from_arrays([*map(piece.column, columns), *made], [*columns, *added])
 
-    pairs = [(f"{name}_fingerprint", f"near_{name}") for name in others]
-    names = [*columns, "fingerprint", *(name for pair in pairs for name in pair)]
-    schema = docs.selectExpr(
-        "*",
-        "cast(null as string) as fingerprint",
-        *(f"cast(null as string) as {one}, cast(null as double) as {two}".split(", ")[i] for one, two in pairs for i in (0, 1)),
-    )
+    schema = docs.selectExpr("*", *(f"cast(null as {kind}) as {name}" for name, kind in added.items()))
     return docs.mapInArrow(add, schema.limit(0).schema)
 
 
-def band_rows(docs: DataFrame, shared=None) -> DataFrame:
-    """A row for each band of each document; with the filter ``shared``, only of bands that it may hold."""
+def _binary(values: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in values], pa.binary())
 
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            sets = shingle_sets(piece.column("text"), SHINGLE_WORDS)
-            values = signatures(sets)[:, : BANDS * BAND_VALUES].reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
-            for place in range(BAND_VALUES):
-                keys = mix(keys + values[:, :, place], place)
-            row = np.repeat(np.arange(len(keys)), BANDS)
-            keys = keys.reshape(-1).view(np.int64)
-            kept = sets.sizes()[row] > 0
-            if shared is not None:
-                kept &= maybe_in(shared.value, keys)
-            row = row[kept]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(keys[kept]),
-                    pa.array(sets.names[row]),
-                    pa.array(sets.sizes()[row].astype(np.int32)),
-                    pa.array(np.zeros(len(row), np.int32)),
-                    piece.column("doc_id").take(pa.array(row)),
-                ],
-                ["token", "name", "size", "place", "doc_id"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(bands, TOKENS)
-
-
-def set_names(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the name of the text's set of shingles, null without words."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            sets = shingle_sets(piece.column("text"), SHINGLE_WORDS)
-            names = pa.array(sets.names, mask=sets.sizes() == 0)
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), names], ["doc_id", "name"])
 
-    return docs.select("doc_id", "text").mapInArrow(name, "doc_id long, name long")
+def band_rows(marked: DataFrame) -> DataFrame:
+    """A row for each band of each fingerprint in ``marked``; texts without words have none."""
+    width = 2 * BAND_VALUES
+    bands = [F.xxhash64(F.lit(band), F.substring("fingerprint", 1 + band * width, width)) for band in range(BANDS)]
+    return marked.where("shingle_set is not null").select(
+        F.explode(F.array(*bands)).alias("token"),
+        F.col("shingle_set").alias("name"),
+        "size",
+        F.lit(0).alias("place"),
+        "doc_id",
+    )
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, marked: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``copy_group``, the smallest id among the documents that are near copies of each other.
 
     Texts that share a band are near copies when they have at least ``COPY_PERCENT`` percent of their
-    shingles in common; copies of copies belong to the same group.
+    shingles in common; copies of copies belong to the same group. ``marked`` is a written table of ``docs`` with
+    their fingerprints, if there is one already.
     """
-    members = materialize(set_names(docs), "names")
+    if marked is None:
+        marked = materialize(add_fingerprints(docs.select("doc_id", "text")).drop("text"), "fingerprints")
+    members = marked.select("doc_id", F.col("shingle_set").alias("name"))
     reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    tokens = materialize(distinct_tokens(band_rows(docs, key_filter(shared_tokens(band_rows(docs))))), "bands")
-    alike = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint16))
-    roots = link_groups(tokens, docs, reps, SHINGLE_WORDS, COPY_PERCENT, alike)
+    bands = band_rows(marked)
+    tokens = materialize(distinct_tokens(choose_rows(bands, "token", key_filter(shared_tokens(bands)))), "bands")
+    roots = link_groups(tokens, docs, reps, SHINGLE_WORDS, COPY_PERCENT)
     return smallest_ids(members, roots).select("doc_id", F.col("component_id").alias("copy_group"))
+
+
+def add_copy_groups(marked: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``copy_group`` to the rows of ``marked``, a written table of ``docs`` with their fingerprints.
+
+    Most documents are alone in their group, so only the others' rows are joined.
+    """
+    marked_rows = marked.drop("copy_group")
+    groups = materialize(near_copies(docs, marked).where("copy_group < doc_id").distinct(), "groups")
+    grouped = key_filter(groups.select("doc_id"))
+    alone = choose_rows(marked_rows, "doc_id", grouped, found=False).withColumn("copy_group", F.col("doc_id"))
+    others = choose_rows(marked_rows, "doc_id", grouped).join(groups, "doc_id", "left")
+    return alone.unionByName(others.withColumn("copy_group", F.coalesce("copy_group", "doc_id")))

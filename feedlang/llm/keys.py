@@ -6,7 +6,10 @@ to leave rows out of a shuffle whose join would drop them anyway, so results nev
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +41,14 @@ def maybe_in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False for every one of the 64-bit ``keys`` that is not in the bitmap's set."""
     place = keys.view(np.uint64) & np.uint64(len(bitmap) * 8 - 1)
     return (bitmap[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def choose_rows(df: DataFrame, column: str, wanted: Broadcast, found: bool = True) -> DataFrame:
+    """Rows of ``df`` whose long ``column`` may be in the set of ``wanted``, or with ``found`` false all others."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(column).fill_null(0).to_numpy()
+            yield batch.filter(pa.array(maybe_in(wanted.value, keys) == found))
+
+    return df.mapInArrow(choose, df.schema)

@@ -165,8 +165,13 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def verify(pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast) -> DataFrame:
-    """Of the ``pairs`` (a, b) of set names, those that are similar. ``reps`` has a document for each set."""
+def verify(
+    pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast | None
+) -> DataFrame:
+    """Of the ``pairs`` (a, b) of set names, those that are similar. ``reps`` has a document for each set.
+
+    With ``ranks``, sets are compared in full only if they share a token of their prefixes under every order.
+    """
     pairs = materialize(pairs, "pairs")
     needed = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     wanted = key_filter(needed.join(reps, "name").select("doc_id"))
@@ -186,7 +191,7 @@ def verify(pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percen
             similar = []
             for one, other in zip(batch.column("codes_a"), batch.column("codes_b"), strict=True):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
-                likely = all(
+                likely = ranks is None or all(
                     np.isin(prefix(x, ranks.value, order, percent), prefix(y, ranks.value, order, percent)).any()
                     for order in range(1, ORDERS)
                 )
@@ -201,7 +206,7 @@ def verify(pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percen
 
 
 def link_groups(
-    tokens: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast
+    tokens: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast | None = None
 ) -> DataFrame:
     """Components (node, root) of the sets that are similar and share a token in ``tokens``.
 
