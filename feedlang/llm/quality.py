@@ -29,7 +29,7 @@ TRAINING_CHUNKS = 24
 """Chunks of a text that one pass of the training looks at; longer texts show others in each pass."""
 
 _PLACES = (CHUNK - WIDTH) // STRIDE + 1
-_BATCH_CHUNKS = 512
+_BLOCK_CHUNKS = 32
 
 
 def chunk_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,14 +56,15 @@ class ByteNetwork:
             "bias": np.zeros(1, np.float32),
         }
 
-    def responses(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response in each chunk, and its place."""
+    def slide(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
+        """Each filter's response at each place of the chunks, in blocks of chunks that fit a processor's cache."""
         filters = self.weights["filters"]
-        total = np.zeros((len(chunks), _PLACES, FILTERS), np.float32)
-        for offset in range(WIDTH):
-            total += filters[offset][chunks[:, offset : offset + STRIDE * _PLACES : STRIDE][:, :_PLACES]]
-        place = total.argmax(axis=1)
-        return np.take_along_axis(total, place[:, None], axis=1)[:, 0], place
+        for at in range(0, len(chunks), _BLOCK_CHUNKS):
+            block = chunks[at : at + _BLOCK_CHUNKS]
+            total = np.zeros((len(block), _PLACES, FILTERS), np.float32)
+            for offset in range(WIDTH):
+                total += filters[offset].take(block[:, offset : offset + STRIDE * _PLACES : STRIDE], axis=0)
+            yield total
 
     def pool(self, strongest: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hidden units of each chunk, and each text's logit and inputs to it."""
@@ -79,12 +80,13 @@ class ByteNetwork:
         if len(offsets) < 2:
             return np.zeros(0)
         chunks, counts = chunk_texts(data, offsets)
-        parts = [self.responses(chunks[at : at + _BATCH_CHUNKS])[0] for at in range(0, len(chunks), _BATCH_CHUNKS)]
-        return 1 / (1 + np.exp(-self.pool(np.concatenate(parts), counts)[1].astype(float)))
+        strongest = np.concatenate([total.max(axis=1) for total in self.slide(chunks)])
+        return 1 / (1 + np.exp(-self.pool(strongest, counts)[1].astype(float)))
 
     def gradients(self, chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the mean logistic loss for each of the weights."""
-        strongest, place = self.responses(chunks)
+        found = [(total.max(axis=1), total.argmax(axis=1)) for total in self.slide(chunks)]
+        strongest, place = (np.concatenate(part) for part in zip(*found, strict=True))
         hidden, logit, pooled = self.pool(strongest, counts)
         slope = ((1 / (1 + np.exp(-logit)) - labels) / len(labels)).astype(np.float32)
         back = slope[:, None] * self.weights["out"]
