@@ -18,12 +18,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlang.plans import classification, evaluation, incremental, indexing, parsing, profiling, text_features
+from feedlang.plans import classification, deletions, evaluation, incremental, indexing, parsing, profiling, text_features
 from feedlang.streaming import feed
 
-_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, feed)
+_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, deletions, feed)
 # Helpers in those modules that take (spark, folder) but are building blocks, not jobs.
-_NOT_JOBS = {"parsed_lines", "labelled", "keyed_examples", "length_scored", "routed_table", "route_and_write", "current_rows", "run_once", "committed_log", "fit_on", "parse_text_files"}
+_NOT_JOBS = {"parsed_lines", "labelled", "length_scored", "routed_table", "route_and_write", "current_rows", "run_once", "committed_log", "saved_language_model", "parse_text_files"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run.add_argument("--output", help="where to write the result as Parquet")
     run.add_argument("--checkpoint", help="streaming jobs: checkpoint folder to resume from")
     run.add_argument("--state", help="per-file job: state folder to resume from")
+    run.add_argument("--model", help="jobs with a saved model or index: its folder, used as it is if already there")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -60,7 +61,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         parser.error(f"unknown job {args.job!r}; see 'feedlang list'")
     fn = available[args.job]
     accepted = inspect.signature(fn).parameters
-    options = {k: v for k, v in (("checkpoint", args.checkpoint), ("state", args.state)) if v and k in accepted}
+    given = {"checkpoint": args.checkpoint, "state": args.state, "model_path": args.model}
+    options = {k: v for k, v in given.items() if v and k in accepted}
     session = spark or SparkSession.builder.appName(f"feedlang-{args.job}").getOrCreate()
     if args.output and "output" in accepted:
         fn(session, args.tables, output=args.output, **options)

@@ -43,12 +43,24 @@ STRICT_JSON_OPTIONS = {
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def wrapped_fields_schema(fields: Sequence[str]) -> ArrayType:
-    """Schema of ``[line]`` parsed as an array of objects holding the requested keys as VARIANT."""
-    return ArrayType(StructType([StructField(name, VariantType()) for name in fields]))
+def _object_schema(paths: Sequence[Sequence[str]]) -> StructType:
+    inner: dict[str, list[Sequence[str]]] = {}
+    for key, *rest in paths:
+        inner.setdefault(key, []).append(rest)
+    return StructType(
+        [StructField(key, _object_schema(rests) if all(rests) else VariantType()) for key, rests in inner.items()]
+    )
+
+
+def wrapped_fields_schema(fields: Sequence[Sequence[str]]) -> ArrayType:
+    """Schema of ``[line]`` parsed as an array of objects holding the requested fields as VARIANT.
+
+    A field is the path of keys that leads to it; one key is read either whole or for fields inside it.
+    """
+    return ArrayType(_object_schema(fields))
 
 
-def parse_wrapped(value: Column, fields: Sequence[str]) -> Column:
+def parse_wrapped(value: Column, fields: Sequence[Sequence[str]]) -> Column:
     """``[value]`` parsed strictly as an array of objects; null when it is not valid JSON."""
     wrapped = F.concat(F.lit("["), value, F.lit("]"))
     return F.from_json(wrapped, wrapped_fields_schema(fields), STRICT_JSON_OPTIONS)
@@ -73,6 +85,9 @@ def string_value(variant: Column) -> Column:
     )
 
 
-def record_field(parsed: Column, record: Column, name: str) -> Column:
-    """Top-level string field ``name`` of a record, null for non-records and non-strings."""
-    return F.when(record, string_value(F.get(parsed, 0).getField(name)))
+def record_field(parsed: Column, record: Column, path: Sequence[str]) -> Column:
+    """String field of a record at a path of keys, null for non-records and non-strings."""
+    field = F.get(parsed, 0)
+    for key in path:
+        field = field.getField(key)
+    return F.when(record, string_value(field))

@@ -160,3 +160,12 @@ def shares_within_group(df: DataFrame, group_col: str, key_col: str) -> DataFram
     return per_key.join(F.broadcast(totals), group_col).select(
         group_col, key_col, "n_rows", (F.col("n_rows") / F.col("__total")).alias("share")
     )
+
+
+def label_differences(df: DataFrame, kind_col: str, label_col: str, other_col: str) -> DataFrame:
+    """Per kind and label: ``n_posts`` rows with both labels, ``n_differ`` whose labels differ, and their share."""
+    both = df.filter(F.col(label_col).isNotNull() & F.col(other_col).isNotNull())
+    counted = both.groupBy(kind_col, label_col).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col(label_col) != F.col(other_col)).alias("n_differ")
+    )
+    return counted.withColumn("differ_share", F.col("n_differ") / F.col("n_posts"))

@@ -39,13 +39,14 @@ def require_absent(df: DataFrame, columns: Sequence[str]) -> None:
 
 def extract_fields(
     df: DataFrame,
-    fields: Mapping[str, str] | Sequence[str] = (("text", "tweet"), ("lang", "lang")),
+    fields: Mapping[str | tuple[str, ...], str] | Sequence[str] = (("text", "tweet"), ("lang", "lang")),
     value_col: str = "value",
     record_col: str | None = None,
 ) -> DataFrame:
-    """Append top-level JSON string fields of ``value_col`` as string columns.
+    """Append JSON string fields of ``value_col`` as string columns.
 
-    ``fields`` maps JSON keys to output column names (a sequence of keys keeps the names). A field is
+    ``fields`` maps top-level JSON keys to output column names (a sequence of keys keeps the names); a
+    tuple of keys such as ``("user", "lang")`` leads to a field inside nested objects. A field is
     null when the line is not exactly one JSON object, the key is missing, or its value is not a JSON
     string. When ``record_col`` is given, a boolean column of that name tells whether the line is a
     record at all. All input columns are kept.
@@ -56,6 +57,7 @@ def extract_fields(
     require_string(df, value_col)
     outputs = [name for _, name in pairs] + ([record_col] if record_col else [])
     require_absent(df, outputs)
+    pairs = [((key,) if isinstance(key, str) else key, name) for key, name in pairs]
     keys = list(dict.fromkeys(key for key, _ in pairs))
     value = F.col(value_col)
     # One row in, one row out: the Generate evaluates the parse and the line checks exactly once,

@@ -1,8 +1,9 @@
 """Language-classifier jobs: split, fit, score, evaluate, save and reload, cross-validate, tune.
 
-The labelled examples are written to the shared folder once per job (with their split or fold), so
-the JSON is parsed once however many passes feature fitting and forest growing make, and the
-training and test sides stay fixed even if an executor is lost and work is recomputed.
+The labelled examples' hashed term counts are written to the shared folder once per job (with their
+split or fold), so posts are parsed and tokenized once however many passes feature fitting and forest
+growing make, and the training and test sides stay fixed even if an executor is lost and work is
+recomputed. Text is written only where a job returns it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from feedlang.operators import evaluation, features, training
 from feedlang.operators.records import labeled_examples
 from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines, read_table
-from feedlang.storage import fresh_folder, materialize, write_table
+from feedlang.storage import fresh_folder, is_written, materialize, write_table
 
 # Rows that arrive before this instant train the model that scores later rows.
 DEFAULT_SCORE_CUTOFF = "2026-03-22T00:00:00Z"
@@ -30,9 +31,9 @@ def _labelled(spark: SparkSession, folder: str, keys: Sequence[str] = ("line_id"
     return labeled_examples(landed_lines(spark, folder), keys=keys)
 
 
-def keyed_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled examples with the keyed 70/30 ``split``, written once to the shared folder."""
-    return materialize(training.keyed_split(_labelled(spark, folder)), "keyed-examples")
+def term_counts(examples: DataFrame) -> DataFrame:
+    """Append ``tf``, the hashed term counts of ``text``."""
+    return PipelineModel(training.language_pipeline().getStages()[:2]).transform(examples).drop("tokens")
 
 
 def split_train_test(spark: SparkSession, folder: str, weights=(0.7, 0.3), seed: int | None = None) -> DataFrame:
@@ -51,18 +52,9 @@ def _scored_auc(scored: DataFrame) -> float:
     return evaluation.roc_auc(probs, "prob_es", "label")
 
 
-def fit_on(train: DataFrame, **params) -> PipelineModel:
-    """Fit the classifier pipeline on ``train`` (columns text, label).
-
-    Tokens and hashed counts are computed once and written as small count vectors; IDF and the
-    forest, which read their input several times, then read those vectors instead of the text.
-    The result is one PipelineModel of all four stages, which scores raw text.
-    """
-    stages = training.language_pipeline(**params).getStages()
-    featurize = PipelineModel(stages[:2])
-    vectors = materialize(featurize.transform(train).select("label", "tf"), "train-vectors")
-    fitted = Pipeline(stages=stages[2:]).fit(vectors)
-    return PipelineModel(stages[:2] + fitted.stages)
+def fit_on(train: DataFrame) -> PipelineModel:
+    """Fit IDF and the forest on ``train``, a written table with the columns tf and label."""
+    return Pipeline(stages=training.language_pipeline().getStages()[2:]).fit(train.select("label", "tf"))
 
 
 def train_language_classifier(spark: SparkSession, folder: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
@@ -70,7 +62,8 @@ def train_language_classifier(spark: SparkSession, folder: str, seed: int = trai
 
     Returns one row: n_examples, n_train, n_test, auc.
     """
-    split = materialize(training.random_split(_labelled(spark, folder), seed=seed), "split-examples")
+    split = training.random_split(_labelled(spark, folder), seed=seed)
+    split = materialize(term_counts(split).drop("text"), "split-examples")
     sizes = split.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in sizes}
     model = fit_on(split.filter(F.col("split") == "train"))
@@ -87,12 +80,22 @@ def train_language_classifier(spark: SparkSession, folder: str, seed: int = trai
     return spark.createDataFrame([(n_train + n_test, n_train, n_test, auc)], schema)
 
 
-def _keyed_model(spark: SparkSession, folder: str):
-    examples = keyed_examples(spark, folder)
+def _keyed_model(spark: SparkSession, folder: str, keep_text: bool = False):
+    examples = term_counts(training.keyed_split(_labelled(spark, folder)))
+    examples = materialize(examples if keep_text else examples.drop("text"), "keyed-examples")
     model = fit_on(examples.filter(F.col("split") == "train"))
     return examples, model
 
 
+def saved_language_model(spark: SparkSession, folder: str, path: str) -> PipelineModel:
+    """The model at ``path``, which scores raw text. If there is none yet, it is fitted on the keyed training
+    rows and saved there first."""
+    if not is_written(spark, path):
+        _, model = _keyed_model(spark, folder)
+        PipelineModel(training.language_pipeline().getStages()[:2] + model.stages).write().save(path)
+    return PipelineModel.load(path)
+
+
 def fit_language_forest(spark: SparkSession, folder: str) -> DataFrame:
     """``tree_id, depth, num_nodes`` of the forest fitted on the keyed training rows."""
     _, model = _keyed_model(spark, folder)
@@ -105,15 +108,15 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return training.bucket_importance(spark, training.forest_of(model))
 
 
-def _predictions(spark: SparkSession, folder: str) -> DataFrame:
-    examples, model = _keyed_model(spark, folder)
+def _predictions(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
+    examples, model = _keyed_model(spark, folder, keep_text)
     scored = model.transform(examples.filter(F.col("split") == "test"))
-    return training.class_probabilities(scored).select("line_id", "text", "label", "prob_en", "prob_es", "prediction")
+    return training.class_probabilities(scored).drop("split", "tf", "features", "rawPrediction", "probability")
 
 
 def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, label, prob_en, prob_es, prediction`` for the keyed test rows."""
-    return _predictions(spark, folder).drop("text")
+    return _predictions(spark, folder).select("line_id", "label", "prob_en", "prob_es", "prediction")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +131,7 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def misclassified_examples(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, text, label, prob_es`` of test rows whose prediction is wrong."""
-    wrong = _predictions(spark, folder).filter(F.col("prediction") != F.col("label").cast("double"))
+    wrong = _predictions(spark, folder, keep_text=True).filter(F.col("prediction") != F.col("label").cast("double"))
     return wrong.select("line_id", "text", "label", "prob_es")
 
 
@@ -137,7 +140,7 @@ def score_later_lines(spark: SparkSession, folder: str, cutoff: str = DEFAULT_SC
     instant = utc_instant(cutoff)
     examples = _labelled(spark, folder, keys=("line_id", "arrived_at"))
     dated = examples.withColumn("split", F.when(F.col("arrived_at") < instant, "train").otherwise("test"))
-    dated = materialize(dated, "dated-examples")
+    dated = materialize(term_counts(dated).drop("text"), "dated-examples")
     n = {r["split"]: r["count"] for r in dated.groupBy("split").count().collect()}
     model = fit_on(dated.filter(F.col("split") == "train"))
     auc = _scored_auc(model.transform(dated.filter(F.col("split") == "test")))
@@ -149,7 +152,8 @@ def score_later_lines(spark: SparkSession, folder: str, cutoff: str = DEFAULT_SC
 
 def cross_validated_auc(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
     """``fold, n_train, n_test, auc``: each fold scored by a model fitted on the other folds."""
-    examples = materialize(training.keyed_folds(_labelled(spark, folder), folds=folds), "fold-examples")
+    examples = training.keyed_folds(_labelled(spark, folder), folds=folds)
+    examples = materialize(term_counts(examples).drop("text"), "fold-examples")
     sizes = {r["fold"]: r["count"] for r in examples.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     rows = []
@@ -176,7 +180,7 @@ def tune_buckets_and_trees(
     Tokens are written once; for each bucket count the TF-IDF features (IDF learned on training rows)
     are written once and every tree count's forest reads them, so the text is never re-tokenized.
     """
-    examples = keyed_examples(spark, folder)
+    examples = training.keyed_split(_labelled(spark, folder))
     tokens = materialize(features.tokenize(examples).select("split", "label", "tokens"), "example-tokens")
     rows = []
     for b in buckets:
@@ -198,14 +202,11 @@ def tune_buckets_and_trees(
 def batch_score_with_saved_model(
     spark: SparkSession, folder: str, model_path: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Fit on keyed training rows, save the model, reload it and score every parsed post.
+    """Score every parsed post with the saved model at ``model_path``.
 
-    Writes and returns ``line_id, lang, prob_es, prediction``, one row per parsed row.
+    If there is none yet, it is fitted on keyed training rows, saved and reloaded first. Writes and returns ``line_id, lang, prob_es, prediction``, one row per parsed row.
     """
-    _, model = _keyed_model(spark, folder)
-    path = model_path or fresh_folder(spark, "language-model")
-    model.write().save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = saved_language_model(spark, folder, model_path or fresh_folder(spark, "language-model"))
     parsed = parsed_lines(spark, folder).select("line_id", "lang", F.col("tweet").alias("text"))
     scored = training.class_probabilities(reloaded.transform(parsed))
     target = output or fresh_folder(spark, "scored-posts")
@@ -224,7 +225,8 @@ def classify_documents_language(spark: SparkSession, folder: str) -> DataFrame:
     examples = docs.filter(F.col("lang").isin("en", "es")).select(
         "doc_id", "text", language_label(F.col("lang")).alias("label")
     )
-    split = materialize(training.keyed_split(examples, key_col="doc_id"), "document-examples")
+    split = term_counts(training.keyed_split(examples, key_col="doc_id")).drop("text")
+    split = materialize(split, "document-examples")
     n = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     model = fit_on(split.filter(F.col("split") == "train"))
     auc = _scored_auc(model.transform(split.filter(F.col("split") == "test")))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -29,7 +28,7 @@ from feedlang.operators.manifest import ready_files
 from feedlang.operators.records import parse_records
 from feedlang.schemas import LANDED_LINES
 from feedlang.sources.tables import feed_files, landed_lines
-from feedlang.storage import fresh_folder
+from feedlang.storage import fresh_folder, read_if_written
 
 # Most delivery files in one run whose names are broadcast to the line scan.
 MAX_BROADCAST_FILES = 1_000_000
@@ -49,12 +48,7 @@ PARSED_RUN_SCHEMA = StructType(
 
 def committed_log(spark: SparkSession, state: str) -> DataFrame:
     """The commit log; empty before the first run."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{state}/log")
-        log.limit(1).collect()
-        return log
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_if_written(spark, f"{state}/log", LOG_SCHEMA)
 
 
 def run_once(
@@ -98,11 +92,7 @@ def run_once(
 def current_rows(spark: SparkSession, state: str) -> DataFrame:
     """The parsed rows of every committed file, from the latest run that committed it."""
     latest = committed_log(spark, state).groupBy("delivery_file").agg(F.max("run_id").alias("run_id"))
-    try:
-        rows = spark.read.schema(PARSED_RUN_SCHEMA).parquet(f"{state}/runs")
-        rows.limit(1).collect()
-    except AnalysisException:
-        rows = spark.createDataFrame([], PARSED_RUN_SCHEMA)
+    rows = read_if_written(spark, f"{state}/runs", PARSED_RUN_SCHEMA)
     kept = rows.join(latest, ["delivery_file", "run_id"], "left_semi")
     return kept.select("line_id", "delivery_file", "arrived_at", "partition_key", "value", "tweet", "lang")
 

@@ -52,15 +52,10 @@ def parse_text_files(spark: SparkSession, path: str, output: str | None = None)
 def parse_and_index_languages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Parse, learn a numbering of the kept languages, append ``category_index`` and write the table.
 
-    The indexed column is checked before any row is read. The parsed table is written first, so the
-    index is learned and applied without parsing the JSON twice.
+    The parsed table is written first, so the index is learned and applied without parsing the JSON twice.
     """
-    lines = landed_lines(spark, folder)
-    indexer = CategoryIndexer(inputCol="lang", outputCol="category_index")
-    probe = records.parse_records(lines.limit(0))
-    records.require_string(probe, indexer.getInputCol())
     parsed = parse_tweets(spark, folder)
-    model = indexer.fit(parsed)
+    model = CategoryIndexer(inputCol="lang", outputCol="category_index").fit(parsed)
     target = output or fresh_folder(spark, "parsed-indexed")
     return write_table(model.transform(parsed), target)
 

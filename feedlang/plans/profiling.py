@@ -78,6 +78,15 @@ def client_mix_by_language(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.shares_within_group(clients, "lang", "client")
 
 
+def embedded_language_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """``kind, lang, n_posts, n_differ, differ_share``: how often the language label of a retweeted or quoted
+    post differs from that of the post around it, to gauge how far the labels can be trusted for training."""
+    embedded = {("retweeted_status", "lang"): "retweet", ("quoted_status", "lang"): "quote"}
+    extracted = records.extract_fields(landed_lines(spark, folder), {"lang": "lang", **embedded})
+    kinds = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("embedded_lang")) for kind in embedded.values()]
+    return profiles.label_differences(extracted.select("lang", F.inline(F.array(*kinds))), "kind", "lang", "embedded_lang")
+
+
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """``delivery_file, reason, n_lines``: malformed landed lines per file and cause, to fix collectors.
 

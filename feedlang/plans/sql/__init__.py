@@ -82,4 +82,6 @@ STATEMENTS = (
     "indexed_posts",
     "indexed_post_languages",
     "later_language_numbers",
+    "posts_not_deleted",
+    "embedded_languages",
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlang import schemas
+from feedlang.operators.records import require_string
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,7 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed feed lines: line_id, delivery_file, arrived_at, partition_key, value."""
+    """Landed feed lines: line_id, delivery_file, arrived_at, partition_key, value.
+
+    A declared schema reads a missing column as nulls, so the table's own schema is checked first: without
+    a string column ``value`` this fails before any row is read.
+    """
+    require_string(spark.read.parquet(table_path(folder, "tweet_lines")), "value")
     return read_table(spark, folder, "tweet_lines", schemas.LANDED_LINES)
 
 

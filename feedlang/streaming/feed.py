@@ -1,21 +1,20 @@
 """Streaming jobs over a table folder whose landed lines arrive in ``tweet_lines.parquet``.
 
 ``tweet_lines.parquet`` may be a single file or a folder of part files that keeps growing; the
-stream reads it through the path glob ``tweet_lines.parquet*``, which matches either layout once.
+stream reads it through the path glob ``tweet_lines.parque[t]``, which matches either layout and no other name.
 Each function runs its stream until every landed file is processed and returns the output table.
 Passing the same ``output`` and ``checkpoint`` again resumes where the previous run stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlang.operators.indexer import CategoryIndexer, CategoryIndexModel
-from feedlang.plans.classification import _keyed_model
+from feedlang.plans.classification import saved_language_model
 from feedlang.operators import records
 from feedlang.plans.parsing import parsed_lines, routed_table
-from feedlang.storage import fresh_folder
+from feedlang.storage import fresh_folder, is_written
 from feedlang.streaming import jobs
 
 LINES_GLOB = "tweet_lines.parque[t]"
@@ -45,31 +44,39 @@ def stream_hourly_language_counts(spark: SparkSession, folder: str, output=None,
     """``window_start, lang, n_rows``: parsed posts per hour of posting time, late rows included."""
     out = output or fresh_folder(spark, "stream-hourly")
     ck = checkpoint or fresh_folder(spark, "stream-hourly-checkpoint")
-    counts = jobs.hourly_language_counts(_lines(spark, folder))
-    jobs.run_available(jobs.window_updates_sink(counts, out, ck))
+    jobs.run_available(jobs.window_counts_sink(jobs.posting_hours(_lines(spark, folder)), out, ck))
     return jobs.final_window_counts(spark, out)
 
 
+def _model_folder(spark: SparkSession, path: str | None, checkpoint: str | None, purpose: str) -> str:
+    """Where a stream's model is kept: in the folder given, else beside the checkpoint, so restarts find it."""
+    return path or (f"{checkpoint.rstrip('/')}-{purpose}" if checkpoint else fresh_folder(spark, purpose))
+
+
 def stream_score_languages(
     spark: SparkSession, folder: str, output=None, checkpoint=None, model_path: str | None = None
 ) -> DataFrame:
-    """Fit the language model on keyed training rows, save it, load it once and score the stream."""
-    path = model_path or fresh_folder(spark, "language-model")
-    _, model = _keyed_model(spark, folder)
-    model.write().save(path)
-    fixed = PipelineModel.load(path)
+    """Score the stream with the saved language model, which is fitted first if there is none yet.
+
+    The model lies at ``model_path``, by default beside the checkpoint, and stays the same across restarts.
+    """
+    fixed = saved_language_model(spark, folder, _model_folder(spark, model_path, checkpoint, "language-model"))
     return jobs.run_append_job(
         spark, _lines(spark, folder), lambda s: jobs.scored_stream(s, fixed), output, checkpoint, "stream-scored"
     )
 
 
 def stream_index_languages(
-    spark: SparkSession, folder: str, output=None, checkpoint=None, index_path: str | None = None
+    spark: SparkSession, folder: str, output=None, checkpoint=None, model_path: str | None = None
 ) -> DataFrame:
-    """Fit the language index over the parsed table, save it, load it once and index the stream."""
-    path = index_path or fresh_folder(spark, "language-index")
-    langs = parsed_lines(spark, folder).select("lang")
-    CategoryIndexer(inputCol="lang", outputCol="category_index").fit(langs).write().save(path)
+    """Number the stream's languages by the saved index, which is fitted over the parsed table if there is none yet.
+
+    The index lies at ``model_path``, by default beside the checkpoint, and stays the same across restarts.
+    """
+    path = _model_folder(spark, model_path, checkpoint, "language-index")
+    if not is_written(spark, path):
+        langs = parsed_lines(spark, folder).select("lang")
+        CategoryIndexer(inputCol="lang", outputCol="category_index").fit(langs).write().save(path)
     fixed = CategoryIndexModel.load(path)
     return jobs.run_append_job(
         spark, _lines(spark, folder), lambda s: jobs.indexed_stream(s, fixed), output, checkpoint, "stream-indexed"

@@ -6,33 +6,28 @@ micro-batch exactly once. Stopping a job at any point and starting it again with
 therefore neither loses nor repeats a row. ``run_available`` processes everything that has landed
 and stops, which suits scheduled runs; the same query definitions also run continuously.
 
-Window counts use update mode through ``foreachBatch``: each batch appends the new totals of the
-windows it touched to its own folder, and ``final_window_counts`` keeps each window's total from
-the latest batch. A replayed batch recomputes the same totals from the same offsets and state, so
-rows it appends again change nothing, and nothing is ever deleted. This emits every window,
-including the last ones whose watermark has not passed yet, without waiting for more data.
+Hourly counts need no streaming state: each batch appends its own counts to a folder, and
+``final_window_counts`` adds up the batches. A post counts however late it arrives, and one with a
+wrong date in the future cannot push others out. A replayed batch holds the same files and so appends
+the same counts again; one copy of them is used, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from feedlang.functions.time import epoch_millis_text
+from feedlang.functions.time import epoch_millis_text, utc_hour
 from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexModel
 from feedlang.operators.training import class_probabilities
 from feedlang.schemas import LANDED_LINES
-from feedlang.storage import fresh_folder
-
-LATENESS = "6 days"
-WINDOW = "1 hour"
+from feedlang.storage import fresh_folder, read_if_written
 
 
 def landed_line_stream(
@@ -78,43 +73,29 @@ def routed_stream(lines: DataFrame) -> DataFrame:
     return records.route_lines(lines)
 
 
-def hourly_language_counts(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Parsed posts per one-hour window of posting time (``timestamp_ms``) and language.
-
-    The watermark lets rows up to ``lateness`` behind the latest posting time still count, and lets
-    Spark drop the state of older windows.
-    """
+def posting_hours(lines: DataFrame) -> DataFrame:
+    """``window_start, lang``: the UTC hour of posting (``timestamp_ms``) of each parsed post that has one."""
     fields = {"text": "tweet", "lang": "lang", "timestamp_ms": "timestamp_ms"}
     extracted = records.extract_fields(lines, fields)
     kept = records.keep_languages(records.keep_text_present(extracted))
     millis = epoch_millis_text(F.col("timestamp_ms"))
     # Times beyond the year 9999 don't fit a timestamp and would stop the stream for good.
-    millis = F.when(F.abs(millis) < 253_402_300_800_000, millis)
-    timed = kept.select("lang", F.timestamp_millis(millis).alias("event_time")).filter(
-        F.col("event_time").isNotNull()
-    )
-    return (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", WINDOW).alias("w"), "lang")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.col("w.start").alias("window_start"), "lang", "n_rows")
-    )
+    millis = F.when(millis < 253_402_300_800_000, millis)
+    hours = kept.select(utc_hour(F.timestamp_millis(millis)).alias("window_start"), "lang")
+    return hours.filter(F.col("window_start").isNotNull())
 
 
-def window_updates_sink(counts: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Update-mode sink: batch ``b`` appends the windows it changed to ``output/batch_id=b``."""
+def window_counts_sink(hours: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+    """Count each batch's posts per hour and language; batch ``b`` appends to ``output/batch_id=b``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
+        counts = batch.groupBy("window_start", "lang").agg(F.count(F.lit(1)).alias("n_rows"))
+        counts.write.mode("append").parquet(f"{output}/batch_id={batch_id}")
 
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+    return hours.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
-WINDOW_UPDATES = StructType(
+BATCH_COUNTS = StructType(
     [
         StructField("window_start", TimestampType()),
         StructField("lang", StringType()),
@@ -125,15 +106,10 @@ WINDOW_UPDATES = StructType(
 
 
 def final_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest count of every window written by ``window_updates_sink`` (none before a batch)."""
-    try:
-        updates = spark.read.schema(WINDOW_UPDATES).parquet(output)
-        updates.limit(1).collect()
-    except AnalysisException:
-        updates = spark.createDataFrame([], WINDOW_UPDATES)
-    # Rows repeated by a replayed batch carry the same total, so any one of the latest batch's rows serves.
-    latest = F.max_by(F.col("n_rows"), F.col("batch_id"))
-    return updates.groupBy("window_start", "lang").agg(latest.alias("n_rows"))
+    """Posts per hour and language over all batches written by ``window_counts_sink``."""
+    counts = read_if_written(spark, output, BATCH_COUNTS)
+    batches = counts.groupBy("window_start", "lang", "batch_id").agg(F.max("n_rows").alias("n_rows"))
+    return batches.groupBy("window_start", "lang").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def scored_stream(lines: DataFrame, model: PipelineModel) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedlang.plans import classification, evaluation, incremental, indexing, parsing, profiling, text_features
+from feedlang.plans import classification, deletions, evaluation, incremental, indexing, parsing, profiling, text_features
 from feedlang.plans.sql import statement
 from feedlang.streaming import feed
 
@@ -55,6 +55,8 @@ JOBS = [
     ("indexed_posts", parsing.parse_and_index_languages),
     ("indexed_post_languages", feed.stream_index_languages),
     ("later_language_numbers", indexing.reapply_saved_language_index),
+    ("posts_not_deleted", deletions.apply_deletion_notices),
+    ("embedded_languages", profiling.embedded_language_agreement),
 ]
 
 

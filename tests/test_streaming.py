@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -109,7 +110,7 @@ def test_window_counts_survive_restarts_across_batches(spark, odd, scratch):
     for k, path in enumerate(parts):
         _move_in(spark, path, landing, f"batch-{k}")
         source = jobs.landed_line_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-        jobs.run_available(jobs.window_updates_sink(jobs.hourly_language_counts(source), out, ck))
+        jobs.run_available(jobs.window_counts_sink(jobs.posting_hours(source), out, ck))
     restarted = {(r["window_start"], r["lang"]): r["n_rows"] for r in jobs.final_window_counts(spark, out).collect()}
     single = {(r["window_start"], r["lang"]): r["n_rows"] for r in feed.stream_hourly_language_counts(spark, odd).collect()}
     assert restarted == single
@@ -136,3 +137,44 @@ def test_streamed_scores_depend_only_on_the_text(spark, odd):
     texts = parsing.parse_tweets(spark, odd).select("line_id", "tweet").distinct()
     per_text = scored.join(texts, "line_id").groupBy("tweet").agg(F.countDistinct("prob_es").alias("k"))
     assert per_text.filter("k > 1").count() == 0
+
+
+def _land(spark, folder, first_id, posts):
+    """Add a file of made-up posts to the landed lines of ``folder``."""
+    rows = [(first_id + n, "f", None, "1", json.dumps({"text": "hola", **post})) for n, post in enumerate(posts)]
+    columns = "line_id long, delivery_file string, arrived_at timestamp, partition_key string, value string"
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{folder}/tweet_lines.parquet")
+
+
+def test_wrong_dates_do_not_push_other_posts_out_of_their_hour(spark, scratch):
+    march, year_2100 = "1772366400000", "4102444800000"
+    args = {"output": f"{scratch}/out", "checkpoint": f"{scratch}/ck"}
+    _land(spark, scratch, 0, [{"lang": "es", "timestamp_ms": t} for t in (year_2100, "9" * 17, "9" * 30, march)])
+    assert feed.stream_hourly_language_counts(spark, scratch, **args).count() == 2
+    _land(spark, scratch, 10, [{"lang": "es", "timestamp_ms": march}] * 3)
+    counts = feed.stream_hourly_language_counts(spark, scratch, **args)
+    assert sorted(r["n_rows"] for r in counts.collect()) == [1, 4]
+
+
+def test_a_replayed_batch_counts_once(spark, scratch):
+    _land(spark, scratch, 0, [{"lang": "es", "timestamp_ms": "1772366400000"}] * 3)
+    out = f"{scratch}/out"
+    for attempt in ("first", "replay"):
+        hours = jobs.posting_hours(feed._lines(spark, scratch))
+        jobs.run_available(jobs.window_counts_sink(hours, out, f"{scratch}/{attempt}"))
+    assert [r["n_rows"] for r in jobs.final_window_counts(spark, out).collect()] == [3]
+
+
+def test_restarts_keep_the_index_and_the_model(spark, scratch):
+    _land(spark, scratch, 0, [{"lang": "es", "text": f"hola {n}"} for n in range(20)] + [{"lang": "en"}] * 20)
+    runs = {}
+    for job, value in ((feed.stream_index_languages, "category_index"), (feed.stream_score_languages, "prob_es")):
+        args = {"output": f"{scratch}/{value}", "checkpoint": f"{scratch}/{value}-ck"}
+        runs[job] = args, value, job(spark, scratch, **args).count()
+    _land(spark, scratch, 100, [{"lang": "en", "text": "hola 1"}] * 50 + [{"lang": "es", "text": "hola 1"}] * 5)
+    for job, (args, value, before) in runs.items():
+        rows = job(spark, scratch, **args)
+        assert (before, rows.count()) == (40, 95)
+        by = "lang" if value == "category_index" else "line_id = 1 or line_id >= 100"
+        kinds = rows.groupBy(F.expr(by)).agg(F.countDistinct(value).alias("n")).collect()
+        assert all(r["n"] == 1 for r in kinds if value == "category_index" or r[0])
