@@ -28,6 +28,8 @@ from feedlang.storage import materialize
 
 SHINGLE_WORDS = 4
 LINK_PERCENT = 85
+COPY_WORDS, COPY_PERCENT = 5, 80
+"""Documents that share so many percent of their runs of so many words are near copies."""
 ORDERS = 3
 """Orders under which a pair must share a token of both prefixes before it is verified."""
 
@@ -279,8 +281,8 @@ def shared_tokens(tokens: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that are linked with a document of a smaller id."""
-    linked = link_documents(docs, SHINGLE_WORDS, LINK_PERCENT)
+    """``docs`` without near copies of a document of a smaller id, and copies of those."""
+    linked = link_documents(docs, COPY_WORDS, COPY_PERCENT)
     dropped = linked.where("component_id < doc_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

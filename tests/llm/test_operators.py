@@ -90,17 +90,22 @@ def test_windows_of_items_are_found(spark, docs, empty):
     assert decontamination.drop_contaminated(docs, items.limit(0)).columns == docs.columns
 
 
-def test_similar_documents_are_linked(docs, empty):
-    texts = made_up_texts()
+def linked_texts(texts: list[str | None], size: int, percent: int) -> tuple[list[set], list[int]]:
+    """Each text's runs of ``size`` words, and the first text that links lead to, by comparing all pairs."""
     sets = []
     for text in texts:
         own = words(text, lower=True)
-        sets.append({tuple(own[at : at + 4]) for at in range(max(1, len(own) - 3))} if own else set())
+        sets.append({tuple(own[at : at + size]) for at in range(max(1, len(own) - size + 1))} if own else set())
     root = list(range(len(texts)))
     for _ in texts:
         for a, b in itertools.combinations(range(len(texts)), 2):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 root[a] = root[b] = min(root[a], root[b])
+    return sets, root
+
+
+def test_similar_documents_are_linked(docs, empty):
+    sets, root = linked_texts(made_up_texts(), 4, 85)
     rows = similarity_join.link_documents(docs).collect()
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in rows} == {
         number: (len(own), root[number]) for number, own in enumerate(sets)
@@ -108,7 +113,17 @@ def test_similar_documents_are_linked(docs, empty):
     assert similarity_join.link_documents(empty).count() == 0
     kept = similarity_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {row["doc_id"] for row in kept.collect()} == set(root)
+    assert {row["doc_id"] for row in kept.collect()} == set(linked_texts(made_up_texts(), 5, 80)[1])
+
+
+def test_one_of_near_copies_stays(spark):
+    """One changed word leaves 41 of 51 runs of five words in common in a text of 50 words, 39 of 49 in one of 48."""
+    rows = []
+    for number, length in enumerate((50, 48)):
+        text = [f"t{number}w{n}" for n in range(length)]
+        rows += [(10 * number, " ".join(text)), (10 * number + 1, " ".join([*text[:25], "changed", *text[26:]]))]
+    kept = similarity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 10, 11]
 
 
 def test_repeated_passages_are_cut(docs, empty):
