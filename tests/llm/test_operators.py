@@ -177,6 +177,26 @@ def test_language_model_probabilities_sum_to_one(docs, empty):
     assert all(row["n_known"] == 0 for row in class_ngrams.score_texts(docs, model, vocabulary).collect())
 
 
+def test_rare_words_are_told_apart_by_their_neighbours(spark, monkeypatch):
+    """The exchange has the 53 frequent tokens; 150 other words occur twice, each always after the same one of two words."""
+    monkeypatch.setattr(class_ngrams, "CLASSED_WORDS", 53)
+    rows = [(n, " ".join(f"{one} {one}{n % 25} {one} {one}rare{n % 75}" for _ in "ab")) for n in range(75) for one in ("le", "the")]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = ["the therare3", "the lerare3", "le lerare3", "le therare3", "lerare1 therare2 new new therare4"]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for looked_up in (1 << 17, 80, 0):
+        monkeypatch.setattr(class_ngrams, "LOOKED_UP_WORDS", looked_up)
+        model, vocabulary = class_ngrams.train(corpus)
+        assert model.steps.sum() == model.total == 75 * 2 * 9
+        assert model.steps[:, -2].sum() == 0
+        scored = class_ngrams.score_texts(asked, model, vocabulary).orderBy("doc_id").collect()
+        assert [row["n_known"] for row in scored] == [3, 3, 3, 3, 4]
+        scores.append([row["score"] for row in scored])
+    assert np.allclose(scores, scores[0])
+    assert scores[0][0] > scores[0][1] + 1 and scores[0][2] > scores[0][3] + 1
+
+
 def test_piece_ids_decode_to_the_text(docs, empty):
     from sentencepiece import SentencePieceProcessor
 
