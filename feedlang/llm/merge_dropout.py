@@ -1,8 +1,8 @@
 """Text cut into SentencePiece pieces with some merges left out, and put together again.
 
 Pieces grow from single characters by merges, the best-scored first. A keyed hash decides for each candidate
-merge whether it is skipped, so a text has many segmentations, and a seed always gives the same one. All of
-them decode to the same text.
+merge at each place of a text whether it is skipped, so a word is cut anew wherever it occurs, and a seed always
+gives a text the same pieces. All of them decode to the same text.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from feedlang.llm.words import mix, pieces, ranges, run_codes
 
 DROPOUT = 0.1
-VARIANTS = 4
-"""Segmentations that a word takes in turn as it recurs in a text."""
 
 _SIDE_BY_SIDE = 1 << 19
 """Characters of the words whose agendas are worked off side by side."""
@@ -79,12 +77,20 @@ class MergeDropout:
         fits = (self.pairs[at] == pair) & (left >= 0) & (right >= 0)
         return np.where(fits, self.ranks[at], _NONE), self.merged[at]
 
-    def segment(self, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _skipped(self, keys: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether words with these ``keys`` skip these ``merges``, each the new piece and its place in the word."""
+        return mix(keys ^ merges) < self.threshold
+
+    def segment(
+        self, symbols: np.ndarray, sizes: np.ndarray, keys: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Merge the ``symbols`` of each row, a word of ``sizes`` characters, and return what is left of them.
 
         Each row of ``agenda`` holds the ranks of a word's candidate merges. In every step each word's best
         candidate is taken off, and either skipped, as a hash with the word's key decides, or carried out.
+        Without ``keys`` none is skipped, and the rows and merges of every step are returned too.
         """
+        steps = []
         agenda = np.full(symbols.shape, _NONE, np.int32)
         result = np.zeros(symbols.shape, np.int32)
         agenda[:, :-1], result[:, :-1] = self._candidates(symbols[:, :-1], symbols[:, 1:])
@@ -95,14 +101,17 @@ class MergeDropout:
             idle = agenda[np.arange(len(row)), best] == _NONE
             if idle.any():
                 done[row[idle]], done_sizes[row[idle]] = symbols[idle], sizes[idle]
-                row, sizes, keys, best = row[~idle], sizes[~idle], keys[~idle], best[~idle]
+                row, sizes, best = row[~idle], sizes[~idle], best[~idle]
+                keys = None if keys is None else keys[~idle]
                 symbols, agenda, result = symbols[~idle], agenda[~idle], result[~idle]
             made = result[np.arange(len(row)), best]
             agenda[np.arange(len(row)), best] = _NONE
             merge = np.arange(len(row))
-            if self.threshold:
-                draw = mix(keys ^ (made.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64)))
-                merge = merge[draw >= self.threshold]
+            merges = made.astype(np.uint64) << np.uint64(32) | best.astype(np.uint64)
+            if keys is None:
+                steps.append((row, merges))
+            else:
+                merge = merge[~self._skipped(keys, merges)]
             best, made = best[merge], made[merge]
             symbols[merge, best] = made
             source = np.minimum(place + (place > best[:, None]), len(place) - 1)
@@ -117,12 +126,52 @@ class MergeDropout:
             before = best > 0
             line, at = merge[before], best[before] - 1
             agenda[line, at], result[line, at] = self._candidates(symbols[line, at], made[before])
-        return done, done_sizes
+        return done, done_sizes, steps
+
+    def _segment_words(
+        self, points: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Segment the words of ``size`` characters at ``start``: all pieces, where each word's begin, and how many it has.
+
+        Without ``keys``, the words and merges of every step follow.
+        """
+        order = np.argsort(size, kind="stable")
+        sizes, flat, steps, at = np.zeros(len(order), np.int64), [np.zeros(0, np.int32)], [], 0
+        while at < len(order):
+            width = 1 << int(size[order[at]] - 1).bit_length() if size[order[at]] > 16 else -(-int(size[order[at]]) // 4) * 4
+            rows = order[at : min(np.searchsorted(size[order], width, side="right"), at + max(1, _SIDE_BY_SIDE // width))]
+            place = np.arange(width)
+            inside = place < size[rows][:, None]
+            symbols = self.characters[points[np.minimum(start[rows][:, None] + place, len(points) - 1)]]
+            own_keys = None if keys is None else keys[rows]
+            symbols, left, made = self.segment(np.where(inside, symbols, _PAD), size[rows], own_keys)
+            sizes[rows] = left
+            flat.append(symbols[place < left[:, None]])
+            steps += [(rows[row], merges) for row, merges in made]
+            at += len(rows)
+        begins = np.zeros(len(order), np.int64)
+        begins[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate(flat), begins, sizes, steps
+
+    def _changed(self, word: np.ndarray, keys: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Which occurrences, each of a ``word`` and with a key, skip any of the merges that make up the word."""
+        rows, merges = (np.concatenate(side) for side in zip(*steps, strict=True))
+        merges = merges[np.argsort(rows, kind="stable")]
+        counts = np.bincount(rows, minlength=int(word.max()) + 1)
+        begins, counts = (np.cumsum(counts) - counts)[word], counts[word]
+        live, found, step = np.flatnonzero(counts), [np.zeros(0, np.int64)], 0
+        while len(live):
+            skipped = self._skipped(keys[live], merges[begins[live] + step])
+            found.append(live[skipped])
+            step += 1
+            live = live[~skipped & (counts[live] > step)]
+        return np.concatenate(found)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces of all ``texts``, one text after the other, and where each text's begin and end.
 
-        Words are cut before spaces, which no merge crosses. Each distinct word is segmented once per variant.
+        Words are cut before spaces, which no merge crosses. Each distinct word is segmented once
+        without skips, and again for every occurrence that skips one of its merges.
         """
         points = np.frombuffer("".join(" " + text for text in texts if text).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(text) + 1 if text else 0 for text in texts])
@@ -134,31 +183,20 @@ class MergeDropout:
         start = np.flatnonzero(cut)
         size = np.diff(start, append=len(points))
         first = np.searchsorted(start, np.append(0, ends))
-        keys = run_codes(points.astype(np.uint64) + np.uint64(1), start, size)
+        codes = run_codes(points.astype(np.uint64) + np.uint64(1), start, size)
+        _, where, word = np.unique(codes, return_index=True, return_inverse=True)
+        symbols, begins, sizes, steps = self._segment_words(points, start[where], size[where])
+        begins, sizes = begins[word], sizes[word]
         if self.threshold:
-            texts_keys = np.bitwise_xor.reduceat(np.append(keys, np.uint64(0)), first[:-1])
-            turn = np.repeat(texts_keys, np.diff(first)) + np.arange(len(start)).astype(np.uint64)
-            turn -= np.repeat(first[:-1], np.diff(first)).astype(np.uint64)
-            keys = mix(keys + turn % np.uint64(VARIANTS), self.seed)
-        keys, where, word = np.unique(keys, return_index=True, return_inverse=True)
-        start, size = start[where], size[where]
-
-        order = np.argsort(size, kind="stable")
-        sizes, flat, at = np.zeros(len(order), np.int64), [], 0
-        while at < len(order):
-            width = 1 << int(size[order[at]] - 1).bit_length() if size[order[at]] > 16 else -(-int(size[order[at]]) // 4) * 4
-            rows = order[at : min(np.searchsorted(size[order], width, side="right"), at + max(1, _SIDE_BY_SIDE // width))]
-            place = np.arange(width)
-            inside = place < size[rows][:, None]
-            symbols = self.characters[points[np.minimum(start[rows][:, None] + place, len(points) - 1)]]
-            symbols, left = self.segment(np.where(inside, symbols, _PAD), size[rows], keys[rows])
-            sizes[rows] = left
-            flat.append(symbols[place < left[:, None]])
-            at += len(rows)
-        begins = np.zeros(len(order), np.int64)
-        begins[order] = np.cumsum(sizes[order]) - sizes[order]
-        ids = np.concatenate(flat)[ranges(begins[word], sizes[word])]
-        return self._spell_unknown(ids, np.append(0, np.cumsum(sizes[word]))[first])
+            counts = np.diff(first)
+            place = ranges(np.zeros(len(counts), np.int64), counts).astype(np.uint64)
+            keys = mix(codes + np.repeat(run_codes(codes, first[:-1], counts), counts) + place, self.seed)
+            changed = self._changed(word, keys, steps)
+            more, own_begins, own_sizes, _ = self._segment_words(points, start[changed], size[changed], keys[changed])
+            begins[changed], sizes[changed] = len(symbols) + own_begins, own_sizes
+            symbols = np.concatenate([symbols, more])
+        ids = symbols[ranges(begins, sizes)]
+        return self._spell_unknown(ids, np.append(0, np.cumsum(sizes))[first])
 
     def _spell_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put the ids of their UTF-8 bytes in the place of characters without an id."""

@@ -213,6 +213,20 @@ def test_piece_ids_decode_to_the_text(docs, empty):
     assert merge_dropout.encode_texts(empty, model).count() == 0
 
 
+def test_each_occurrence_of_a_word_skips_its_own_merges(monkeypatch):
+    encoder = merge_dropout.MergeDropout(merge_dropout.read_model())
+    for word, least in (("and", 2), ("people", 5), ("information", 20)):
+        ids, _ = encoder.encode([" ".join([word] * 4000)])
+        starts = np.flatnonzero(encoder.data[encoder.starts[ids]] == ord(" "))
+        assert len({tuple(own.tolist()) for own in np.split(ids, starts)} - {()}) >= least
+    texts = [text or "" for text in made_up_texts()] + ["people and information"] * 2
+    ids, ends = encoder.encode(texts)
+    for text, start, end in zip(texts, ends[:-1], ends[1:]):
+        assert encoder.encode([text])[0].tolist() == ids[start:end].tolist()
+    monkeypatch.setattr(encoder, "_changed", lambda word, keys, steps: np.arange(len(word)))
+    assert encoder.encode(texts)[0].tolist() == ids.tolist()
+
+
 def test_token_files_hold_the_ids_in_order(docs, empty):
     from tokenizers import Tokenizer
 
