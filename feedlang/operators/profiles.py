@@ -14,10 +14,13 @@ from feedlang.storage import broadcast_if_small
 
 
 def counts_with_share(df: DataFrame, group_col: str) -> DataFrame:
-    """``group_col, n_rows, share``; share is n_rows over all rows."""
+    """``group_col, n_rows, share``; share is n_rows over all rows.
+
+    The groups' counts are summed in their tasks first, so no task ever holds all groups.
+    """
     counted = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n_rows"))
-    everything = Window.partitionBy()
-    return counted.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(everything))
+    total = counted.agg(F.sum("n_rows").alias("__total"))
+    return counted.crossJoin(F.broadcast(total)).select(group_col, "n_rows", (F.col("n_rows") / F.col("__total")).alias("share"))
 
 
 # Largest code list that is broadcast; a longer one is joined with a shuffle.

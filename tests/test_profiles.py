@@ -9,6 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from feedlang.operators import profiles
 from feedlang.plans import parsing, profiling
 from feedlang.sources.tables import landed_lines
 from tests.brute_force import json_object, label_of, string_field
@@ -28,6 +29,12 @@ def test_label_balance(spark, odd, lines):
     assert sum(v["share"] for v in got.values()) == pytest.approx(1.0)
 
 
+def test_shares_of_many_groups_need_no_single_task(spark):
+    shares = profiles.counts_with_share(spark.range(1000).selectExpr("id % 500 as lang"), "lang")
+    assert "Window" not in shares._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in shares.collect()} == {(n, 2, 0.002) for n in range(500)}
+
+
 def test_language_distribution(spark, odd, lines):
     expected = Counter(string_field(json_object(r["value"]), "lang") for r in lines)
     got = profiling.language_distribution(spark, odd).collect()
