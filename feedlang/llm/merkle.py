@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlang.storage import materialize
 
-BLOCK_DIGITS = 8
+BLOCK_DIGITS = 9
 
 _PATH = "array<struct<left string, right string>>"
 
