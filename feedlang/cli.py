@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlang.plans import classification, deletions, evaluation, incremental, indexing, parsing, profiling, text_features
+from feedlang.plans import classification, deletions, evaluation, incremental, indexing, languages, parsing, profiling, text_features
 from feedlang.streaming import feed
 
-_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, deletions, feed)
+_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, deletions, languages, feed)
 # Helpers in those modules that take (spark, folder) but are building blocks, not jobs.
 _NOT_JOBS = {"parsed_lines", "labelled", "length_scored", "routed_table", "route_and_write", "current_rows", "run_once", "committed_log", "saved_language_model", "parse_text_files"}
 
@@ -63,6 +63,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     accepted = inspect.signature(fn).parameters
     given = {"checkpoint": args.checkpoint, "state": args.state, "model_path": args.model}
     options = {k: v for k, v in given.items() if v and k in accepted}
+    if "model_path" in accepted and accepted["model_path"].default is inspect.Parameter.empty and not args.model:
+        parser.error(f"{args.job} needs --model")
     session = spark or SparkSession.builder.appName(f"feedlang-{args.job}").getOrCreate()
     if args.output and "output" in accepted:
         fn(session, args.tables, output=args.output, **options)

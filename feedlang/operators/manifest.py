@@ -46,3 +46,25 @@ def reconcile(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.col("declared_lines").cast("long"),
         F.when(F.col("declared_lines").isNotNull(), F.col("declared_lines") == distinct_lines).alias("matches"),
     )
+
+
+def compare_bytes(lines: DataFrame, files: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per delivery file in any of the tables: bytes sent and landed, and whether bytes or lines are missing.
+
+    A landed line counts once, however often it landed, with its UTF-8 bytes and a line feed. Lengths are
+    taken before the shuffle, which carries three short columns. ``truncated`` is null without a receipt,
+    and ``matches`` as ``reconcile`` defines it.
+    """
+    size = F.coalesce(F.octet_length("value"), F.lit(0)) + 1
+    once = lines.groupBy("delivery_file", "line_id").agg(F.max(size).alias("size"))
+    landed = once.groupBy("delivery_file").agg(F.sum("size").alias("landed"), F.count(F.lit(1)).alias("distinct_lines"))
+    listed = latest_listing(files).select("delivery_file", "line_count")
+    joined = landed.join(listed, "delivery_file", "full_outer").join(receipts, "delivery_file", "full_outer")
+    landed_bytes = F.coalesce("landed", F.lit(0))
+    return joined.select(
+        "delivery_file",
+        "sent_bytes",
+        landed_bytes.alias("landed_bytes"),
+        (landed_bytes < F.col("sent_bytes")).alias("truncated"),
+        (F.col("line_count") == F.coalesce("distinct_lines", F.lit(0))).alias("matches"),
+    )

@@ -17,10 +17,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from feedlang.functions.labels import language_label
 from feedlang.functions.time import utc_instant
-from feedlang.operators import evaluation, features, training
+from feedlang.operators import evaluation, features, records, training
 from feedlang.operators.records import labeled_examples
 from feedlang.plans.parsing import parsed_lines
-from feedlang.sources.tables import landed_lines, read_table
+from feedlang.sources.tables import landed_lines, language_checks, read_table
 from feedlang.storage import fresh_folder, is_written, materialize, write_table
 
 # Rows that arrive before this instant train the model that scores later rows.
@@ -60,14 +60,16 @@ def fit_on(train: DataFrame) -> PipelineModel:
 def train_language_classifier(spark: SparkSession, folder: str, seed: int = training.DEFAULT_SEED) -> DataFrame:
     """The training job: random 70/30 split, fit on training rows, held-out ROC AUC.
 
-    Returns one row: n_examples, n_train, n_test, auc.
+    Returns one row: n_examples, n_train, n_test, auc. Without training rows the auc is 0.
     """
     split = training.random_split(_labelled(spark, folder), seed=seed)
     split = materialize(term_counts(split).drop("text"), "split-examples")
     sizes = split.groupBy("split").count().collect()
     n = {r["split"]: r["count"] for r in sizes}
-    model = fit_on(split.filter(F.col("split") == "train"))
-    auc = _scored_auc(model.transform(split.filter(F.col("split") == "test")))
+    auc = 0.0
+    if n.get("train"):
+        model = fit_on(split.filter(F.col("split") == "train"))
+        auc = _scored_auc(model.transform(split.filter(F.col("split") == "test")))
     schema = StructType(
         [
             StructField("n_examples", LongType()),
@@ -213,6 +215,47 @@ def batch_score_with_saved_model(
     return write_table(scored.select("line_id", "lang", "prob_es", "prediction"), target)
 
 
+def score_with_existing_model(spark: SparkSession, folder: str, model_path: str, output: str | None = None) -> DataFrame:
+    """Score every post that has text, whatever its language, with the model saved at ``model_path``.
+
+    Nothing is learned and no label is needed; without a saved model the job fails before it reads a post.
+    Writes and returns ``line_id, prob_es, prediction``.
+    """
+    if not is_written(spark, model_path):
+        raise FileNotFoundError(f"there is no saved model at {model_path}")
+    model = PipelineModel.load(model_path)
+    posts = parsed_lines(spark, folder, languages=None).select("line_id", F.col("tweet").alias("text"))
+    scored = training.class_probabilities(model.transform(posts)).select("line_id", "prob_es")
+    decided = scored.withColumn("prediction", (F.col("prob_es") > 0.5).cast("double"))
+    return write_table(decided, output or fresh_folder(spark, "scored-posts"))
+
+
+def evaluate_on_checked_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the classifier and of the feed's own labels on posts whose language people read.
+
+    Checked lines never train the model. Returns one row: n_checked, feed_accuracy, model_accuracy, auc. What
+    can't be told, for want of test posts or of training rows, is null.
+    """
+    posts = parsed_lines(spark, folder, languages=None).select("line_id", "lang", F.col("tweet").alias("text"))
+    checks = language_checks(spark, folder).withColumn("checked", F.lit(True))
+    # Texts become hashed counts before the join, so only those are shuffled.
+    joined = materialize(term_counts(posts).drop("text").join(checks, "line_id", "left"), "checked-examples")
+    train = records.keep_languages(joined.where("checked is null")).select(language_label(F.col("lang")).alias("label"), "tf")
+    test = records.keep_languages(joined, lang_col="checked_lang").dropDuplicates(["line_id"])
+    test = materialize(test.withColumn("label", language_label(F.col("checked_lang"))), "checked-posts")
+    right = F.coalesce(F.col("lang") == F.col("checked_lang"), F.lit(False)).cast("double")
+    n_checked, feed_accuracy = test.agg(F.count(F.lit(1)), F.avg(right)).first()
+    model_accuracy = auc = None
+    if n_checked and not train.isEmpty():
+        scored = training.class_probabilities(fit_on(train).transform(test)).select("prob_es", "label")
+        scored = materialize(scored, "test-scores")
+        hit = (F.col("prob_es") > 0.5).cast("int") == F.col("label")
+        model_accuracy = scored.agg(F.avg(hit.cast("double"))).first()[0]
+        auc = evaluation.roc_auc(scored, "prob_es", "label")
+    schema = "n_checked long, feed_accuracy double, model_accuracy double, auc double"
+    return spark.createDataFrame([(n_checked, feed_accuracy, model_accuracy, auc)], schema)
+
+
 def classify_documents_language(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate on the shared documents table with a keyed split on doc_id.
 

@@ -33,6 +33,9 @@ from feedlang.storage import fresh_folder, read_if_written
 # Most delivery files in one run whose names are broadcast to the line scan.
 MAX_BROADCAST_FILES = 1_000_000
 
+# Most delivery files in one run whose names are pushed into the line scan as a filter.
+MAX_PUSHED_FILES = 1000
+
 LOG_SCHEMA = StructType(
     [
         StructField("delivery_file", StringType()),
@@ -51,6 +54,19 @@ def committed_log(spark: SparkSession, state: str) -> DataFrame:
     return read_if_written(spark, f"{state}/log", LOG_SCHEMA)
 
 
+def lines_of_files(lines: DataFrame, names: DataFrame, count: int) -> DataFrame:
+    """The ``lines`` of the delivery files in ``names``, which has ``count`` rows.
+
+    A short list is a filter in the scan, which then skips row groups without these files. A longer one is
+    broadcast only under a counted bound; above it the semi join shuffles and adaptive execution splits a file
+    that holds a large share of the lines.
+    """
+    if count <= MAX_PUSHED_FILES:
+        return lines.where(F.col("delivery_file").isin([row["delivery_file"] for row in names.collect()]))
+    names = F.broadcast(names) if count <= MAX_BROADCAST_FILES else names
+    return lines.join(names, "delivery_file", "left_semi").select(lines.columns)
+
+
 def run_once(
     spark: SparkSession, folder: str, state: str, listed_before: str | None = None, commit: bool = True
 ) -> int:
@@ -78,12 +94,7 @@ def run_once(
     n_files = pending.count()
     if n_files == 0:
         return 0
-    # The file list is broadcast only under a counted bound; above it the semi join shuffles and
-    # adaptive execution splits a file that holds a large share of the lines.
-    names = pending.select("delivery_file")
-    files_side = F.broadcast(names) if n_files <= MAX_BROADCAST_FILES else names
-    lines = landed_lines(spark, folder).join(files_side, "delivery_file", "left_semi")
-    parse_records(lines).write.parquet(f"{state}/runs/run_id={run_id}")
+    parse_records(lines_of_files(landed_lines(spark, folder), pending.select("delivery_file"), n_files)).write.parquet(f"{state}/runs/run_id={run_id}")
     if commit:
         pending.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").parquet(f"{state}/log")
     return n_files

@@ -10,7 +10,7 @@ from feedlang.operators import records
 from feedlang.operators.indexer import CategoryIndexer, CategoryIndexModel
 from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines
-from feedlang.storage import fresh_folder, materialize
+from feedlang.storage import fresh_folder, is_written, materialize
 
 # Rows that arrive before this instant train the saved language index; later rows are indexed with it.
 DEFAULT_INDEX_CUTOFF = "2026-03-15T00:00:00Z"
@@ -45,7 +45,7 @@ def index_author_keys(spark: SparkSession, folder: str) -> DataFrame:
     The vocabulary never passes through the driver, and the heaviest authors are spread over many
     tasks when the index is applied with a shuffle.
     """
-    lines = landed_lines(spark, folder).select("line_id", "partition_key")
+    lines = landed_lines(spark, folder, "partition_key").select("line_id", "partition_key")
     model = CategoryIndexer(inputCol="partition_key", outputCol="author_index").fit(lines)
     return model.transform(lines)
 
@@ -54,14 +54,16 @@ def reapply_saved_language_index(
     spark: SparkSession, folder: str, cutoff: str = DEFAULT_INDEX_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
     """Learn the language index on posts that arrived before ``cutoff`` (UTC), save it, reload it and
-    index the posts that arrived at or after it. A later language never seen before fails the job."""
+    index the posts that arrived at or after it. A later language never seen before fails the job.
+
+    An index that is already at ``model_path`` is used as it is."""
     # Read twice (fit, then apply), so the three columns needed are written once.
     parsed = materialize(parsed_lines(spark, folder).select("line_id", "lang", "arrived_at"), "dated-langs")
     instant = utc_instant(cutoff)
     early = parsed.filter(F.col("arrived_at") < instant)
     later = parsed.filter(F.col("arrived_at") >= instant)
-    model = CategoryIndexer(inputCol="lang", outputCol="category_index").fit(early)
     path = model_path or fresh_folder(spark, "language-index")
-    model.write().save(path)
+    if not is_written(spark, path):
+        CategoryIndexer(inputCol="lang", outputCol="category_index").fit(early).write().save(path)
     reloaded = CategoryIndexModel.load(path)
     return reloaded.transform(later).select("line_id", "lang", "category_index")

@@ -83,6 +83,19 @@ def parse_all_languages(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_lines(spark, folder, languages=None).select("line_id", "tweet", "lang")
 
 
+def parse_full_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse English and Spanish posts with their complete text.
+
+    Long posts are cut off in ``text``; the whole is in ``extended_tweet.full_text``, or some posts carry only
+    ``full_text``. Writes and returns ``line_id, full_text, lang``.
+    """
+    places = {("extended_tweet", "full_text"): "extended", "full_text": "whole", "text": "short", "lang": "lang"}
+    extracted = records.extract_fields(landed_lines(spark, folder), places)
+    posts = records.keep_languages(extracted).withColumn("full_text", F.coalesce("extended", "whole", "short"))
+    kept = records.keep_text_present(posts, "full_text").select("line_id", "full_text", "lang")
+    return write_table(kept, output or fresh_folder(spark, "full-text-posts"))
+
+
 def extract_top_level_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Several top-level string fields of each record under the same tolerant rule."""
     extracted = records.extract_fields(landed_lines(spark, folder), list(TOP_LEVEL_FIELDS))

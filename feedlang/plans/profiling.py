@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlang.functions.labels import client_name, language_label
 from feedlang.operators import manifest, profiles, records
 from feedlang.plans.parsing import parsed_lines
-from feedlang.sources.tables import feed_files, landed_lines, lang_codes
+from feedlang.sources.tables import delivery_receipts, feed_files, lang_codes, landed_lines
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,6 +103,31 @@ def landed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.reconcile(landed_lines(spark, folder), feed_files(spark, folder))
 
 
+def truncated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file, whether all bytes sent have landed: tells cut files from miscounted ones."""
+    return manifest.compare_bytes(landed_lines(spark, folder), feed_files(spark, folder), delivery_receipts(spark, folder))
+
+
+# Expected result of truncated_deliveries, in DuckDB SQL over the tables of the same names.
+TRUNCATED_DELIVERIES_SQL = """
+WITH once AS (
+  SELECT DISTINCT delivery_file, line_id, coalesce(strlen(value), 0) + 1 AS size FROM tweet_lines
+), landed AS (
+  SELECT delivery_file, sum(size) AS landed_bytes, count(*) AS lines FROM once GROUP BY delivery_file
+), latest AS (
+  SELECT delivery_file, arg_max(coalesce(line_count, -1), listed_at) AS line_count FROM feed_files GROUP BY delivery_file
+), names AS (
+  SELECT delivery_file FROM landed UNION SELECT delivery_file FROM latest UNION SELECT delivery_file FROM delivery_receipts
+)
+SELECT n.delivery_file, r.sent_bytes, coalesce(l.landed_bytes, 0)::BIGINT AS landed_bytes,
+       coalesce(l.landed_bytes, 0) < r.sent_bytes AS truncated,
+       nullif(f.line_count, -1) = coalesce(l.lines, 0) AS matches
+FROM names n
+LEFT JOIN landed l USING (delivery_file)
+LEFT JOIN latest f USING (delivery_file)
+LEFT JOIN delivery_receipts r USING (delivery_file)
+"""
+
 # Expected result of landed_file_reconciliation, in DuckDB SQL over tables named tweet_lines and feed_files.
 LANDED_FILE_RECONCILIATION_SQL = """
 WITH landed AS (

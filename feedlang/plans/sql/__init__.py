@@ -84,4 +84,5 @@ STATEMENTS = (
     "later_language_numbers",
     "posts_not_deleted",
     "embedded_languages",
+    "full_text_posts",
 )

@@ -36,6 +36,12 @@ FEED_FILES = StructType(
     ]
 )
 
+# The sender's receipt for each delivery file it sent.
+DELIVERY_RECEIPTS = StructType([StructField("delivery_file", StringType()), StructField("sent_bytes", LongType())])
+
+# Languages that people read in some of the posts.
+LANGUAGE_CHECKS = StructType([StructField("line_id", LongType()), StructField("checked_lang", StringType())])
+
 # Language codes the feed uses, with their English names.
 LANG_CODES = StructType(
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlang.operators.manifest import latest_listing
 from feedlang.plans import incremental, parsing
-from feedlang.sources.tables import feed_files
+from feedlang.sources.tables import feed_files, landed_lines
 
 
 def _expected(spark, folder):
@@ -58,3 +58,13 @@ def test_file_closed_again_is_parsed_again(spark, scratch):
         assert incremental.run_once(spark, folder, state) == 1
         assert incremental.run_once(spark, folder, state) == 0
         assert incremental.current_rows(spark, state).count() == count
+
+
+def test_few_files_are_pushed_into_the_scan(spark, odd):
+    names = feed_files(spark, odd).select("delivery_file").distinct().orderBy("delivery_file").limit(3)
+    lines = landed_lines(spark, odd)
+    pushed = incremental.lines_of_files(lines, names, 3)
+    plan = pushed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(delivery_file" in plan
+    joined = incremental.lines_of_files(lines, names, incremental.MAX_PUSHED_FILES + 1)
+    assert Counter(map(tuple, pushed.collect())) == Counter(map(tuple, joined.collect()))

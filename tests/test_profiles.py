@@ -166,3 +166,15 @@ def test_client_names(spark):
     df = spark.createDataFrame(rows, "source STRING")
     got = [r[0] for r in df.select(client_name(F.col("source"))).collect()]
     assert got == ["Poster 3", "web", '<a href="https://apps.example/y"></a>', '<a href="https://apps.example/z">Z</a>\n', None]
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_bytes_sent_and_landed(spark, data_dir, table):
+    folder = f"{data_dir}/{table}"
+    con = duckdb.connect()
+    for name in ("tweet_lines", "feed_files", "delivery_receipts"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    expected = con.execute(profiling.TRUNCATED_DELIVERIES_SQL).fetchall()
+    rows = profiling.truncated_deliveries(spark, folder).collect()
+    assert Counter(map(tuple, rows)) == Counter(expected)
+    assert {True, None} <= {row["truncated"] for row in rows}

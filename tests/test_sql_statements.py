@@ -56,6 +56,7 @@ JOBS = [
     ("indexed_post_languages", feed.stream_index_languages),
     ("later_language_numbers", indexing.reapply_saved_language_index),
     ("posts_not_deleted", deletions.apply_deletion_notices),
+    ("full_text_posts", parsing.parse_full_text),
     ("embedded_languages", profiling.embedded_language_agreement),
 ]
 
