@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ DROPOUT = 0.1
 
 _SIDE_BY_SIDE = 1 << 19
 """Characters of the words whose agendas are worked off side by side."""
+_LONG_WORD = 512
+"""Characters of a word from which on it has an agenda of its own."""
 _PIECE_BYTES = 8 << 20
 _NONE = np.iinfo(np.int32).max
 _PAD = np.iinfo(np.int32).min
@@ -128,6 +132,45 @@ class MergeDropout:
             agenda[line, at], result[line, at] = self._candidates(symbols[line, at], made[before])
         return done, done_sizes, steps
 
+    @cached_property
+    def _merges(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and result of every pair of pieces that merges."""
+        sides = zip((self.pairs >> 32).tolist(), (self.pairs & 0xFFFFFFFF).tolist(), strict=True)
+        return dict(zip(sides, zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+
+    def _segment_long(self, points: np.ndarray, key: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """What ``segment`` leaves of a single word, and the merges carried out, in a time that grows with its length.
+
+        The agenda is a heap, and each piece knows where the ones beside it begin. A candidate is out of date
+        once one of its pieces has become part of another. A merge is known by its new piece and the place of that
+        piece's first character.
+        """
+        pieces = [*self.characters[points].tolist(), None]
+        before, after = list(range(-1, len(points))), list(range(1, len(points) + 2))
+        merges = self._merges
+        pairs = enumerate(zip(pieces[:-2], pieces[1:-1], strict=True))
+        agenda = [(merges[pair][0], at, *pair, merges[pair][1]) for at, pair in pairs if pair in merges]
+        heapify(agenda)
+        done = []
+        while agenda:
+            _, at, left, right, made = heappop(agenda)
+            other = after[at]
+            if pieces[at] != left or pieces[other] != right:
+                continue
+            merge = made << 32 | at
+            if key is not None and self._skipped(key, np.array([merge], np.uint64))[0]:
+                continue
+            done.append(merge)
+            pieces[at], pieces[other] = made, None
+            after[at] = after[other]
+            before[after[at]] = at
+            for place in (before[at], at):
+                pair = (pieces[place], pieces[after[place]]) if place >= 0 else None
+                if pair in merges:
+                    rank, result = merges[pair]
+                    heappush(agenda, (rank, place, *pair, result))
+        return np.array([piece for piece in pieces if piece is not None], np.int32), np.array(done, np.uint64)
+
     def _segment_words(
         self, points: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
@@ -138,7 +181,17 @@ class MergeDropout:
         order = np.argsort(size, kind="stable")
         sizes, flat, steps, at = np.zeros(len(order), np.int64), [np.zeros(0, np.int32)], [], 0
         while at < len(order):
+            if size[order[at]] > _LONG_WORD:
+                row = order[at]
+                own = points[start[row] : start[row] + size[row]]
+                symbols, made = self._segment_long(own, None if keys is None else keys[row : row + 1])
+                flat.append(symbols)
+                sizes[row] = len(symbols)
+                steps.append((np.full(len(made), row), made))
+                at += 1
+                continue
             width = 1 << int(size[order[at]] - 1).bit_length() if size[order[at]] > 16 else -(-int(size[order[at]]) // 4) * 4
+            width = min(width, _LONG_WORD)
             rows = order[at : min(np.searchsorted(size[order], width, side="right"), at + max(1, _SIDE_BY_SIDE // width))]
             place = np.arange(width)
             inside = place < size[rows][:, None]
