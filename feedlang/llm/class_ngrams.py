@@ -65,12 +65,18 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(texts)), words.counts() + 1)
 
 
+def token_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Codes of the tokens of several texts at once, so that a word's occurrences can be counted together."""
+    for piece in pieces(batches, "text", 8 << 20):
+        yield np.concatenate([text_tokens(part.column("text"))[0] for part in pieces(iter([piece]), "text")])
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``key`` and ``times`` of every distinct token of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 8 << 20):
-            keys, times = np.unique(text_tokens(piece.column("text"))[0], return_counts=True)
+        for codes in token_codes(batches):
+            keys, times = np.unique(codes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "times"])
 
     rows = docs.select("text").mapInArrow(count, "key long, times long")
@@ -84,8 +90,8 @@ def count_pairs(docs: DataFrame, words: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, places = shared.value
-        for piece in pieces(batches, "text", 8 << 20):
-            symbols = places[find(keys, text_tokens(piece.column("text"))[0])]
+        for codes in token_codes(batches):
+            symbols = places[find(keys, codes)]
             pairs, times = np.unique(np.roll(symbols, 1) * len(places) + symbols, return_counts=True)
             one, two = (pa.array(side.astype(np.int32)) for side in np.divmod(pairs, len(places)))
             yield pa.RecordBatch.from_arrays([one, two, pa.array(times)], ["one", "two", "times"])
@@ -165,32 +171,31 @@ def classify_others(docs: DataFrame, words: np.ndarray, classes: np.ndarray, ste
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, classes = shared.value
-        for piece in pieces(batches, "text", 8 << 20):
-            codes, _ = text_tokens(piece.column("text"))
+        for codes in token_codes(batches):
             found = find(keys, codes)
             own, at = classes[found], np.flatnonzero(found < 0)
-            others, which = np.unique(codes[at], return_inverse=True)
-            at = at[np.argsort(which, kind="stable")]
-            around = np.stack([own[at - 1], size + own[at + 1]], axis=1).astype(np.uint8)
-            ends = np.append(0, 2 * np.cumsum(np.bincount(which, minlength=len(others)))).astype(np.int32)
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())]
-            near = pa.Array.from_buffers(pa.binary(), len(others), buffers)
-            yield pa.RecordBatch.from_arrays([pa.array(others.view(np.int64)), near], ["key", "near"])
+            around = own[at - 1] * size + own[at + 1]
+            order = np.lexsort([around, codes[at]])
+            key, around = codes[at][order], around[order]
+            first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (around[1:] != around[:-1]))[: len(key)])
+            times = np.diff(first, append=len(key)).astype(np.int64)
+            columns = [pa.array(key[first].view(np.int64)), pa.array(around[first].astype(np.int32)), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "around", "times"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = batch.column("near")
-            values = near.flatten().cast(pa.large_binary())
-            ends = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
-            around = np.frombuffer(values.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-            rows = np.repeat(pc.list_parent_indices(near).to_numpy(), np.diff(ends))
-            table = np.bincount(rows * 2 * size + around, minlength=len(near) * 2 * size).reshape(-1, 2 * size)
+            rows, (around, times) = pc.list_parent_indices(near).to_numpy(), (side.to_numpy() for side in near.flatten().flatten())
+            sides = np.concatenate([around // size, size + around % size]) + np.tile(rows, 2) * 2 * size
+            table = np.bincount(sides, np.tile(times, 2), len(near) * 2 * size).reshape(-1, 2 * size)
             chosen = (table @ weights).argmax(axis=1).astype(np.int32)
-            columns = [batch.column("key"), pa.array(np.bincount(rows, minlength=len(near)) // 2), pa.array(chosen)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "times", "class"])
+            total = np.bincount(rows, times, len(near)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(total), pa.array(chosen)], ["key", "times", "class"])
 
-    rows = docs.select("text").mapInArrow(look_around, "key long, near binary")
-    grouped = rows.groupBy("key").agg(F.collect_list("near").alias("near"))
+    rows = docs.select("text").mapInArrow(look_around, "key long, around int, times long")
+    # A word has at most one row for each two classes around it, however often it occurs.
+    counted = rows.groupBy("key", "around").agg(F.sum("times").alias("times"))
+    grouped = counted.groupBy("key").agg(F.collect_list(F.struct("around", "times")).alias("near"))
     return materialize(grouped.mapInArrow(choose, "key long, times long, class int"), "classes")
 
 

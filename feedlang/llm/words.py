@@ -9,6 +9,7 @@ chance of 2**-64 per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,10 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 
 PIECE_BYTES = 1 << 20
 
+_BLOCK = 1 << 16
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 _BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 
@@ -68,7 +73,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """``data`` with A-Z in lower case."""
-    return data + ((data >= 0x41) & (data <= 0x5A)).astype(np.uint8) * np.uint8(0x20)
+    return _LOWER[data]
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = False) -> Words:
@@ -88,24 +93,38 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _powers(step: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least ``count`` powers of ``step`` and of its inverse; the longest table so far is kept."""
-    if step not in _POWERS or len(_POWERS[step][0]) < count:
-        up = np.full(count, step, np.uint64)
-        down = np.full(count, pow(step, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        _POWERS[step] = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-    return _POWERS[step]
-
-
-def _range_codes(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: int) -> np.ndarray:
-    up, down = _powers(step, 1 << max(16, int(len(values)).bit_length()))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+@lru_cache
+def _powers(step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``_BLOCK`` powers of ``step`` and of its inverse."""
+    up = np.full(_BLOCK, step, np.uint64)
+    down = np.full(_BLOCK, pow(step, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+
+
+def _range_codes(values: np.ndarray, start: np.ndarray, end: np.ndarray, step: int, added: int = 0) -> np.ndarray:
+    """Codes of the ranges of ``values``, each with ``added``; ``start`` and ``end`` must both ascend.
+
+    A code is a difference of prefix sums. These are worked out block by block and only kept where a range begins
+    or ends.
+    """
+    up, down = _powers(step)
+    codes, total, scales = np.zeros(len(start), np.uint64), 0, []
+    for at in range(0, len(values) + 1, _BLOCK):
+        scales.append(pow(step, at, 1 << 64))
+        block = values[at : at + _BLOCK].astype(np.uint64) + np.uint64(added)
+        sums = np.empty(len(block) + 1, np.uint64)
+        sums[0] = total
+        sums[1:] = block * up[: len(block)] * np.uint64(scales[-1])
+        np.cumsum(sums, out=sums)
+        total = sums[-1]
+        ends = slice(*np.searchsorted(end, [at, at + _BLOCK]))
+        codes[ends] += sums[end[ends] - at]
+        starts = slice(*np.searchsorted(start, [at, at + _BLOCK]))
+        codes[starts] -= sums[start[starts] - at]
+    codes *= down[start % _BLOCK]
+    codes *= np.array([pow(scale, -1, 1 << 64) for scale in scales], np.uint64)[start // _BLOCK]
+    return mix(codes + (end - start).astype(np.uint64))
 
 
 def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -118,11 +137,11 @@ def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def word_codes(words: Words) -> np.ndarray:
     """A 64-bit code for each word."""
-    return _range_codes(words.data.astype(np.uint64) + np.uint64(1), words.start, words.end, _BYTE_STEP)
+    return _range_codes(words.data, words.start, words.end, _BYTE_STEP, 1)
 
 
 def run_codes(codes: np.ndarray, start: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-    """Codes of the runs of ``length`` words that begin at the words ``start``."""
+    """Codes of the runs of ``length`` words that begin at the words ``start``; runs' starts and ends must ascend."""
     return _range_codes(codes, start, start + length, _WORD_STEP)
 
 
