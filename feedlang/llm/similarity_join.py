@@ -1,8 +1,9 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
 Similar sets must share a token among the first few of any common order of all tokens. Candidates are the
-pairs that do so under an order that puts frequent shingles last; before the sets are compared in full, they
-must also do so under other orders. Documents with equal sets are one node from the start.
+pairs that do so under an order that puts frequent shingles last. Their first tokens under other orders, which
+have nothing to do with frequency, must then agree as far as similar sets' do. Only pairs that pass every order
+are compared in full. Documents with equal sets are one node from the start.
 
 A group of many similar documents isn't expanded into pairs. Each document is first compared with one
 representative of the documents that it shares rare shingles with. Only pairs whose documents are still in
@@ -18,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlang.llm.components import connected_components
-from feedlang.llm.keys import key_filter, maybe_in
+from feedlang.llm.keys import choose_rows, key_filter, maybe_in
 from feedlang.llm.words import mix, pieces, ranges, run_codes, split_words, word_codes
 from feedlang.storage import materialize
 
@@ -31,7 +32,7 @@ LINK_PERCENT = 85
 COPY_WORDS, COPY_PERCENT = 5, 80
 """Documents that share so many percent of their runs of so many words are near copies."""
 ORDERS = 3
-"""Orders under which a pair must share a token of both prefixes before it is verified."""
+"""Orders whose prefixes must agree before a pair is compared in full: one by frequency, the others hashed."""
 
 TOKENS = "token long, name long, size int, place int, doc_id long"
 """A token of a set, the set's name and size, the token's place in the prefix, and a document with the set."""
@@ -69,37 +70,67 @@ def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return size + (-percent * size // 100) + 1
 
 
-def prefix(codes: np.ndarray, ranks: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first tokens of a set under the order number ``order``: frequent ones last, others as hashed."""
-    keys = mix(codes, order + 2) >> np.uint64(16)
+def prefix(codes: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The first tokens of a set when frequent ones come last, and equally frequent ones as hashed."""
+    keys = mix(codes, 2) >> np.uint64(16)
     keys |= ranks[codes & np.uint64(len(ranks) - 1)].astype(np.uint64) << np.uint64(48)
     return codes[np.argsort(keys)[: prefix_length(len(codes), percent)]]
 
 
-def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """One row per document with its set's name and size, and rows with counts of hashed shingles.
+def hashed_prefix(codes: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """Places, rising, of the first tokens of a set under the hashed order number ``order``.
+
+    Places have 32 bits, so different tokens may share one.
+    """
+    places = (mix(codes, order + 2) >> np.uint64(32)).astype(np.uint32)
+    return np.sort(places)[: prefix_length(len(codes), percent)]
+
+
+def agree(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> bool:
+    """Whether sets with these hashed prefixes can be similar.
+
+    Up to the place where the first of the prefixes ends, all common tokens are in both. After it, the smaller rest
+    may be common at most. A place that two tokens share makes more pairs pass, never fewer.
+    """
+    end = min(a[-1], b[-1])
+    a, b = a[: np.searchsorted(a, end)], b[: np.searchsorted(b, end)]
+    most = int(np.isin(a, b).sum()) + min(size_a - len(a), size_b - len(b))
+    return (100 + percent) * most >= percent * (size_a + size_b)
+
+
+def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per document with its set's name, size and hashed prefixes, and rows with counts of hashed shingles.
 
     The counts are in ``_BLOCKS`` packed blocks per task, in the column ``counts``, which is null in documents' rows.
     """
+    names = ["doc_id", "name", "size", "prefixes", "block", "counts"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.uint32)
         for piece in pieces(batches, "text"):
             sets = shingle_sets(piece.column("text"), size)
             np.add.at(counters, (sets.codes & np.uint64(_COUNTERS - 1)).astype(np.int64), 1)
-            none = pa.nulls(piece.num_rows, pa.int32())
+            own = [sets.codes[start:end] for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)]
+            prefixes = [b"".join(hashed_prefix(codes, order, percent) for order in range(1, ORDERS)) for codes in own]
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sets.names, mask=sets.sizes() == 0), pa.array(sets.sizes()), none, pa.nulls(piece.num_rows, pa.binary())],
-                ["doc_id", "name", "size", "block", "counts"],
+                [
+                    piece.column("doc_id"),
+                    pa.array(sets.names, mask=sets.sizes() == 0),
+                    pa.array(sets.sizes()),
+                    pa.array(prefixes, pa.binary()),
+                    pa.nulls(piece.num_rows, pa.int32()),
+                    pa.nulls(piece.num_rows, pa.binary()),
+                ],
+                names,
             )
         packed = [zlib.compress(part.tobytes(), 1) for part in np.split(counters, _BLOCKS)]
         none = pa.nulls(_BLOCKS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(_BLOCKS), pa.int32()), pa.array(packed, pa.binary())],
-            ["doc_id", "name", "size", "block", "counts"],
+            [none, none, none, pa.nulls(_BLOCKS, pa.binary()), pa.array(range(_BLOCKS), pa.int32()), pa.array(packed, pa.binary())],
+            names,
         )
 
-    schema = "doc_id long, name long, size long, block int, counts binary"
+    schema = "doc_id long, name long, size long, prefixes binary, block int, counts binary"
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
@@ -115,17 +146,14 @@ def frequency_ranks(described: DataFrame) -> np.ndarray:
             for block, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 part = np.frombuffer(zlib.decompress(counts), np.uint32)
                 total[block] = total.get(block, 0) + part.astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(total.keys(), pa.int32()), pa.array([part.tobytes() for part in total.values()], pa.binary())],
-            ["block", "counts"],
-        )
+        ranks = [np.round(64 * np.log2(1 + part)).astype(np.uint16).tobytes() for part in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int32()), pa.array(ranks, pa.binary())], ["block", "ranks"])
 
     blocks = described.where("block is not null").select("block", "counts").repartition(_BLOCKS // 4, "block")
-    rows = blocks.mapInArrow(add, "block int, counts binary").collect()
-    counts = np.zeros(_COUNTERS, np.int64).reshape(_BLOCKS, -1)
-    for row in rows:
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return np.round(64 * np.log2(1 + counts.reshape(-1))).astype(np.uint16)
+    ranks = np.zeros((_BLOCKS, _COUNTERS // _BLOCKS), np.uint16)
+    for row in blocks.mapInArrow(add, "block int, ranks binary").toLocalIterator():
+        ranks[row["block"]] = np.frombuffer(row["ranks"], np.uint16)
+    return ranks.reshape(-1)
 
 
 def prefix_tokens(
@@ -137,7 +165,7 @@ def prefix_tokens(
         for piece in pieces(batches, "text"):
             sets = shingle_sets(piece.column("text"), size)
             parts = [
-                prefix(sets.codes[start:end], ranks.value, 0, percent) if end > start else sets.codes[:0]
+                prefix(sets.codes[start:end], ranks.value, percent) if end > start else sets.codes[:0]
                 for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)
             ]
             lengths = np.array([len(part) for part in parts])
@@ -167,22 +195,49 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def filter_pairs(pairs: DataFrame, described: DataFrame, reps: DataFrame, percent: int) -> DataFrame:
+    """Of the ``pairs`` (a, b) of set names, those that can be similar by their prefixes under every hashed order."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(name).to_pylist() for name in ("prefixes_a", "prefixes_b", "size_a", "size_b")), strict=True)
+            passed = []
+            for one, other, *sizes in rows:
+                x, y = (np.frombuffer(side, np.uint32).reshape(ORDERS - 1, -1) for side in (one, other))
+                passed.append(all(agree(a, b, *sizes, percent) for a, b in zip(x, y, strict=True)))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    rows = described.where("name is not null").select("doc_id", "name", "size", "prefixes")
+    sets = materialize(choose_rows(rows, "doc_id", _documents_of(pairs, reps)).drop("doc_id"), "prefixes")
+    both = pairs.join(sets.toDF("a", "size_a", "prefixes_a"), "a").join(sets.toDF("b", "size_b", "prefixes_b"), "b")
+    return materialize(both.mapInArrow(choose, "a long, b long"), "pairs")
+
+
+def _documents_of(pairs: DataFrame, reps: DataFrame) -> Broadcast:
+    """A filter for the documents that stand for the sets in ``pairs``, null ids as 0.
+
+    The few other documents that it lets through repeat a set or find no pair, which changes no link.
+    """
+    needed = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
+    return key_filter(needed.join(reps, "name").select(F.coalesce("doc_id", F.lit(0))))
+
+
 def verify(
-    pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast | None
+    pairs: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, described: DataFrame | None
 ) -> DataFrame:
     """Of the ``pairs`` (a, b) of set names, those that are similar. ``reps`` has a document for each set.
 
-    With ``ranks``, sets are compared in full only if they share a token of their prefixes under every order.
+    With ``described``, only pairs that pass the hashed orders are compared in full.
     """
     pairs = materialize(pairs, "pairs")
-    needed = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    wanted = key_filter(needed.join(reps, "name").select("doc_id"))
+    if described is not None:
+        pairs = filter_pairs(pairs, described, reps, percent)
+    wanted = _documents_of(pairs, reps)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            found = maybe_in(wanted.value, ids.fill_null(0).to_numpy()) | ids.is_null().to_numpy(zero_copy_only=False)
-            chosen = batch.filter(pa.array(found))
+            chosen = batch.filter(pa.array(maybe_in(wanted.value, ids.fill_null(0).to_numpy())))
             for piece in pieces(iter([chosen]), "text"):
                 sets = shingle_sets(piece.column("text"), size)
                 codes = [sets.codes[start:end].tobytes() for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)]
@@ -193,46 +248,39 @@ def verify(
             similar = []
             for one, other in zip(batch.column("codes_a"), batch.column("codes_b"), strict=True):
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
-                likely = ranks is None or all(
-                    np.isin(prefix(x, ranks.value, order, percent), prefix(y, ranks.value, order, percent)).any()
-                    for order in range(1, ORDERS)
-                )
-                common = len(np.intersect1d(x, y, assume_unique=True)) if likely else 0
+                common = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    loaded = docs.select("doc_id", "text").mapInArrow(load, "name long, codes binary")
-    sets = materialize(loaded.join(needed, "name", "left_semi").dropDuplicates(["name"]), "sets")
+    sets = materialize(docs.select("doc_id", "text").mapInArrow(load, "name long, codes binary"), "sets")
     both = pairs.join(sets.toDF("a", "codes_a"), "a").join(sets.toDF("b", "codes_b"), "b")
     return materialize(both.mapInArrow(compare, "a long, b long"), "links")
 
 
 def link_groups(
-    tokens: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, ranks: Broadcast | None = None
+    tokens: DataFrame, docs: DataFrame, reps: DataFrame, size: int, percent: int, described: DataFrame | None = None
 ) -> DataFrame:
     """Components (node, root) of the sets that are similar and share a token in ``tokens``.
 
     The representative of a token is its document with the smallest id: copies are likelier to come later.
     """
-    first = F.min(F.struct("doc_id", "name", "size", "place")).alias("p")
-    pivots = tokens.groupBy("token").agg(first, F.min("name").alias("least"), F.max("name").alias("most"))
-    pivots = pivots.where("least < most").select("token", "p.*")
+    own = F.struct("doc_id", "name", "size", "place")
+    same = Window.partitionBy("token")
     stars = (
-        tokens.alias("x")
-        .join(pivots.alias("y"), "token")
+        tokens.select(own.alias("x"), F.min(own).over(same).alias("y"))
         .where((F.col("x.name") != F.col("y.name")) & may_link("x", "y", percent))
         .groupBy(F.col("x.name").alias("a"), F.col("y.name").alias("b"))
         .count()
         .groupBy("a")
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
-    links = verify(stars, docs, reps, size, percent, ranks)
+    links = verify(stars, docs, reps, size, percent, described)
 
     roots = connected_components(links)
     placed = tokens.join(roots.withColumnRenamed("node", "name"), "name", "left")
     placed = placed.withColumn("root", F.coalesce("root", "name"))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = materialize(placed.join(mixed, "token", "left_semi"), "tokens")
+    ends = {"low": F.min("root").over(same), "high": F.max("root").over(same)}
+    placed = materialize(placed.withColumns(ends).where("low < high").drop("low", "high"), "tokens")
     rest = (
         placed.alias("x")
         .join(placed.alias("y"), "token")
@@ -240,7 +288,7 @@ def link_groups(
         .select(F.col("x.name").alias("a"), F.col("y.name").alias("b"))
         .distinct()
     )
-    return connected_components(links.union(verify(rest, docs, reps, size, percent, ranks)))
+    return connected_components(links.union(verify(rest, docs, reps, size, percent, described)))
 
 
 def smallest_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -259,13 +307,13 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LI
     Two documents are linked when they share at least ``percent`` percent of all their shingles. One without
     words is linked with nothing. A null ``doc_id`` is the smallest only where no other is.
     """
-    described = materialize(describe_sets(docs, size), "described")
+    described = materialize(describe_sets(docs, size, percent), "described")
     ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(described))
     members = described.where("block is null").select("doc_id", "name", "size")
     reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     shared = shared_tokens(prefix_tokens(docs, size, percent, ranks))
     tokens = prefix_tokens(docs, size, percent, ranks, key_filter(shared))
-    roots = link_groups(materialize(distinct_tokens(tokens), "tokens"), docs, reps, size, percent, ranks)
+    roots = link_groups(materialize(distinct_tokens(tokens), "tokens"), docs, reps, size, percent, described)
     return smallest_ids(members, roots).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
