@@ -18,28 +18,54 @@ from typing import IO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlang.llm.files import read_files, write_files
-from feedlang.llm.words import pieces
+from feedlang.llm.words import pieces, ranges, text_bytes
+from feedlang.storage import materialize
 
 END_ID = 0
-CACHED_WORDS = 1_000_000
-"""Words whose ids a worker remembers; when it has met so many, it starts anew."""
+CACHED_SEGMENTS = 1_000_000
+"""Segments whose ids a worker remembers; when it has met so many, it starts anew."""
 
+_CACHED_IDS = 1 << 23
 _PIECE_BYTES = 4 << 20
 _NULL_KEY = np.iinfo(np.int64).min
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 """Byte lengths of the four ids behind each control byte."""
 
+_WHITE = np.zeros(256, bool)
+_WHITE[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
+_WIDE_WHITE = [int.from_bytes(char.encode()) for char in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000"]
+_WIDE_WHITE += [int.from_bytes(chr(code).encode()) for code in range(0x2000, 0x200B)]
+"""White space beyond ASCII, as the numbers that its UTF-8 bytes make."""
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE of the tokenizers library, remembering words it has met.
 
-    Such a tokenizer cuts a text before every single space that stands between other characters, so a word
-    with the space before it has the same ids alone as in the text. Texts with a space next to other white
-    space go through the library whole.
+def _wide_white(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space of two or three bytes begins at the places ``at`` of ``data``."""
+    known = (at >= 0) & (at < len(data) - 1)
+    first, second, third = (data[np.clip(at + n, 0, len(data) - 1)].astype(np.int32) for n in range(3))
+    two = first << 8 | second
+    return known & (np.isin(two, _WIDE_WHITE) | np.isin(two << 8 | third, _WIDE_WHITE))
+
+
+def single_spaces(data: np.ndarray) -> np.ndarray:
+    """Places of the spaces in UTF-8 text that stand between two characters other than white space."""
+    at = np.flatnonzero(data[1:-1] == 0x20) + 1
+    at = at[~(_WHITE[data[at - 1]] | _WHITE[data[at + 1]])]
+    beyond = np.flatnonzero((data[at - 1] | data[at + 1]) >= 0x80)
+    near = at[beyond]
+    white = _wide_white(data, near + 1) | _wide_white(data, near - 2) | _wide_white(data, near - 3)
+    return np.delete(at, beyond[white])
+
+
+class TextEncoder:
+    """Encodes texts with a byte-level BPE of the tokenizers library, remembering segments it has met.
+
+    Such a tokenizer always cuts a text before a single space that stands between other characters. So a text is
+    cut there, each distinct segment is encoded once, and the texts' ids are put together from those of the segments.
     """
 
     def __init__(self, definition: str):
@@ -47,65 +73,106 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes | None] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.dtype = np.dtype("<u2" if len(self.opens) <= 1 << 16 else "<u4")
+        self._forget()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        """Remember only the end id, as if it were segment 0."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.array([END_ID], self.dtype), np.array([0, 1])
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in encoded]
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word with a space before it, which only a word's first token holds."""
-        for at in range(0, len(words), 2000):
-            ids = np.frombuffer(self._encode([" " + " ".join(words[at : at + 2000])])[0], "<u4")
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            yield from (data[start:end] for start, end in zip(cuts[:-1], cuts[1:], strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit numbers."""
-        split = [text.split(" ") for text in texts]
-        firsts = self._encode([words[0] for words in split])
-        words = set().union(*(words[1:] for words in split))
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = words
-        alone = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(alone, self._encode_words(alone), strict=True))
-        encoded = []
-        for text, first, words in zip(texts, firsts, split, strict=True):
-            ids = list(map(self.known.__getitem__, words[1:]))
-            whole = None in ids or len(ids) and words[0][-1:].isspace()
-            encoded.append(self._encode([text])[0] if whole else first + b"".join(ids))
-        return encoded
+        return [np.array(one.ids, self.dtype) for one in encoded]
+
+    def _learn(self, segments: list[str]) -> None:
+        """Remember the ids of new ``segments``.
+
+        Of a segment whose only space is its first character, the first token alone holds a space, so many such
+        segments are encoded as one text.
+        """
+        plain = [segment for segment in segments if segment[0] == " " and segment.count(" ") == 1]
+        others = [segment for segment in segments if segment[0] != " " or segment.count(" ") > 1]
+        ids, lengths = [self.ids], [np.diff(self.ends)]
+        for at in range(0, len(plain), 2000):
+            found = self._encode(["".join(plain[at : at + 2000])])[0]
+            ids.append(found)
+            lengths.append(np.diff(np.flatnonzero(self.opens[found]), append=len(found)))
+        alone = self._encode(others)
+        ids += alone
+        lengths.append(np.array([len(own) for own in alone], np.int64))
+        self.known.update(zip(plain + others, range(len(self.ends) - 1, len(self.ends) - 1 + len(segments)), strict=True))
+        self.ids, self.ends = np.concatenate(ids), np.cumsum(np.concatenate([[0], *lengths]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` (null: empty), each text's followed by the end id, and how many each text has."""
+        data, offsets = text_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[single_spaces(data)] = cut[offsets] = True
+        bounds = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        segments = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter((self.known.get(segment, 0) for segment in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(numbers == 0)
+        if len(self.known) + len(new) > CACHED_SEGMENTS or len(self.ids) > _CACHED_IDS:
+            self._forget()
+            new = np.arange(len(distinct))
+        if len(new):
+            self._learn([distinct[place] for place in new])
+            numbers[new] = [self.known[distinct[place]] for place in new]
+        upto = np.searchsorted(bounds, offsets[1:])
+        chosen = np.insert(numbers[segments.indices.to_numpy()], upto, 0)
+        lengths = np.diff(self.ends)[chosen]
+        ends = np.cumsum(lengths)[upto + np.arange(len(upto))]
+        return self.ids[ranges(self.ends[chosen], lengths)], np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
+def text_encoder(definition: str) -> TextEncoder:
     """The encoder that all tasks of a worker share."""
-    return WordEncoder(definition)
+    return TextEncoder(definition)
+
 
+def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
+    """Write ``doc_id`` and ``ids`` of all ``docs``: two bytes for each id, or four if the vocabulary needs them.
 
-def frequency_order(docs: DataFrame, definition: str) -> np.ndarray:
-    """All ids of the texts of ``docs`` and the end id, the most frequent first: at most the whole vocabulary."""
+    Each document's ids end with the end id; a null text has no others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = word_encoder(shared.value), np.zeros(END_ID + 1, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(shared.value)
         for piece in pieces(batches, "text", _PIECE_BYTES):
-            ids = b"".join(encoder.encode([text or "" for text in piece.column("text").to_pylist()]))
-            seen = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            ids, counts = encoder.encode(piece.column("text"))
+            offsets = np.concatenate([[0], np.cumsum(counts)]) * encoder.dtype.itemsize
+            buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
+            binary = pa.Array.from_buffers(pa.binary(), piece.num_rows, buffers)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), binary], ["doc_id", "ids"])
+
+    return materialize(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary"), "encoded")
+
+
+def _all_ids(binary: pa.Array, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(binary.to_pylist()), dtype)
+
+
+def frequency_order(encoded: DataFrame, dtype: np.dtype) -> np.ndarray:
+    """All ids in ``encoded``, the most frequent first: at most the whole vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for piece in pieces(batches, "ids", _PIECE_BYTES):
+            seen = np.bincount(_all_ids(piece.column("ids"), dtype), minlength=len(total))
             seen[: len(total)] += total
-            seen[END_ID] += piece.num_rows
             total = seen
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "times"])
 
-    counts = docs.select("text").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
+    counts = encoded.select("ids").mapInArrow(count, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
     rows = counts.toPandas().sort_values(["times", "id"], ascending=[False, True])
     return rows["id"].to_numpy(np.uint32)
 
@@ -128,27 +195,27 @@ def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return ranks.reshape(-1).view("<u4")
 
 
-def write_token_files(docs: DataFrame, definition: str, order: np.ndarray) -> DataFrame:
-    """Encode ``docs``, write them in ascending ``doc_id`` order, and return the list of files.
+def write_token_files(docs: DataFrame, definition: str) -> tuple[DataFrame, np.ndarray]:
+    """Encode ``docs`` and write them in ascending ``doc_id`` order.
 
-    Each document's ids end with the end id; a null text has no others.
+    Returns the list of files, and all ids in the order of their ranks.
     """
+    encoded, dtype = encode_texts(docs, definition), text_encoder(definition).dtype
+    order = frequency_order(encoded, dtype)
     rank = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
     rank[order] = np.arange(len(order))
-    shared = docs.sparkSession.sparkContext.broadcast((definition, rank))
+    shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
-        encoder, end = word_encoder(shared.value[0]), np.array([END_ID], "<u4").tobytes()
-        for piece in pieces(batches, "text", _PIECE_BYTES):
-            ids = encoder.encode([text or "" for text in piece.column("text").to_pylist()])
-            counts = np.array([len(own) // 4 + 1 for own in ids], "<i8")
+        for piece in pieces(batches, "ids", _PIECE_BYTES):
+            counts = pc.binary_length(piece.column("ids")).to_numpy().astype("<i8") // dtype.itemsize
             keys = piece.column("doc_id").fill_null(int(_NULL_KEY)).to_numpy().astype("<i8")
-            control, data = pack(shared.value[1][np.frombuffer(end.join([*ids, b""]), "<u4")])
-            head = np.array([len(ids), counts.sum(), len(data)], "<i8")
+            control, data = pack(shared.value[_all_ids(piece.column("ids"), dtype)])
+            head = np.array([piece.num_rows, counts.sum(), len(data)], "<i8")
             yield b"".join(part.tobytes() for part in (head, keys, counts, control, data)), int(counts.sum())
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return write_files(ordered, "token-ids", ".ids", blocks)
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return write_files(ordered, "token-ids", ".ids", blocks), order
 
 
 def read_token_files(files: DataFrame, order: np.ndarray) -> DataFrame:
@@ -183,8 +250,7 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    order = frequency_order(docs, definition)
-    return read_token_files(write_token_files(docs, definition, order), order).select(
+    return read_token_files(*write_token_files(docs, definition)).select(
         "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -233,16 +233,30 @@ def test_token_files_hold_the_ids_in_order(docs, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
     library, start = Tokenizer.from_str(definition), 0
-    order = token_files.frequency_order(docs, definition)
-    rows = token_files.read_token_files(token_files.write_token_files(docs, definition, order), order).collect()
+    rows = token_files.read_token_files(*token_files.write_token_files(docs, definition)).collect()
     for row, text in zip(sorted(rows, key=lambda row: row["doc_id"]), made_up_texts(), strict=True):
         ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert (row["start"], ids) == (start, [*library.encode(text or "", add_special_tokens=False).ids, 0])
         start += len(ids)
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, 3], np.uint32)
     assert token_files.unpack(*token_files.pack(ranks), len(ranks)).tolist() == ranks.tolist()
-    order = token_files.frequency_order(empty, definition)
-    assert token_files.read_token_files(token_files.write_token_files(empty, definition, order), order).count() == 0
+    assert token_files.read_token_files(*token_files.write_token_files(empty, definition)).count() == 0
+
+
+def test_texts_cut_at_single_spaces_have_the_ids_of_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    draw, library = random.Random(3), Tokenizer.from_str(definition)
+    parts = [*"  \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000ab1.'éß日、’—", "word", "'s", " the", "<|endoftext|>", "👍🏽"]
+    texts = ["".join(draw.choices(parts, k=draw.choice([0, 1, 2, 5, 40]))) for _ in range(4000)]
+    monkeypatch.setattr(token_files, "CACHED_SEGMENTS", 3000)
+    encoder = token_files.TextEncoder(definition)
+    for at in range(0, len(texts), 500):
+        ids, counts = encoder.encode(pa.array([None, *texts[at : at + 500]]))
+        found = [own.tolist() for own in np.split(ids, np.cumsum(counts))[:-1]]
+        assert found == [[0], *([*library.encode(text, add_special_tokens=False).ids, 0] for text in texts[at : at + 500])]
 
 
 def test_archives_hold_each_payload_once(spark):
