@@ -18,7 +18,7 @@ from typing import IO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,24 +140,26 @@ def text_encoder(definition: str) -> TextEncoder:
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """Write ``doc_id`` and ``ids`` of all ``docs``: two bytes for each id, or four if the vocabulary needs them.
 
-    Each document's ids end with the end id; a null text has no others.
+    Each document's ids end with the end id; a null text has no others. They are compressed, which also makes the
+    shuffle that orders them smaller.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(shared.value)
+        encoder, packer = text_encoder(shared.value), zstandard.ZstdCompressor(level=1)
         for piece in pieces(batches, "text", _PIECE_BYTES):
             ids, counts = encoder.encode(piece.column("text"))
-            offsets = np.concatenate([[0], np.cumsum(counts)]) * encoder.dtype.itemsize
-            buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)]
-            binary = pa.Array.from_buffers(pa.binary(), piece.num_rows, buffers)
+            binary = pa.array([packer.compress(own) for own in np.split(ids, np.cumsum(counts)[:-1])], pa.binary())
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), binary], ["doc_id", "ids"])
 
     return materialize(docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary"), "encoded")
 
 
-def _all_ids(binary: pa.Array, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(binary.to_pylist()), dtype)
+def _unpacked(binary: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents, and how many each has."""
+    unpacker = zstandard.ZstdDecompressor()
+    documents = [unpacker.decompress(own) for own in binary.to_pylist()]
+    return np.frombuffer(b"".join(documents), dtype), np.array([len(own) // dtype.itemsize for own in documents], "<i8")
 
 
 def frequency_order(encoded: DataFrame, dtype: np.dtype) -> np.ndarray:
@@ -166,7 +168,7 @@ def frequency_order(encoded: DataFrame, dtype: np.dtype) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for piece in pieces(batches, "ids", _PIECE_BYTES):
-            seen = np.bincount(_all_ids(piece.column("ids"), dtype), minlength=len(total))
+            seen = np.bincount(_unpacked(piece.column("ids"), dtype)[0], minlength=len(total))
             seen[: len(total)] += total
             total = seen
         found = np.flatnonzero(total)
@@ -208,9 +210,9 @@ def write_token_files(docs: DataFrame, definition: str) -> tuple[DataFrame, np.n
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
         for piece in pieces(batches, "ids", _PIECE_BYTES):
-            counts = pc.binary_length(piece.column("ids")).to_numpy().astype("<i8") // dtype.itemsize
+            ids, counts = _unpacked(piece.column("ids"), dtype)
             keys = piece.column("doc_id").fill_null(int(_NULL_KEY)).to_numpy().astype("<i8")
-            control, data = pack(shared.value[_all_ids(piece.column("ids"), dtype)])
+            control, data = pack(shared.value[ids])
             head = np.array([piece.num_rows, counts.sum(), len(data)], "<i8")
             yield b"".join(part.tobytes() for part in (head, keys, counts, control, data)), int(counts.sum())
 
