@@ -41,16 +41,20 @@ def window_anchors(words: Words, codes: np.ndarray, window: int, anchor: int) ->
     return starts, least[starts]
 
 
-def _only(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(pa.array(maybe_in(wanted.value, batch.column("doc_id").to_numpy())))
+def _chosen(batches: Iterator[pa.RecordBatch], wanted: Broadcast, found: bool = True) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``doc_id`` may be in the set of ``wanted``, or all others, in pieces, so that no batch is copied whole."""
+    for piece in pieces(batches, "text"):
+        ids = piece.column("doc_id")
+        known = maybe_in(wanted.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
+        if (known == found).any():
+            yield piece.filter(pa.array(known == found))
 
 
 def anchors(docs: DataFrame, firsts: Broadcast, window: int) -> DataFrame:
     """The anchors of each document's windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(_only(batches, firsts), "text"):
+        for piece in _chosen(batches, firsts):
             words = split_words(piece.column("text"))
             starts, keys = window_anchors(words, word_codes(words), window, min(ANCHOR, window))
             owner = words.owner()[starts]
@@ -66,7 +70,7 @@ def windows(docs: DataFrame, firsts: Broadcast, shared: Broadcast, window: int)
     """The windows of each document whose anchors may be shared, with their first words' positions."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(_only(batches, firsts), "text"):
+        for piece in _chosen(batches, firsts):
             words = split_words(piece.column("text"))
             codes = word_codes(words)
             starts, keys = window_anchors(words, codes, window, min(ANCHOR, window))
@@ -141,20 +145,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             [*(piece.column(name) for name in columns), *added], [*columns, "n_words", "n_removed", "kept"]
         )
 
-    def split(keep_touched: bool):
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column("doc_id")
-                known = maybe_in(touched.value, ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
-                chosen = batch.filter(pa.array(known == keep_touched))
-                if keep_touched:
-                    yield chosen
-                    continue
-                for piece in pieces(iter([chosen]), "text"):
-                    words = split_words(piece.column("text"))
-                    yield finish(piece, words, np.zeros(len(words.start), bool))
-
-        return choose
+    def keep_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _chosen(batches, touched, found=False):
+            words = split_words(piece.column("text"))
+            yield finish(piece, words, np.zeros(len(words.start), bool))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -174,8 +168,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield finish(piece, words, removed)
 
     listed = repeats.select("doc_id", F.col("starts").alias("_starts"), F.lit(True).alias("_listed"))
-    changed = docs.mapInArrow(split(True), docs.schema).join(listed, "doc_id", "left").select(*columns, "_starts", "_listed")
-    return docs.mapInArrow(split(False), schema).union(changed.mapInArrow(cut, schema))
+    changed = docs.mapInArrow(lambda batches: _chosen(batches, touched), docs.schema).join(listed, "doc_id", "left")
+    changed = changed.select(*columns, "_starts", "_listed").mapInArrow(cut, schema)
+    return docs.mapInArrow(keep_whole, schema).union(changed)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
