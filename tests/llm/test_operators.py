@@ -4,8 +4,10 @@ import gzip
 import hashlib
 import io
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +179,15 @@ def test_language_model_probabilities_sum_to_one(docs, empty):
     assert all(row["n_known"] == 0 for row in class_ngrams.score_texts(docs, model, vocabulary).collect())
 
 
+def test_base_scores_are_those_of_counted_tokens(docs):
+    tokens = [[*words(text, lower=True), None] for text in made_up_texts()]
+    times = Counter(itertools.chain.from_iterable(tokens))
+    total = times.total() + 0.1 * (len(times) + 1)
+    expected = [sum(math.log10((times[token] + 0.1) / total) for token in own) for own in tokens]
+    rows = class_ngrams.score_texts(docs, *class_ngrams.train(docs)).orderBy("doc_id").collect()
+    assert [row["base_score"] for row in rows] == pytest.approx(expected, rel=1e-9)
+
+
 def test_rare_words_are_told_apart_by_their_neighbours(spark, monkeypatch):
     """The exchange has the 53 frequent tokens; 150 other words occur twice, each always after the same one of two words."""
     monkeypatch.setattr(class_ngrams, "CLASSED_WORDS", 53)
