@@ -18,12 +18,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlang.plans import classification, deletions, evaluation, incremental, indexing, languages, parsing, profiling, text_features
+from feedlang.plans import (
+    classification,
+    deletions,
+    evaluation,
+    incremental,
+    indexing,
+    languages,
+    parsing,
+    profiling,
+    recovery,
+    retraining,
+    text_features,
+    threads,
+)
 from feedlang.streaming import feed
 
-_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, deletions, languages, feed)
+_MODULES = (parsing, indexing, profiling, text_features, evaluation, classification, incremental, deletions, languages, recovery, retraining, threads, feed)
 # Helpers in those modules that take (spark, folder) but are building blocks, not jobs.
-_NOT_JOBS = {"parsed_lines", "labelled", "length_scored", "routed_table", "route_and_write", "current_rows", "run_once", "committed_log", "saved_language_model", "parse_text_files"}
+_NOT_JOBS = {"parsed_lines", "labelled", "length_scored", "routed_table", "route_and_write", "current_rows", "run_once", "committed_log", "saved_language_model", "model_of_earlier_posts", "parse_text_files"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

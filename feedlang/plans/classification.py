@@ -19,6 +19,7 @@ from feedlang.functions.labels import language_label
 from feedlang.functions.time import utc_instant
 from feedlang.operators import evaluation, features, records, training
 from feedlang.operators.records import labeled_examples
+from feedlang.operators.saved_models import load_model
 from feedlang.plans.parsing import parsed_lines
 from feedlang.sources.tables import landed_lines, language_checks, read_table
 from feedlang.storage import fresh_folder, is_written, materialize, write_table
@@ -46,7 +47,8 @@ def keyed_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return training.keyed_split(_labelled(spark, folder))
 
 
-def _scored_auc(scored: DataFrame) -> float:
+def scored_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of rows that a model has scored."""
     # The evaluator sorts the scores in several passes; two small columns are written once for them.
     probs = materialize(training.class_probabilities(scored).select("prob_es", "label"), "test-scores")
     return evaluation.roc_auc(probs, "prob_es", "label")
@@ -69,7 +71,7 @@ def train_language_classifier(spark: SparkSession, folder: str, seed: int = trai
     auc = 0.0
     if n.get("train"):
         model = fit_on(split.filter(F.col("split") == "train"))
-        auc = _scored_auc(model.transform(split.filter(F.col("split") == "test")))
+        auc = scored_auc(model.transform(split.filter(F.col("split") == "test")))
     schema = StructType(
         [
             StructField("n_examples", LongType()),
@@ -89,13 +91,26 @@ def _keyed_model(spark: SparkSession, folder: str, keep_text: bool = False):
     return examples, model
 
 
+def text_model(model: PipelineModel) -> PipelineModel:
+    """``model``, which scores hashed term counts, with the stages before it that make them from text."""
+    return PipelineModel(training.language_pipeline().getStages()[:2] + model.stages)
+
+
 def saved_language_model(spark: SparkSession, folder: str, path: str) -> PipelineModel:
-    """The model at ``path``, which scores raw text. If there is none yet, it is fitted on the keyed training
+    """The model in use at ``path``, which scores raw text. If there is none yet, it is fitted on the keyed training
     rows and saved there first."""
     if not is_written(spark, path):
         _, model = _keyed_model(spark, folder)
-        PipelineModel(training.language_pipeline().getStages()[:2] + model.stages).write().save(path)
-    return PipelineModel.load(path)
+        text_model(model).write().save(path)
+    return existing_language_model(spark, path)
+
+
+def existing_language_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model in use at ``path``; fails if there is none."""
+    model = load_model(spark, path)
+    if model is None:
+        raise FileNotFoundError(f"there is no saved model at {path}")
+    return model
 
 
 def fit_language_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +160,7 @@ def score_later_lines(spark: SparkSession, folder: str, cutoff: str = DEFAULT_SC
     dated = materialize(term_counts(dated).drop("text"), "dated-examples")
     n = {r["split"]: r["count"] for r in dated.groupBy("split").count().collect()}
     model = fit_on(dated.filter(F.col("split") == "train"))
-    auc = _scored_auc(model.transform(dated.filter(F.col("split") == "test")))
+    auc = scored_auc(model.transform(dated.filter(F.col("split") == "test")))
     schema = StructType(
         [StructField("n_train", LongType()), StructField("n_test", LongType()), StructField("auc", DoubleType())]
     )
@@ -161,7 +176,7 @@ def cross_validated_auc(spark: SparkSession, folder: str, folds: int = 3) -> Dat
     rows = []
     for k in range(folds):
         model = fit_on(examples.filter(F.col("fold") != k))
-        auc = _scored_auc(model.transform(examples.filter(F.col("fold") == k)))
+        auc = scored_auc(model.transform(examples.filter(F.col("fold") == k)))
         rows.append((k, total - sizes.get(k, 0), sizes.get(k, 0), auc))
     schema = StructType(
         [
@@ -194,7 +209,7 @@ def tune_buckets_and_trees(
         test = featured.filter(F.col("split") == "test")
         for t in trees:
             forest = training.forest_estimator(num_trees=t).fit(train)
-            rows.append((b, t, _scored_auc(forest.transform(test))))
+            rows.append((b, t, scored_auc(forest.transform(test))))
     schema = StructType(
         [StructField("num_buckets", IntegerType()), StructField("num_trees", IntegerType()), StructField("auc", DoubleType())]
     )
@@ -221,9 +236,7 @@ def score_with_existing_model(spark: SparkSession, folder: str, model_path: str,
     Nothing is learned and no label is needed; without a saved model the job fails before it reads a post.
     Writes and returns ``line_id, prob_es, prediction``.
     """
-    if not is_written(spark, model_path):
-        raise FileNotFoundError(f"there is no saved model at {model_path}")
-    model = PipelineModel.load(model_path)
+    model = existing_language_model(spark, model_path)
     posts = parsed_lines(spark, folder, languages=None).select("line_id", F.col("tweet").alias("text"))
     scored = training.class_probabilities(model.transform(posts)).select("line_id", "prob_es")
     decided = scored.withColumn("prediction", (F.col("prob_es") > 0.5).cast("double"))
@@ -272,7 +285,7 @@ def classify_documents_language(spark: SparkSession, folder: str) -> DataFrame:
     split = materialize(split, "document-examples")
     n = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     model = fit_on(split.filter(F.col("split") == "train"))
-    auc = _scored_auc(model.transform(split.filter(F.col("split") == "test")))
+    auc = scored_auc(model.transform(split.filter(F.col("split") == "test")))
     out = StructType(
         [StructField("n_train", LongType()), StructField("n_test", LongType()), StructField("auc", DoubleType())]
     )

@@ -85,4 +85,6 @@ STATEMENTS = (
     "posts_not_deleted",
     "embedded_languages",
     "full_text_posts",
+    "reply_threads",
+    "recovered_posts",
 )

@@ -8,7 +8,18 @@ from collections import Counter
 import duckdb
 import pytest
 
-from feedlang.plans import classification, deletions, evaluation, incremental, indexing, parsing, profiling, text_features
+from feedlang.plans import (
+    classification,
+    deletions,
+    evaluation,
+    incremental,
+    indexing,
+    parsing,
+    profiling,
+    recovery,
+    text_features,
+    threads,
+)
 from feedlang.plans.sql import statement
 from feedlang.streaming import feed
 
@@ -58,6 +69,8 @@ JOBS = [
     ("posts_not_deleted", deletions.apply_deletion_notices),
     ("full_text_posts", parsing.parse_full_text),
     ("embedded_languages", profiling.embedded_language_agreement),
+    ("reply_threads", threads.link_reply_threads),
+    ("recovered_posts", recovery.recover_embedded_posts),
 ]
 
 
