@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedlang.llm.components import connected_components
 from feedlang.llm.keys import choose_rows, key_filter, maybe_in
+from feedlang.llm.packing import pack, text_lengths, unpack
 from feedlang.llm.words import mix, pieces, ranges, run_codes, split_words, word_codes
 from feedlang.storage import materialize
 
@@ -239,21 +240,23 @@ def verify(
             ids = batch.column("doc_id")
             chosen = batch.filter(pa.array(maybe_in(wanted.value, ids.fill_null(0).to_numpy())))
             for piece in pieces(iter([chosen]), "text"):
-                sets = shingle_sets(piece.column("text"), size)
-                codes = [sets.codes[start:end].tobytes() for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(sets.names), pa.array(codes, pa.binary())], ["name", "codes"])
+                names = shingle_sets(piece.column("text"), size).names
+                yield pa.RecordBatch.from_arrays([pa.array(names), pack(piece.column("text"))], ["name", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for piece in pieces(batches, "packed_a", lengths=text_lengths):
+            known = pa.concat_arrays([piece.column("packed_a"), piece.column("packed_b")]).dictionary_encode()
+            sets = shingle_sets(unpack(known.dictionary), size)
             similar = []
-            for one, other in zip(batch.column("codes_a"), batch.column("codes_b"), strict=True):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
+            for sides in known.indices.to_numpy().reshape(2, -1).T:
+                x, y = (sets.codes[sets.first[side] : sets.first[side + 1]] for side in sides)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield piece.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = materialize(docs.select("doc_id", "text").mapInArrow(load, "name long, codes binary"), "sets")
-    both = pairs.join(sets.toDF("a", "codes_a"), "a").join(sets.toDF("b", "codes_b"), "b")
+    # Compressed texts take a third of the bytes that their shingles' codes take.
+    sets = materialize(docs.select("doc_id", "text").mapInArrow(load, "name long, packed binary"), "sets")
+    both = pairs.join(sets.toDF("a", "packed_a"), "a").join(sets.toDF("b", "packed_b"), "b")
     return materialize(both.mapInArrow(compare, "a long, b long"), "links")
 
 

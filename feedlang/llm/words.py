@@ -8,7 +8,7 @@ chance of 2**-64 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -49,11 +49,20 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def byte_lengths(texts: pa.Array) -> np.ndarray:
+    """How many bytes each text has; null has none."""
+    return pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+
+
+def pieces(
+    batches: Iterator[pa.RecordBatch],
+    column: str,
+    size: int = PIECE_BYTES,
+    lengths: Callable[[pa.Array], np.ndarray] = byte_lengths,
+) -> Iterator[pa.RecordBatch]:
     """Slices of ``batches`` with about ``size`` bytes of text each, at least one row a slice."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        total = np.cumsum(lengths)
+        total = np.cumsum(lengths(batch.column(column)), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             done = total[at - 1] if at else 0
