@@ -49,29 +49,39 @@ def signatures(sets: Sets) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
 
 
+def compare_texts(texts: pa.Array, *others: pa.Array) -> list[pa.Array]:
+    """The fingerprint of each of ``texts`` (null: empty), a code of its set of shingles or null without words, and the
+    set's size. Then for each column of ``others`` its texts' fingerprints, and how like they are to the first column's.
+
+    Equal texts are worked on once.
+    """
+    rows = len(texts)
+    known = pc.fill_null(pa.concat_arrays([column.cast(pa.string()) for column in (texts, *others)]), "").dictionary_encode()
+    sets, which = shingle_sets(known.dictionary, SHINGLE_WORDS), known.indices.to_numpy()
+    own, *rest = signatures(sets)[which].reshape(1 + len(others), rows, PERMUTATIONS)
+    sizes = sets.sizes()[which[:rows]].astype(np.int32)
+    made = [_binary(own), pa.array(sets.names[which[:rows]], mask=sizes == 0), pa.array(sizes)]
+    for other in rest:
+        made += [_binary(other), pa.array((own == other).mean(axis=1))]
+    return made
+
+
 def add_fingerprints(docs: DataFrame, others: Sequence[str] = ()) -> DataFrame:
     """Add ``fingerprint`` of ``text`` (null: empty), ``shingle_set``, a code of its set of shingles or null without
     words, and the set's ``size``.
 
     Each text column X of ``others`` adds ``X_fingerprint`` and ``near_X``: how like the two fingerprints are, from
-    0 to 1. Equal texts are worked on once.
+    0 to 1.
     """
-    pairs = [(f"{name}_fingerprint", f"near_{name}") for name in others]
     added = {"fingerprint": "binary", "shingle_set": "long", "size": "int"}
-    added |= {name: kind for pair in pairs for name, kind in zip(pair, ("binary", "double"), strict=True)}
+    for name in others:
+        added |= {f"{name}_fingerprint": "binary", f"near_{name}": "double"}
     docs = docs.drop(*added)
     columns = docs.columns
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            texts = pa.concat_arrays([piece.column(name).cast(pa.string()) for name in ["text", *others]])
-            known = pc.fill_null(texts, "").dictionary_encode()
-            sets, which = shingle_sets(known.dictionary, SHINGLE_WORDS), known.indices.to_numpy()
-            own, *rest = signatures(sets)[which].reshape(1 + len(others), piece.num_rows, PERMUTATIONS)
-            sizes = sets.sizes()[which[: piece.num_rows]].astype(np.int32)
-            made = [_binary(own), pa.array(sets.names[which[: piece.num_rows]], mask=sizes == 0), pa.array(sizes)]
-            for other in rest:
-                made += [_binary(other), pa.array((own == other).mean(axis=1))]
+            made = compare_texts(*(piece.column(name) for name in ["text", *others]))
             yield pa.RecordBatch.from_arrays([*map(piece.column, columns), *made], [*columns, *added])
 
     schema = docs.selectExpr("*", *(f"cast(null as {kind}) as {name}" for name, kind in added.items()))
