@@ -132,3 +132,12 @@ def test_tuning_reports_every_setting(spark, sf01):
         (20, 10), (20, 50), (200, 10), (200, 50), (2000, 10), (2000, 50)
     ]
     assert all(0.0 <= r["auc"] <= 1.0 for r in rows)
+
+
+def test_examples_are_spread_by_the_memory_that_forests_need(spark, monkeypatch):
+    rows = spark.range(1000).coalesce(1)
+    assert training.spread_examples(rows, 2000, 50).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(training, "TASK_BYTES", 1 << 20)
+    spread = training.spread_examples(rows, 2000, 50)
+    sizes = [len(part) for part in spread.rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) * 4 * 2050 < 1.1 * (1 << 20)
