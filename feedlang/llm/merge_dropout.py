@@ -25,7 +25,8 @@ _SIDE_BY_SIDE = 1 << 19
 """Characters of the words whose agendas are worked off side by side."""
 _LONG_WORD = 512
 """Characters of a word from which on it has an agenda of its own."""
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = 2 << 20
+"""Text that a task encodes at once. Its characters and words take some 40 times as many bytes meanwhile."""
 _NONE = np.iinfo(np.int32).max
 _PAD = np.iinfo(np.int32).min
 
@@ -273,20 +274,23 @@ class MergeDropout:
         return self.data[ranges(self.starts[ids], self.lengths[ids])].tobytes().decode()[1:]
 
 
+def encode_batches(encoder: MergeDropout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``piece_ids`` and ``lossless`` to ``batches``, piece by piece."""
+    for piece in pieces(batches, "text", _PIECE_BYTES):
+        texts = [text or "" for text in piece.column("text").to_pylist()]
+        ids, ends = encoder.encode(texts)
+        same = [encoder.decode(ids[a:b]) == text for a, b, text in zip(ends[:-1], ends[1:], texts, strict=True)]
+        added = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same, pa.bool_())]
+        yield pa.RecordBatch.from_arrays([*piece.columns, *added], [*piece.schema.names, "piece_ids", "lossless"])
+
+
 def encode_texts(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Add ``piece_ids`` to ``docs``, and ``lossless``: whether they decode to the text. A null text has no ids."""
     docs = docs.drop("piece_ids", "lossless")
-    columns = docs.columns
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = MergeDropout(shared.value, dropout, seed)
-        for piece in pieces(batches, "text", _PIECE_BYTES):
-            texts = [text or "" for text in piece.column("text").to_pylist()]
-            ids, ends = encoder.encode(texts)
-            same = [encoder.decode(ids[a:b]) == text for a, b, text in zip(ends[:-1], ends[1:], texts, strict=True)]
-            added = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same, pa.bool_())]
-            yield pa.RecordBatch.from_arrays([*map(piece.column, columns), *added], [*columns, "piece_ids", "lossless"])
+        yield from encode_batches(MergeDropout(shared.value, dropout, seed), batches)
 
     schema = docs.selectExpr("*", "cast(null as array<int>) as piece_ids", "cast(null as boolean) as lossless")
     return docs.mapInArrow(encode, schema.limit(0).schema)
