@@ -219,8 +219,12 @@ def _documents_of(pairs: DataFrame, reps: DataFrame) -> Broadcast:
 
     The few other documents that it lets through repeat a set or find no pair, which changes no link.
     """
-    needed = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    return key_filter(needed.join(reps, "name").select(F.coalesce("doc_id", F.lit(0))))
+    return _documents_with(pairs.select(F.col("a").alias("name")).union(pairs.select("b")), reps)
+
+
+def _documents_with(names: DataFrame, reps: DataFrame) -> Broadcast:
+    """A filter for the documents that stand for the sets ``names``, null ids as 0."""
+    return key_filter(names.distinct().join(reps, "name").select(F.coalesce("doc_id", F.lit(0))))
 
 
 def verify(
@@ -266,6 +270,8 @@ def link_groups(
     """Components (node, root) of the sets that are similar and share a token in ``tokens``.
 
     The representative of a token is its document with the smallest id: copies are likelier to come later.
+    With ``described``, ``tokens`` are the sets' prefixes. Without, a token may be common to many sets that are
+    nearly similar, so those that a representative leaves apart are then paired by their prefixes.
     """
     own = F.struct("doc_id", "name", "size", "place")
     same = Window.partitionBy("token")
@@ -280,10 +286,12 @@ def link_groups(
     links = verify(stars, docs, reps, size, percent, described)
 
     roots = connected_components(links)
-    placed = tokens.join(roots.withColumnRenamed("node", "name"), "name", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "name"))
-    ends = {"low": F.min("root").over(same), "high": F.max("root").over(same)}
-    placed = materialize(placed.withColumns(ends).where("low < high").drop("low", "high"), "tokens")
+    placed = _tokens_of_several(tokens, roots)
+    if described is None:
+        wanted = _documents_with(placed.select("name"), reps)
+        docs = materialize(choose_rows(docs.select("doc_id", "text"), "doc_id", wanted), "documents")
+        described = materialize(describe_sets(docs, size, percent), "described")
+        placed = _tokens_of_several(shared_prefixes(docs, size, percent, described), roots)
     rest = (
         placed.alias("x")
         .join(placed.alias("y"), "token")
@@ -294,6 +302,22 @@ def link_groups(
     return connected_components(links.union(verify(rest, docs, reps, size, percent, described)))
 
 
+def _tokens_of_several(tokens: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``tokens`` that sets of several components have, with the ``root`` of each set."""
+    same = Window.partitionBy("token")
+    placed = tokens.join(roots.withColumnRenamed("node", "name"), "name", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "name"))
+    ends = {"low": F.min("root").over(same), "high": F.max("root").over(same)}
+    return materialize(placed.withColumns(ends).where("low < high").drop("low", "high"), "tokens")
+
+
+def shared_prefixes(docs: DataFrame, size: int, percent: int, described: DataFrame) -> DataFrame:
+    """The tokens of the prefixes of all sets of ``docs``, but for most of those that only one set has."""
+    ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(described))
+    shared = key_filter(shared_tokens(prefix_tokens(docs, size, percent, ranks)))
+    return materialize(distinct_tokens(prefix_tokens(docs, size, percent, ranks, shared)), "tokens")
+
+
 def smallest_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest ``doc_id`` of a component, to ``members`` (doc_id, name, ...).
 
@@ -311,12 +335,10 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LI
     words is linked with nothing. A null ``doc_id`` is the smallest only where no other is.
     """
     described = materialize(describe_sets(docs, size, percent), "described")
-    ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(described))
     members = described.where("block is null").select("doc_id", "name", "size")
     reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    shared = shared_tokens(prefix_tokens(docs, size, percent, ranks))
-    tokens = prefix_tokens(docs, size, percent, ranks, key_filter(shared))
-    roots = link_groups(materialize(distinct_tokens(tokens), "tokens"), docs, reps, size, percent, described)
+    tokens = shared_prefixes(docs, size, percent, described)
+    roots = link_groups(tokens, docs, reps, size, percent, described)
     return smallest_ids(members, roots).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
