@@ -18,6 +18,7 @@ FILTER_BITS = 28
 """Two to this power is the largest number of bits: 32 MB for 28. Few keys get fewer."""
 
 _BLOCK = 32768
+_PARTS = 8
 
 
 def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
@@ -29,7 +30,8 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map"))
     )
     bitmap = np.zeros((1 << bits) // 8, np.uint8)
-    for block, found in rows.toLocalIterator():
+    # The iterator runs one job after the other for each partition.
+    for block, found in rows.coalesce(_PARTS).toLocalIterator():
         start = (block - 1) * _BLOCK // 8
         bitmap[start : start + len(found)] = np.frombuffer(found, np.uint8)
     while len(bitmap) > 1024 and np.bitwise_count(bitmap).sum(dtype=np.int64) * 4 < len(bitmap):

@@ -1,5 +1,8 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
+Most documents are like no other. Under a hashed order of all shingles, a set must have a good part of its first
+ones in common with other sets if any is similar to it; those that don't are left out from the start.
+
 Similar sets must share a token among the first few of any common order of all tokens. Candidates are the
 pairs that do so under an order that puts frequent shingles last. Their first tokens under other orders, which
 have nothing to do with frequency, must then agree as far as similar sets' do. Only pairs that pass every order
@@ -35,11 +38,15 @@ COPY_WORDS, COPY_PERCENT = 5, 80
 ORDERS = 3
 """Orders whose prefixes must agree before a pair is compared in full: one by frequency, the others hashed."""
 
+SKETCH_PERCENT = 15
+"""So many percent of a set's tokens are in its sketch besides as many as a similar set may lack."""
+
 TOKENS = "token long, name long, size int, place int, doc_id long"
 """A token of a set, the set's name and size, the token's place in the prefix, and a document with the set."""
 
 _COUNTERS = 1 << 22
 _BLOCKS = 64
+_SKETCH_BLOCKS, _SKETCH_TOKENS = 1 << 10, 1 << 20
 
 
 class Sets(NamedTuple):
@@ -99,16 +106,121 @@ def agree(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int)
     return (100 + percent) * most >= percent * (size_a + size_b)
 
 
-def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def surely_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many tokens of its sketch a set has in common with every similar set that is not smaller."""
+    return np.minimum(-(-percent * size // 100), SKETCH_PERCENT * size // 100 + 1)
+
+
+def least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many tokens the sketches of a set and of any similar set have in common, at least.
+
+    A similar set has at least ``percent`` percent of the set's size.
+    """
+    return surely_common(-(-percent * size // 100), percent)
+
+
+def sketch(codes: np.ndarray, percent: int) -> np.ndarray:
+    """Places, rising, of the first tokens of a set under one more hashed order. Places have 42 bits."""
+    length = prefix_length(len(codes), percent) - 1 + surely_common(len(codes), percent)
+    return np.sort(mix(codes, ORDERS + 2))[:length] >> np.uint64(22)
+
+
+def chosen_pieces(batches: Iterator[pa.RecordBatch], wanted: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Pieces of the documents whose ids may be in ``wanted``, null ids as 0; without it, of all."""
+    for batch in batches:
+        if wanted is not None:
+            batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column("doc_id").fill_null(0).to_numpy())))
+        yield from pieces(iter([batch]), "text")
+
+
+def name_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each document's set: its name, null without words, its size, and ``needed``, what ``least_common`` says of it."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            sets = shingle_sets(piece.column("text"), size)
+            sizes = sets.sizes()
+            columns = [pa.array(sets.names, mask=sizes == 0), pa.array(sizes), pa.array(least_common(sizes, percent))]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns], ["doc_id", "name", "size", "needed"])
+
+    return docs.select("doc_id", "text").mapInArrow(name, "doc_id long, name long, size long, needed long")
+
+
+def documents_like_others(docs: DataFrame, reps: DataFrame, size: int, percent: int) -> Broadcast:
+    """A filter for the documents in ``reps`` whose sets may be similar to another set, null ids as 0.
+
+    Sketches are shipped in blocks of places: rising places as steps, and the documents they are of. Bytes of equal
+    weight stand together, so that the shuffle's compression takes out the high ones.
+    """
+    first = key_filter(reps.select(F.coalesce("doc_id", F.lit(0))))
+
+    def deal(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        places, ids = (np.concatenate(part) for part in zip(*held, strict=True))
+        order = np.argsort(places)
+        places, ids = places[order], ids[order]
+        ends = np.searchsorted(places, np.arange(_SKETCH_BLOCKS + 1, dtype=np.uint64) << np.uint64(32))
+        rows = [
+            (block, _by_weight(np.diff(places[start:end].astype(np.uint32), prepend=np.uint32(0))), _by_weight(ids[start:end]))
+            for block, (start, end) in enumerate(zip(ends[:-1], ends[1:], strict=True))
+            if end > start
+        ]
+        kinds = (pa.int32(), pa.binary(), pa.binary())
+        columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(kinds)]
+        return pa.RecordBatch.from_arrays(columns, ["block", "steps", "ids"])
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for piece in chosen_pieces(batches, first):
+            sets = shingle_sets(piece.column("text"), size)
+            parts = [sketch(sets.codes[start:end], percent) for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)]
+            ids = piece.column("doc_id").fill_null(0).to_numpy()
+            held.append((np.concatenate(parts), np.repeat(ids, [len(part) for part in parts])))
+            count += len(held[-1][0])
+            if count >= _SKETCH_TOKENS:
+                yield deal(held)
+                held, count = [], 0
+        if held:
+            yield deal(held)
+
+    def count_common(block: pa.Table) -> pa.Table:
+        steps = (_from_weights(part.as_buffer(), np.uint32) for part in block.column("steps"))
+        places = np.concatenate([np.cumsum(part, dtype=np.uint32) for part in steps])
+        ids = np.concatenate([_from_weights(part.as_buffer(), np.int64) for part in block.column("ids")])
+        order = np.argsort(places)
+        places, ids = places[order], ids[order]
+        starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+        found, common = np.unique(ids[np.repeat(several, np.diff(starts, append=len(ids)))], return_counts=True)
+        return pa.table({"doc_id": found, "common": common})
+
+    blocks = docs.select("doc_id", "text").mapInArrow(draw, "block int, steps binary, ids binary")
+    counts = blocks.groupBy("block").applyInArrow(count_common, "doc_id long, common long")
+    needed = reps.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "needed")
+    common = counts.groupBy("doc_id").agg(F.sum("common").alias("common"))
+    return key_filter(common.join(needed, "doc_id").where("common >= needed").select("doc_id"))
+
+
+def _by_weight(values: np.ndarray) -> bytes:
+    """The lowest bytes of all ``values``, then the second lowest, and so on."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_weights(data: pa.Buffer, kind: type) -> np.ndarray:
+    """The values that ``_by_weight`` has taken apart."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).reshape(-1)
+
+
+def describe_sets(docs: DataFrame, size: int, percent: int, wanted: Broadcast | None = None) -> DataFrame:
     """One row per document with its set's name, size and hashed prefixes, and rows with counts of hashed shingles.
 
-    The counts are in ``_BLOCKS`` packed blocks per task, in the column ``counts``, which is null in documents' rows.
+    With ``wanted``, only documents that it may hold are described and counted. The counts are in ``_BLOCKS`` packed
+    blocks per task, in the column ``counts``, which is null in documents' rows.
     """
     names = ["doc_id", "name", "size", "prefixes", "block", "counts"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(_COUNTERS, np.uint32)
-        for piece in pieces(batches, "text"):
+        for piece in chosen_pieces(batches, wanted):
             sets = shingle_sets(piece.column("text"), size)
             np.add.at(counters, (sets.codes & np.uint64(_COUNTERS - 1)).astype(np.int64), 1)
             own = [sets.codes[start:end] for start, end in zip(sets.first[:-1], sets.first[1:], strict=True)]
@@ -158,12 +270,20 @@ def frequency_ranks(described: DataFrame) -> np.ndarray:
 
 
 def prefix_tokens(
-    docs: DataFrame, size: int, percent: int, ranks: Broadcast, shared: Broadcast | None = None
+    docs: DataFrame,
+    size: int,
+    percent: int,
+    ranks: Broadcast,
+    shared: Broadcast | None = None,
+    wanted: Broadcast | None = None,
 ) -> DataFrame:
-    """Rows of each document's set and a token of its prefix; with ``shared``, only tokens that it may hold."""
+    """Rows of each document's set and a token of its prefix.
+
+    With ``shared``, only tokens that it may hold; with ``wanted``, only documents that it may hold.
+    """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in chosen_pieces(batches, wanted):
             sets = shingle_sets(piece.column("text"), size)
             parts = [
                 prefix(sets.codes[start:end], ranks.value, percent) if end > start else sets.codes[:0]
@@ -240,12 +360,9 @@ def verify(
     wanted = _documents_of(pairs, reps)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id")
-            chosen = batch.filter(pa.array(maybe_in(wanted.value, ids.fill_null(0).to_numpy())))
-            for piece in pieces(iter([chosen]), "text"):
-                names = shingle_sets(piece.column("text"), size).names
-                yield pa.RecordBatch.from_arrays([pa.array(names), pack(piece.column("text"))], ["name", "packed"])
+        for piece in chosen_pieces(batches, wanted):
+            names = shingle_sets(piece.column("text"), size).names
+            yield pa.RecordBatch.from_arrays([pa.array(names), pack(piece.column("text"))], ["name", "packed"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "packed_a", lengths=text_lengths):
@@ -311,11 +428,16 @@ def _tokens_of_several(tokens: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(placed.withColumns(ends).where("low < high").drop("low", "high"), "tokens")
 
 
-def shared_prefixes(docs: DataFrame, size: int, percent: int, described: DataFrame) -> DataFrame:
-    """The tokens of the prefixes of all sets of ``docs``, but for most of those that only one set has."""
+def shared_prefixes(
+    docs: DataFrame, size: int, percent: int, described: DataFrame, wanted: Broadcast | None = None
+) -> DataFrame:
+    """The tokens of the prefixes of all sets of ``docs``, but for most of those that only one set has.
+
+    With ``wanted``, only of documents that it may hold.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(frequency_ranks(described))
-    shared = key_filter(shared_tokens(prefix_tokens(docs, size, percent, ranks)))
-    return materialize(distinct_tokens(prefix_tokens(docs, size, percent, ranks, shared)), "tokens")
+    shared = key_filter(shared_tokens(prefix_tokens(docs, size, percent, ranks, wanted=wanted)))
+    return materialize(distinct_tokens(prefix_tokens(docs, size, percent, ranks, shared, wanted)), "tokens")
 
 
 def smallest_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -334,10 +456,12 @@ def link_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LI
     Two documents are linked when they share at least ``percent`` percent of all their shingles. One without
     words is linked with nothing. A null ``doc_id`` is the smallest only where no other is.
     """
-    described = materialize(describe_sets(docs, size, percent), "described")
-    members = described.where("block is null").select("doc_id", "name", "size")
-    reps = members.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    tokens = shared_prefixes(docs, size, percent, described)
+    members = materialize(name_sets(docs, size, percent), "members")
+    least = [F.min(column).alias(column) for column in ("doc_id", "needed")]
+    reps = materialize(members.where("name is not null").groupBy("name").agg(*least), "representatives")
+    wanted = documents_like_others(docs, reps, size, percent)
+    described = materialize(describe_sets(docs, size, percent, wanted), "described")
+    tokens = shared_prefixes(docs, size, percent, described, wanted)
     roots = link_groups(tokens, docs, reps, size, percent, described)
     return smallest_ids(members, roots).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
